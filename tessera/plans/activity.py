@@ -18,6 +18,7 @@ from tessera.operators.changelog import reduce_newest
 from tessera.operators.cells import to_cells
 from tessera.operators.iteration import iterate_filter
 from tessera.operators.neighborhood import density_pass, neighbor_counts
+from tessera.plans import grid_sql
 from tessera.schemas import EVENTS
 from tessera.sources.tables import read_table
 
@@ -92,3 +93,34 @@ def activity_windowed_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     reduced = reduce_newest(rows, keys=("window_start", "x", "y"))
     return reduced.select("window_start", "x", "y", "generation", "neighbor_count", "alive")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views) stating each result.
+
+ACTIVITY_GRID_SQL = f"SELECT x, y, CAST(0 AS BIGINT) AS generation, true AS alive FROM ({grid_sql.EVENTS_GRID})"
+
+ACTIVITY_NEIGHBOR_COUNTS_SQL = grid_sql.counts(grid_sql.EVENTS_GRID)
+
+ACTIVITY_DENSITY_PASS_SQL = grid_sql.final_grid(grid_sql.EVENTS_GRID, 1)
+
+ACTIVITY_NINE_PASSES_SQL = grid_sql.final_grid(grid_sql.EVENTS_GRID, DEFAULT_PASSES)
+
+ACTIVITY_LATEST_BY_USER_DAY_SQL = """
+WITH k AS (
+  SELECT user_id AS x, epoch_us(ts) // 86400000000 AS y, event_id,
+         coalesce(event_type <> 'error', false) AS live
+  FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+w AS (SELECT x, y, max(event_id) AS event_id FROM k GROUP BY 1, 2)
+SELECT w.x, w.y, CAST(w.event_id % 3 AS BIGINT) AS generation FROM w
+WHERE EXISTS (SELECT 1 FROM k WHERE k.x = w.x AND k.y = w.y AND k.event_id = w.event_id AND k.live)"""
+
+ACTIVITY_WINDOWED_REDUCE_SQL = """
+WITH g AS (
+  SELECT epoch_us(ts) // 432000000000 * 432000 AS window_start, user_id AS x,
+         event_id % 2 AS y, event_id % 3 AS generation,
+         CAST(count(*) AS BIGINT) AS neighbor_count,
+         bool_or(coalesce(event_type = 'purchase', false)) AS alive
+  FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT window_start, x, y, generation, neighbor_count, alive FROM g
+QUALIFY generation = max(generation) OVER (PARTITION BY window_start, x, y)"""

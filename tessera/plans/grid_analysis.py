@@ -15,6 +15,7 @@ from tessera.functions.rules import DEFAULT_PASSES, DEFAULT_RULE
 from tessera.operators import neighborhood as N
 from tessera.operators.clusters import cell_clusters as clusters_of
 from tessera.operators.iteration import History, iterate_until_stable as until_stable, run_history
+from tessera.plans import grid_sql
 from tessera.plans.grid_jobs import starting_grid
 from tessera.sources.tables import read_table
 
@@ -146,3 +147,60 @@ def iterate_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each starting cell with its connected cluster (smallest cell) and cluster size."""
     return clusters_of(_coords(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views) stating each result.
+
+_G = grid_sql.INITIAL_GRID
+_COUNTS = grid_sql.counts(_G)
+
+DENSITY_HISTOGRAM_SQL = f"""
+WITH c AS ({_COUNTS})
+SELECT n AS neighbor_count,
+       CAST((SELECT count(*) FROM c WHERE c.neighbor_count = n AND c.alive) AS BIGINT) AS cells,
+       CAST((SELECT count(*) FROM c WHERE c.neighbor_count = n AND NOT c.alive) AS BIGINT) AS empty
+FROM range(0, 9) r(n)"""
+
+ISOLATED_CELLS_SQL = f"SELECT x, y FROM ({_COUNTS}) WHERE alive AND neighbor_count = 0"
+
+GAP_FILL_CANDIDATES_SQL = f"""
+SELECT x, y, neighbors FROM ({grid_sql.counts(_G).replace(
+    "CAST(count(*) FILTER (WHERE dx <> 0 OR dy <> 0) AS BIGINT) AS neighbor_count",
+    "CAST(count(*) FILTER (WHERE dx <> 0 OR dy <> 0) AS BIGINT) AS neighbor_count, "
+    "list({'x': x, 'y': y} ORDER BY x, y) FILTER (WHERE dx <> 0 OR dy <> 0) AS neighbors")})
+WHERE NOT alive AND neighbor_count = 3"""
+
+DENSE_CELLS_TOPK_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY neighbor_count DESC, x, y) AS INTEGER) AS rank,
+       x, y, alive, neighbor_count
+FROM ({_COUNTS}) ORDER BY neighbor_count DESC, x, y LIMIT 100"""
+
+_HISTORY = grid_sql.all_generations(_G, DEFAULT_PASSES)
+
+BOUNDING_BOX_BY_GENERATION_SQL = f"""
+SELECT generation, CAST(count(*) AS BIGINT) AS cells, min(x) AS min_x, max(x) AS max_x,
+       min(y) AS min_y, max(y) AS max_y
+FROM ({_HISTORY}) h GROUP BY generation"""
+
+STABLE_CELLS_SQL = f"""
+SELECT x, y FROM ({_HISTORY}) h GROUP BY x, y HAVING count(*) = {DEFAULT_PASSES + 1}"""
+
+PASS_POPULATION_CHANGES_SQL = f"""
+WITH h AS ({_HISTORY}),
+gens AS (SELECT CAST(g AS BIGINT) AS generation FROM range(0, {DEFAULT_PASSES + 1}) r(g))
+SELECT gens.generation,
+  CAST((SELECT count(*) FROM h WHERE h.generation = gens.generation) AS BIGINT) AS population,
+  CAST((SELECT count(*) FROM h WHERE h.generation = gens.generation AND NOT EXISTS
+        (SELECT 1 FROM h p WHERE p.generation = gens.generation - 1 AND p.x = h.x AND p.y = h.y)) AS BIGINT) AS born,
+  CAST((SELECT count(*) FROM h p WHERE p.generation = gens.generation - 1 AND NOT EXISTS
+        (SELECT 1 FROM h WHERE h.generation = gens.generation AND p.x = h.x AND p.y = h.y)) AS BIGINT) AS died,
+  CAST((SELECT count(*) FROM h WHERE h.generation = gens.generation AND EXISTS
+        (SELECT 1 FROM h p WHERE p.generation = gens.generation - 1 AND p.x = h.x AND p.y = h.y)) AS BIGINT)
+        AS survived
+FROM gens"""
+
+FIT_TRANSITION_RULE_SQL = grid_sql.transitions(_G, DEFAULT_PASSES) + """
+SELECT alive, neighbor_count, CAST(count(*) AS BIGINT) AS support,
+       avg(CAST(next AS DOUBLE)) AS next_active_share, avg(CAST(next AS DOUBLE)) >= 0.5 AS predicted
+FROM t GROUP BY 1, 2"""

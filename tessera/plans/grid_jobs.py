@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tessera.functions.keys import coord_key, record_key, record_key_bytes
 from tessera.functions.payloads import encode_cell, with_decoded
-from tessera.functions.rules import DEFAULT_PASSES, DEFAULT_RULE
+from tessera.functions.rules import DEFAULT_PASSES, DEFAULT_RULE, next_alive
 from tessera.operators import cells as C
 from tessera.operators import neighborhood as N
 from tessera.operators.iteration import iterate_filter, run_history
+from tessera.plans import grid_sql
 from tessera.sources.log import read_log, stamp_envelope, write_log
 from tessera.sources.sinks import read_snapshots, write_quarantine, write_snapshots
 from tessera.sources.tables import read_table
@@ -174,3 +175,78 @@ def publish_initial_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
     published = with_decoded(read_log(spark, path))
     return published.select("record_key", "payload", "x", "y")
 
+
+
+def generation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One default pass expressed as its real changes: upserts for new cells, tombstones for
+    removed ones; unchanged cells give no row."""
+    counts = N.neighbor_counts(_coords(spark, data_dir))
+    upsert = next_alive("alive", "neighbor_count", DEFAULT_RULE)
+    return counts.where(F.col("alive") != upsert).select(
+        "x", "y", F.lit(1).cast("long").alias("generation"), upsert.alias("upsert"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views) stating each result.
+
+_G = grid_sql.INITIAL_GRID
+_COUNTS = grid_sql.counts(_G)
+_RULE = "(neighbor_count = 3 OR (alive AND neighbor_count = 2))"
+
+ACTIVE_CELLS_FROM_INITIAL_SQL = f"SELECT x, y, CAST(0 AS BIGINT) AS generation, true AS alive FROM ({_G})"
+
+CONFORM_INITIAL_CELLS_SQL = """
+SELECT x, y, coalesce(generation, -1) AS generation, coalesce(alive, false) AS alive
+FROM initial_cells WHERE x IS NOT NULL AND y IS NOT NULL"""
+
+KEEP_ACTIVE_CELLS_SQL = "SELECT x, y, generation, alive, source_file FROM initial_cells WHERE alive"
+
+STAMP_NEXT_GENERATION_SQL = """
+SELECT x, y, coalesce(generation, -1) + 1 AS generation, coalesce(alive, false) AS alive
+FROM initial_cells WHERE x IS NOT NULL AND y IS NOT NULL"""
+
+RECORD_KEYS_SQL = f"SELECT x, y, 'key' || CAST(x AS VARCHAR) || '-' || CAST(y AS VARCHAR) AS record_key FROM ({_G})"
+
+COORD_KEYS_SQL = f"SELECT x, y, CAST(x AS VARCHAR) || ',' || CAST(y AS VARCHAR) AS coord FROM ({_G})"
+
+EXPAND_NEIGHBORHOOD_SQL = f"""
+SELECT x + dx AS x, y + dy AS y, x AS src_x, y AS src_y
+FROM ({_G}) g, range(-1, 2) a(dx), range(-1, 2) b(dy)"""
+
+NEIGHBOR_CONTRIBUTIONS_SQL = f"""
+SELECT x + dx AS x, y + dy AS y, x AS src_x, y AS src_y, CAST(0 AS BIGINT) AS generation,
+       (dx = 0 AND dy = 0) AS alive, CAST(CASE WHEN dx = 0 AND dy = 0 THEN 0 ELSE 1 END AS BIGINT) AS weight
+FROM ({_G}) g, range(-1, 2) a(dx), range(-1, 2) b(dy)"""
+
+GATHER_NEIGHBORS_SQL = f"""
+SELECT x + dx AS x, y + dy AS y, bool_or(dx = 0 AND dy = 0) AS is_cell,
+       coalesce(list({{'x': x, 'y': y}} ORDER BY x, y) FILTER (WHERE dx <> 0 OR dy <> 0), []) AS neighbors
+FROM ({_G}) g, range(-1, 2) a(dx), range(-1, 2) b(dy)
+GROUP BY 1, 2"""
+
+NEIGHBOR_COUNTS_SQL = _COUNTS
+
+DENSITY_PREFILTER_SQL = f"SELECT * FROM ({_COUNTS}) WHERE neighbor_count BETWEEN 2 AND 3"
+
+CLASSIFY_COUNTS_SQL = f"SELECT x, y, CAST(1 AS BIGINT) AS generation, {_RULE} AS alive FROM ({_COUNTS})"
+
+CLASSIFY_CHANGES_SQL = f"""
+SELECT x, y, CAST(1 AS BIGINT) AS generation, {_RULE} AS upsert,
+       CASE WHEN {_RULE} THEN CAST(0 AS BIGINT) END AS neighbor_count
+FROM ({_COUNTS})"""
+
+DENSITY_PASS_SQL = grid_sql.final_grid(_G, 1)
+
+ITERATE_DENSITY_FILTER_SQL = grid_sql.final_grid(_G, DEFAULT_PASSES)
+
+GRID_HISTORY_JOB_SQL = grid_sql.all_generations(_G, DEFAULT_PASSES)
+
+CONFORMED_GRID_HISTORY_JOB_SQL = grid_sql.all_generations(grid_sql.CONFORMED_ACTIVE_GRID, DEFAULT_PASSES)
+
+WRITE_GENERATION_SNAPSHOTS_SQL = """
+SELECT DISTINCT x, y, coalesce(generation, -1) AS generation, true AS alive
+FROM initial_cells WHERE x IS NOT NULL AND y IS NOT NULL AND alive"""
+
+GENERATION_CHANGES_SQL = f"""
+SELECT x, y, CAST(1 AS BIGINT) AS generation, {_RULE} AS upsert
+FROM ({_COUNTS}) WHERE alive <> {_RULE}"""

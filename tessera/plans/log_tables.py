@@ -70,7 +70,7 @@ def collapse_unchanged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only real changes: drop records that repeat the previous value of their key byte for byte."""
     unique = cl.dedupe_positions(_log(spark, data_dir)).select(
         "topic", "log_partition", "log_offset", "record_key", "payload")
-    return cl.collapse_unchanged(unique)
+    return cl.collapse_unchanged(unique).select("topic", "log_partition", "log_offset", "record_key", "payload")
 
 
 # ---------------------------------------------------------------------------
@@ -339,3 +339,83 @@ def changelog_refine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     stamp_envelope(records, WORLD_TOPIC, base).write.mode("append").parquet(f"{root}/log")
     return written
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views) stating each result.
+
+_LATEST_RECORD = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, record_key
+                               ORDER BY log_offset DESC, log_time DESC, log_partition DESC) AS rn
+  FROM cell_log) WHERE rn = 1"""
+
+LATEST_BY_KEY_SQL = f"""
+SELECT topic, record_key, log_partition, log_offset, payload FROM ({_LATEST_RECORD}) WHERE payload IS NOT NULL"""
+
+COMPACT_LOG_SQL = f"""
+SELECT topic, record_key, log_partition, log_offset, payload, log_time, time_type FROM ({_LATEST_RECORD})"""
+
+DROP_TOMBSTONES_SQL = """
+SELECT record_key, payload, topic, log_partition, log_offset, log_time, time_type
+FROM cell_log WHERE payload IS NOT NULL"""
+
+DEDUPE_LOG_RECORDS_SQL = """
+SELECT DISTINCT record_key, payload, topic, log_partition, log_offset, log_time, time_type FROM cell_log"""
+
+COLLAPSE_UNCHANGED_RECORDS_SQL = """
+WITH u AS (SELECT DISTINCT topic, log_partition, log_offset, record_key, payload FROM cell_log),
+l AS (SELECT *, lag(payload) OVER w AS prev, row_number() OVER w AS rn
+      FROM u WINDOW w AS (PARTITION BY topic, record_key ORDER BY log_offset))
+SELECT topic, log_partition, log_offset, record_key, payload FROM l
+WHERE rn = 1 OR prev IS DISTINCT FROM payload"""
+
+LOG_PARTITION_SUMMARY_SQL = """
+WITH u AS (SELECT DISTINCT * FROM cell_log)
+SELECT topic, log_partition, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE payload IS NULL) AS BIGINT) AS tombstones,
+       CAST(count(DISTINCT record_key) AS BIGINT) AS distinct_keys,
+       min(log_offset) AS min_offset, max(log_offset) AS max_offset,
+       min(log_time) AS min_log_time, max(log_time) AS max_log_time
+FROM u GROUP BY 1, 2"""
+
+KEY_PARTITION_VIOLATIONS_SQL = """
+SELECT topic, record_key, CAST(count(DISTINCT log_partition) AS BIGINT) AS partitions,
+       CAST(count(DISTINCT (log_partition, log_offset)) AS BIGINT) AS records
+FROM cell_log GROUP BY 1, 2 HAVING count(DISTINCT log_partition) > 1"""
+
+LATE_LOG_RECORDS_SQL = """
+WITH u AS (SELECT DISTINCT topic, log_partition, log_offset, record_key, log_time FROM cell_log),
+w AS (SELECT *, max(log_time) OVER (PARTITION BY topic, log_partition ORDER BY log_offset
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+      FROM u)
+SELECT topic, log_partition, log_offset, record_key,
+       CAST(epoch_us(before) - epoch_us(log_time) AS BIGINT) AS lateness_us
+FROM w WHERE epoch_us(before) - epoch_us(log_time) > 30000000"""
+
+HOT_KEYS_TOP10_SQL = """
+WITH c AS (SELECT topic, record_key, CAST(count(*) AS BIGINT) AS records
+           FROM (SELECT DISTINCT topic, record_key, log_partition, log_offset FROM cell_log) GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY records DESC, record_key ASC) AS rank FROM c)
+SELECT topic, CAST(rank AS INTEGER) AS rank, record_key, records FROM r WHERE rank <= 10"""
+
+CONSUMER_LAG_SQL = """
+WITH u AS (SELECT DISTINCT topic, log_partition, log_offset FROM cell_log),
+p AS (SELECT topic, log_partition, max(log_offset) + 1 AS end_offset FROM u GROUP BY 1, 2),
+g AS (SELECT DISTINCT group_id FROM consumer_offsets),
+o AS (SELECT DISTINCT group_id, topic, log_partition, committed_offset FROM consumer_offsets),
+j AS (SELECT g.group_id, p.topic, p.log_partition, o.committed_offset, p.end_offset
+      FROM g CROSS JOIN p
+      LEFT JOIN o ON o.group_id = g.group_id AND o.topic = p.topic AND o.log_partition = p.log_partition)
+SELECT j.group_id, j.topic, j.log_partition, j.committed_offset, j.end_offset,
+       CAST((SELECT count(*) FROM u WHERE u.topic = j.topic AND u.log_partition = j.log_partition
+             AND (j.committed_offset IS NULL OR u.log_offset >= j.committed_offset)) AS BIGINT) AS lag
+FROM j"""
+
+RESUME_FROM_COMMITTED_OFFSETS_SQL = """
+WITH u AS (SELECT DISTINCT topic, log_partition, log_offset, record_key, payload FROM cell_log),
+o AS (SELECT DISTINCT topic, log_partition, committed_offset FROM consumer_offsets
+      WHERE group_id = 'density-refiner')
+SELECT u.topic, u.log_partition, u.log_offset, u.record_key, u.payload
+FROM u LEFT JOIN o ON o.topic = u.topic AND o.log_partition = u.log_partition
+WHERE o.committed_offset IS NULL OR u.log_offset >= o.committed_offset"""

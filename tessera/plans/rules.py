@@ -17,6 +17,7 @@ from tessera.functions.rules import DEFAULT_PASSES, rule_rejection
 from tessera.operators import neighborhood as N
 from tessera.operators.guards import small_rows
 from tessera.operators.iteration import DEFAULT_CHECKPOINT_EVERY
+from tessera.plans import grid_sql
 from tessera.plans.grid_jobs import starting_grid
 from tessera.sources.tables import read_table
 from tessera.workspace import cut_lineage
@@ -131,3 +132,28 @@ def rule_sweep_passes(spark: SparkSession, data_dir: str,
     for part in finals[1:]:
         out = out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views) stating each result.
+
+_REASON = """CASE
+  WHEN birth IS NULL OR survive IS NULL OR list_count(birth) < len(birth) OR list_count(survive) < len(survive)
+    THEN 'null_list'
+  WHEN len(list_filter(birth, lambda v: v < 0 OR v > 8)) > 0 OR len(list_filter(survive, lambda v: v < 0 OR v > 8)) > 0
+    THEN 'out_of_range'
+  WHEN list_contains(birth, 0) THEN 'birth_zero'
+  WHEN passes < 0 THEN 'bad_passes'
+END"""
+
+VALIDATE_DENSITY_RULES_SQL = f"""
+SELECT rule_id, ({_REASON}) IS NULL AS valid, {_REASON} AS reason,
+       coalesce(passes, {DEFAULT_PASSES}) AS passes_used
+FROM density_rules"""
+
+RULE_SWEEP_PASS_SQL = f"""
+WITH r AS (SELECT rule_id, birth, survive FROM density_rules WHERE ({_REASON}) IS NULL),
+c AS ({grid_sql.counts(grid_sql.INITIAL_GRID)})
+SELECT r.rule_id, c.x, c.y, CAST(1 AS BIGINT) AS generation
+FROM c JOIN r ON CASE WHEN c.alive THEN list_contains(r.survive, c.neighbor_count)
+                      ELSE list_contains(r.birth, c.neighbor_count) END"""

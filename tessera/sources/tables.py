@@ -7,6 +7,8 @@ fails loudly instead of being silently re-typed.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.schemas import TABLES
@@ -23,3 +25,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
+
+
+def read_table_stream(spark: SparkSession, data_dir: str, name: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` as a stream of its files, with its declared schema.
+
+    A table stored as a single file is read through its folder with a name
+    filter, since a streaming file source lists folders.
+    """
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(TABLES[name])
+    if os.path.isfile(path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
