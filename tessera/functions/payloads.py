@@ -32,8 +32,12 @@ REASONS = ("not_utf8", "not_json", "not_object", "bad_coordinate", "bad_field")
 
 DECODED_COLUMNS = ("reason", "x", "y", "generation", "alive", "neighbor_count")
 
-_VARIANT = "_variant"
-_TEXT_OK = "_utf8"
+_DECODED = "_decoded"
+# Second element appended to every payload before parsing.  The parser stops
+# after the first complete value and ignores what follows, so a payload is one
+# JSON value exactly when "[payload, sentinel]" parses to two elements whose
+# second is this string.
+_SENTINEL = "end-of-payload-6d1c2f"
 
 
 def _field_type(v: Column, name: str) -> Column:
@@ -48,45 +52,78 @@ def _optional_ok(t: Column, allowed: list[str]) -> Column:
     return t.isNull() | (t == F.lit(JSON_NULL)) | t.isin(allowed)
 
 
+def _once(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body`` as a lambda variable.
+
+    Catalyst inlines a projected column into every expression that reads it,
+    for instance when it pushes a filter below the projection, so a parsed
+    payload referenced twenty times would be parsed twenty times.  A lambda
+    variable is bound once, whatever reads the result.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
+def decode_struct(payload: ColumnOrName = "payload") -> Column:
+    """One struct per payload: reason, x, y, generation, alive, neighbor_count (see module doc)."""
+    p = col(payload)
+    text = p.cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(f'\n,"{_SENTINEL}"]'))
+    parsed = F.when(p.isNotNull() & F.is_valid_utf8(text), F.try_parse_json(wrapped))
+
+    def from_wrapped(w: Column) -> Column:
+        single = ((F.try_variant_get(w, "$[1]", "string") == F.lit(_SENTINEL))
+                  & F.variant_get(w, "$[2]", "variant").isNull())
+        first = F.when(F.coalesce(single, F.lit(False)), F.variant_get(w, "$[0]", "variant"))
+        return _once(first, lambda v: _cell_struct(p, text, v))
+
+    return _once(parsed, from_wrapped)
+
+
+# The five cell fields as a struct, for extracting all values with one cast.
+_CELL_FIELDS = "struct<x:bigint,y:bigint,generation:bigint,alive:boolean,neighborCount:bigint>"
+_FIELD_NAMES = ("x", "y", "generation", "alive", "neighborCount")
+
+
+def _cell_struct(p: Column, text: Column, v: Column) -> Column:
+    types = F.struct(F.schema_of_variant(v).alias("top"),
+                     *[_field_type(v, name).alias(name) for name in _FIELD_NAMES])
+    return _once(types, lambda t: _once(_reason(p, text, v, t), lambda r: _values(p, v, r)))
+
+
+def _reason(p: Column, text: Column, v: Column, t: Column) -> Column:
+    return (F.when(p.isNull(), F.lit(None).cast("string"))
+            .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
+            .when(v.isNull(), F.lit("not_json"))
+            .when(~t["top"].startswith("OBJECT"), F.lit("not_object"))
+            .when(~(_is_integer(t["x"]) & _is_integer(t["y"])), F.lit("bad_coordinate"))
+            .when(~(_optional_ok(t["generation"], INTEGER_TYPES) & _optional_ok(t["neighborCount"], INTEGER_TYPES)
+                    & _optional_ok(t["alive"], ["BOOLEAN"])), F.lit("bad_field")))
+
+
+def _values(p: Column, v: Column, r: Column) -> Column:
+    valid = p.isNotNull() & r.isNull()
+    fields = F.when(valid, F.try_variant_get(v, "$", _CELL_FIELDS))
+    return _once(fields, lambda c: F.struct(
+        r.alias("reason"),
+        c["x"].alias("x"),
+        c["y"].alias("y"),
+        F.when(valid, F.coalesce(c["generation"], F.lit(DEFAULT_GENERATION).cast("long"))).alias("generation"),
+        F.when(valid, F.coalesce(c["alive"], F.lit(DEFAULT_ALIVE))).alias("alive"),
+        F.when(valid, F.coalesce(c["neighborCount"], F.lit(DEFAULT_NEIGHBOR_COUNT).cast("long")))
+        .alias("neighbor_count"),
+    ))
+
+
 def with_decoded(df: DataFrame, payload: ColumnOrName = "payload") -> DataFrame:
     """Add ``reason`` and the decoded cell columns x, y, generation, alive, neighbor_count.
 
     ``reason`` is null for valid payloads and tombstones; decoded columns are
-    null unless the payload is valid.  The JSON text is parsed once per row.
+    null unless the payload is valid.  Decoded columns replace columns of the
+    same name.
     """
-    p = col(payload)
-    text = p.cast("string")
-    staged = df.withColumns({
-        _TEXT_OK: F.when(p.isNotNull(), F.is_valid_utf8(text)),
-    })
-    staged = staged.withColumn(_VARIANT, F.when(F.col(_TEXT_OK), F.try_parse_json(text)))
-    v = F.col(_VARIANT)
-    top = F.schema_of_variant(v)
-    tx, ty = _field_type(v, "x"), _field_type(v, "y")
-    tg, ta, tn = _field_type(v, "generation"), _field_type(v, "alive"), _field_type(v, "neighborCount")
-    reason = (F.when(p.isNull(), F.lit(None).cast("string"))
-              .when(~F.col(_TEXT_OK), F.lit("not_utf8"))
-              .when(v.isNull(), F.lit("not_json"))
-              .when(~top.startswith("OBJECT"), F.lit("not_object"))
-              .when(~(_is_integer(tx) & _is_integer(ty)), F.lit("bad_coordinate"))
-              .when(~(_optional_ok(tg, INTEGER_TYPES) & _optional_ok(tn, INTEGER_TYPES)
-                      & _optional_ok(ta, ["BOOLEAN"])), F.lit("bad_field")))
-    staged = staged.withColumn("reason", reason)
-    valid = p.isNotNull() & F.col("reason").isNull()
-
-    def value(name: str, dtype: str, default) -> Column:
-        got = F.try_variant_get(v, f"$.{name}", dtype)
-        if default is not None:
-            got = F.coalesce(got, F.lit(default).cast(dtype))
-        return F.when(valid, got)
-
-    return staged.withColumns({
-        "x": value("x", "bigint", None),
-        "y": value("y", "bigint", None),
-        "generation": value("generation", "bigint", DEFAULT_GENERATION),
-        "alive": value("alive", "boolean", DEFAULT_ALIVE),
-        "neighbor_count": value("neighborCount", "bigint", DEFAULT_NEIGHBOR_COUNT),
-    }).drop(_VARIANT, _TEXT_OK)
+    keep = [c for c in df.columns if c not in DECODED_COLUMNS]
+    return df.select(*keep, decode_struct(payload).alias(_DECODED)).select(
+        *keep, *[F.col(f"{_DECODED}.{c}").alias(c) for c in DECODED_COLUMNS])
 
 
 def is_valid(reason: ColumnOrName = "reason", payload: ColumnOrName = "payload") -> Column:

@@ -4,8 +4,9 @@ A pass depends on the whole previous grid, so passes run as a loop of
 DataFrame plans on the driver; no data passes through the driver.  Every
 pass is one shuffle (see ``neighborhood``), and the grid is checkpointed to
 the shared checkpoint folder every few passes so that the plan stays short and
-a lost executor only recomputes the passes since the last cut.  Checkpoints
-keep the tile partitioning, so resuming after a cut needs no extra shuffle.
+a lost executor only recomputes the passes since the last cut.  A checkpoint
+forgets how its rows were partitioned, so the grid is re-tiled after each cut:
+that moves one row per cell, not the nine-fold fan-out of a pass.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.grid import DEFAULT_TILE_BITS
 from tessera.functions.rules import DEFAULT_PASSES, DEFAULT_RULE, DensityRule
-from tessera.operators.neighborhood import TX, TY, Decide, rule_decider, tile_grid, tiled_counts, tiled_pass
+from tessera.operators.neighborhood import TX, TY, Decide, retile, rule_decider, tile_grid, tiled_counts, tiled_pass
 from tessera.workspace import cut_lineage
 
 # Passes between two lineage cuts when only the final grid is wanted.
@@ -47,7 +48,7 @@ def iterate_filter(cells: DataFrame, passes: int = DEFAULT_PASSES, rule: Density
     for k in range(1, passes + 1):
         grid = tiled_pass(grid, rule, by, tile_bits)
         if checkpoint_every and k % checkpoint_every == 0 and k < passes:
-            grid = cut_lineage(grid)
+            grid = retile(cut_lineage(grid), by)
     return _finish(grid, by, start_generation + passes)
 
 
@@ -91,7 +92,7 @@ def run_history(cells: DataFrame, passes: int = DEFAULT_PASSES, rule: DensityRul
     """Run ``passes`` passes and checkpoint every transition table."""
     by = list(by)
     decide = rule_decider(rule)
-    grid = cut_lineage(tile_grid(cells, by, tile_bits))
+    grid = tile_grid(cells, by, tile_bits)
     transitions = []
     for g in range(passes):
         counts = tiled_counts(grid, by, tile_bits)
@@ -101,7 +102,7 @@ def run_history(cells: DataFrame, passes: int = DEFAULT_PASSES, rule: DensityRul
         })
         counts = cut_lineage(counts)
         transitions.append(counts)
-        grid = counts.where(F.col("next")).select(*by, TX, TY, "x", "y")
+        grid = retile(counts.where(F.col("next")).select(*by, TX, TY, "x", "y"), by)
     return History(transitions, grid, by, passes)
 
 
@@ -115,7 +116,7 @@ def iterate_until_stable(cells: DataFrame, max_passes: int = 50, rule: DensityRu
     detect a fixed point and compares sizes before it compares two grids.
     """
     decide = rule_decider(rule)
-    grid = cut_lineage(tile_grid(cells, (), tile_bits))
+    grid = retile(cut_lineage(tile_grid(cells, (), tile_bits)))
     previous = None
     previous_size = None
     size = grid.count()
@@ -127,7 +128,7 @@ def iterate_until_stable(cells: DataFrame, max_passes: int = 50, rule: DensityRu
         counts = cut_lineage(counts)
         stats = counts.agg(F.count_if(F.col("alive") != F.col("next")).alias("changed"),
                            F.count_if(F.col("next")).alias("size")).first()
-        new_grid = counts.where(F.col("next")).select(TX, TY, "x", "y")
+        new_grid = retile(counts.where(F.col("next")).select(TX, TY, "x", "y"))
         n += 1
         if stats["changed"] == 0:
             stopped_by = "fixed"

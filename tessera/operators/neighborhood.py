@@ -107,6 +107,16 @@ def tile_grid(cells: DataFrame, by: Sequence[str] = (), tile_bits: int = DEFAULT
             .repartition(*by, TX, TY))
 
 
+def retile(grid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Re-establish the tile partitioning of a grid whose plan no longer knows it.
+
+    A reliable checkpoint or a table read back loses the partitioning, and
+    the pass would then shuffle its nine-fold fan-out; re-partitioning the
+    cells themselves costs one row per cell instead.
+    """
+    return grid.repartition(*by, TX, TY)
+
+
 def tiled_counts(grid: DataFrame, by: Sequence[str] = (), tile_bits: int = DEFAULT_TILE_BITS) -> DataFrame:
     """Neighbour counts of a tile-partitioned grid, partitioned by the tile of each coordinate.
 

@@ -17,7 +17,7 @@ from tessera.functions.keys import parse_record_key, record_key_bytes
 from tessera.functions.payloads import encode_cell, with_decoded
 from tessera.functions.rules import DEFAULT_RULE, next_alive
 from tessera.operators import changelog as cl
-from tessera.operators.guards import alert_on_rows, broadcast_if_small, small_rows
+from tessera.operators.guards import alert_on_rows, broadcast_if_small, small_rows, spread
 from tessera.operators.neighborhood import contributions
 from tessera.sources.log import LOG_COLUMNS, next_offset, stamp_envelope
 from tessera.sources.sinks import write_quarantine, write_table
@@ -33,6 +33,14 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cell_log")
 
 
+def _log_to_decode(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
+    """The log (or one topic of it) spread over the cores for payload decoding."""
+    log = _log(spark, data_dir)
+    if topic is not None:
+        log = log.where(F.col("topic") == F.lit(topic))
+    return spread(log)
+
+
 def _written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     path = job_dir(spark, label)
     write_table(df, path)
@@ -79,24 +87,29 @@ def collapse_unchanged_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside every record whose payload cannot be decoded, with the first failed check."""
-    decoded = with_decoded(_log(spark, data_dir))
-    bad = decoded.where(F.col("reason").isNotNull()).select(*ENVELOPE, "payload", "reason")
-    path = job_dir(spark, "payload-quarantine")
-    write_quarantine(bad, path)
-    return spark.read.parquet(path)
+    root = job_dir(spark, "payload-quarantine")
+    _decoded_split(spark, _log_to_decode(spark, data_dir), root)
+    return spark.read.parquet(f"{root}/quarantine")
+
 
+def _decoded_split(spark: SparkSession, log: DataFrame, label_or_root: str) -> DataFrame:
+    """Decode payloads once, quarantine the undecodable records and return all decoded rows.
 
-def _decoded_split(spark: SparkSession, log: DataFrame, label: str) -> DataFrame:
-    """Decode payloads, quarantine the undecodable records and return all decoded rows."""
-    decoded = with_decoded(log)
+    The decoded log is written once to the job's folder before anything
+    filters on it; the quarantine and the caller's output both read it, so no
+    payload is parsed twice and no decoding filter is pushed into the scan.
+    """
+    root = label_or_root if "/" in label_or_root else job_dir(spark, label_or_root)
+    with_decoded(log).write.parquet(f"{root}/decoded")
+    decoded = spark.read.parquet(f"{root}/decoded")
     write_quarantine(decoded.where(F.col("reason").isNotNull()).select(*ENVELOPE, "payload", "reason"),
-                     job_dir(spark, label))
+                     f"{root}/quarantine")
     return decoded
 
 
 def decode_log_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed cell columns for every record with a valid payload; invalid ones are quarantined."""
-    decoded = _decoded_split(spark, _log(spark, data_dir), "decode-quarantine")
+    decoded = _decoded_split(spark, _log_to_decode(spark, data_dir), "decode-quarantine")
     return decoded.where(F.col("payload").isNotNull() & F.col("reason").isNull()).select(
         "topic", "log_partition", "log_offset", "x", "y", "generation", "alive", "neighbor_count")
 
@@ -106,7 +119,7 @@ def encode_cell_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Decoding the encoded value gives back exactly the decoded cell.
     """
-    decoded = with_decoded(_log(spark, data_dir)).where(F.col("reason").isNull())
+    decoded = _decoded_split(spark, _log_to_decode(spark, data_dir), "encode").where(F.col("reason").isNull())
     value = encode_cell(present=F.col("payload").isNotNull())
     return decoded.select(*ENVELOPE, value.alias("value"))
 
@@ -188,9 +201,10 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, min_share: float = 0.0
 
 def stale_generation_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid records whose generation is below one already seen for the key."""
-    unique = cl.dedupe_positions(_log(spark, data_dir))
-    valid = with_decoded(unique).where(F.col("payload").isNotNull() & F.col("reason").isNull())
-    stale = cl.stale_records(valid.select("topic", "log_partition", "log_offset", "record_key", "generation"))
+    decoded = _decoded_split(spark, _log_to_decode(spark, data_dir), "stale-generations")
+    valid = decoded.where(F.col("payload").isNotNull() & F.col("reason").isNull()).select(
+        "topic", "log_partition", "log_offset", "record_key", "generation")
+    stale = cl.stale_records(cl.dedupe_positions(valid))
     return stale.select("topic", "log_partition", "log_offset", "record_key", "generation", "newest_before")
 
 
@@ -271,8 +285,7 @@ def world_changes(log: DataFrame) -> DataFrame:
 
 def current_grid_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current grid: last valid record per key wins, tombstones delete, only active cells remain."""
-    log = _log(spark, data_dir)
-    decoded = _decoded_split(spark, log.where(F.col("topic") == F.lit(WORLD_TOPIC)), "world-quarantine")
+    decoded = _decoded_split(spark, _log_to_decode(spark, data_dir, WORLD_TOPIC), "world-quarantine")
     choosable = decoded.where(F.col("reason").isNull()).select(
         "topic", "record_key", "log_partition", "log_offset", "log_time", "payload",
         "x", "y", "generation", "alive", "neighbor_count")
@@ -294,8 +307,7 @@ def merge_changes_into_grid(spark: SparkSession, data_dir: str) -> DataFrame:
                 .select("x", "y", F.lit(0).cast("long").alias("generation"),
                         F.lit(True).alias("present"), F.lit(0).alias("priority"),
                         F.lit(None).cast("long").alias("log_offset")))
-    log = _log(spark, data_dir)
-    decoded = _decoded_split(spark, log.where(F.col("topic") == F.lit(WORLD_TOPIC)), "merge-quarantine")
+    decoded = _decoded_split(spark, _log_to_decode(spark, data_dir, WORLD_TOPIC), "merge-quarantine")
     choosable = decoded.where(F.col("reason").isNull()).select(
         "topic", "record_key", "log_partition", "log_offset", "log_time", "payload",
         "x", "y", "generation", "alive")
@@ -319,7 +331,7 @@ def changelog_refine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     active result is an upsert, anything else a tombstone.
     """
     log = _log(spark, data_dir)
-    decoded = _decoded_split(spark, log.where(F.col("topic") == F.lit(WORLD_TOPIC)), "refine-quarantine")
+    decoded = _decoded_split(spark, _log_to_decode(spark, data_dir, WORLD_TOPIC), "refine-quarantine")
     choosable = decoded.where(F.col("reason").isNull()).select(
         "topic", "record_key", "log_partition", "log_offset", "log_time", "payload",
         "x", "y", "generation", "alive")

@@ -116,7 +116,7 @@ def rule_sweep_passes(spark: SparkSession, data_dir: str,
     for k in range(last + 1):
         done = [r.rule_id for r in rules if r.passes == k]
         if done:
-            grid = cut_lineage(grid)
+            grid = N.retile(cut_lineage(grid), ["rule_id"])
             since_cut = 0
             finals.append(grid.where(F.col("rule_id").isin(done)).select(
                 "rule_id", "x", "y", F.lit(k).cast("long").alias("generation")))
@@ -126,7 +126,7 @@ def rule_sweep_passes(spark: SparkSession, data_dir: str,
         grid = N.tiled_pass(grid.where(F.col("rule_id").isin(remaining)), decide, ["rule_id"])
         since_cut += 1
         if checkpoint_every and since_cut >= checkpoint_every:
-            grid = cut_lineage(grid)
+            grid = N.retile(cut_lineage(grid), ["rule_id"])
             since_cut = 0
     out = finals[0]
     for part in finals[1:]:

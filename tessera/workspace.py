@@ -53,9 +53,9 @@ def job_dir(spark: SparkSession, label: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return the copy.
 
-    A reliable checkpoint survives the loss of executors, and the returned
-    plan keeps the output partitioning of ``df`` so that an iterative job that
-    partitions by tile does not shuffle again after the cut.
+    A reliable checkpoint survives the loss of executors.  The returned plan
+    does not know how ``df`` was partitioned, so callers that rely on a
+    partitioning re-establish it after the cut.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
