@@ -3,9 +3,10 @@
 Label propagation over single cells needs as many shuffles as the widest
 cluster is long.  Instead the work is split in two:
 
-1. Inside each tile (at most ``4**tile_bits`` cells, so a group is bounded
-   however the cells cluster) a union-find joins touching cells into local
-   components, labelled by their smallest cell.
+1. Inside each tile (at most ``4**tile_bits`` cells, so a unit of work is
+   bounded however the cells cluster) touching cells are joined into local
+   components, labelled by their smallest cell.  Tiles are hash-partitioned
+   and sorted, and one vectorised pandas call handles a partition's tiles.
 2. Local components that touch across a tile border form a much smaller
    graph, and min-label propagation runs on it with DataFrame joins until no
    label changes.  It needs about as many rounds as a cluster spans tiles.
@@ -16,58 +17,90 @@ local components, so no step ever groups all cells of a big cluster together.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.grid import DEFAULT_TILE_BITS, checked_add, tile_of
+from tessera.functions.grid import checked_add, tile_of
 from tessera.operators.guards import broadcast_if_small
 from tessera.workspace import cut_lineage
 
 LOCAL_SCHEMA = "x long, y long, lx long, ly long"
+LONG_MAX, LONG_MIN = np.iinfo(np.int64).max, np.iinfo(np.int64).min
+# Tiles of 128 x 128 coordinates: at most 16384 cells per local union-find.
+CLUSTER_TILE_BITS = 7
 # Half of the 8 neighbour offsets; with union-find, checking these suffices.
 HALF_OFFSETS = [(1, -1), (1, 0), (1, 1), (0, 1)]
 ALL_OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)]
 
 
 def local_components(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Union-find over the cells of one tile; label each cell by its component's smallest cell."""
-    xs = pdf["x"].to_numpy(dtype=np.int64)
-    ys = pdf["y"].to_numpy(dtype=np.int64)
-    index = {(int(a), int(b)): i for i, (a, b) in enumerate(zip(xs, ys))}
-    parent = list(range(len(xs)))
-
-    def find(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
-    for i, (a, b) in enumerate(zip(xs, ys)):
-        for dx, dy in HALF_OFFSETS:
-            j = index.get((int(a) + dx, int(b) + dy))
-            if j is not None:
-                ri, rj = find(i), find(j)
-                if ri != rj:
-                    parent[max(ri, rj)] = min(ri, rj)
-    roots = np.array([find(i) for i in range(len(xs))], dtype=np.int64)
-    order = np.lexsort((ys, xs))
-    best: dict[int, int] = {}
-    for i in order:
-        best.setdefault(int(roots[i]), int(i))
-    label = np.array([best[int(r)] for r in roots], dtype=np.int64)
-    return pd.DataFrame({"x": xs, "y": ys, "lx": xs[label] if len(xs) else xs,
-                         "ly": ys[label] if len(ys) else ys})
-
-
-def cell_clusters(cells: DataFrame, tile_bits: int = DEFAULT_TILE_BITS) -> DataFrame:
+    """Components of touching cells within each tile, each labelled by its smallest cell.
+
+    ``pdf`` holds whole tiles (columns x, y, tx, ty).  Vectorised: edges come
+    from merging the cells with their shifted copies inside the same tile,
+    and labels settle by min-label propagation with pointer jumping.
+    """
+    cells = pdf[["x", "y", "tx", "ty"]].sort_values(["x", "y"]).reset_index(drop=True)
+    n = len(cells)
+    xs, ys = cells["x"].to_numpy(dtype=np.int64), cells["y"].to_numpy(dtype=np.int64)
+    if n and (xs.max() == LONG_MAX or xs.min() == LONG_MIN or ys.max() == LONG_MAX or ys.min() == LONG_MIN):
+        raise ArithmeticError("ARITHMETIC_OVERFLOW: coordinate leaves the 64-bit range")
+    indexed = cells.assign(i=np.arange(n, dtype=np.int64))
+    src, dst = [], []
+    for dx, dy in HALF_OFFSETS:
+        shifted = indexed.assign(x=xs + dx, y=ys + dy)
+        pairs = shifted.merge(indexed, on=["x", "y", "tx", "ty"], suffixes=("_a", "_b"))
+        src.append(pairs["i_a"].to_numpy())
+        dst.append(pairs["i_b"].to_numpy())
+    src, dst = np.concatenate(src), np.concatenate(dst)
+    labels = np.arange(n, dtype=np.int64)
+    while len(src):
+        low = np.minimum(labels[src], labels[dst])
+        updated = labels.copy()
+        np.minimum.at(updated, src, low)
+        np.minimum.at(updated, dst, low)
+        updated = updated[updated]
+        if np.array_equal(updated, labels):
+            break
+        labels = updated
+    # Rows are sorted by (x, y), so the smallest index of a component is its smallest cell.
+    return pd.DataFrame({"x": xs, "y": ys, "lx": xs[labels], "ly": ys[labels]})
+
+
+def components_of_sorted_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Run ``local_components`` over a partition whose rows arrive sorted by tile.
+
+    Complete tiles are processed batch by batch; only the last, possibly
+    unfinished tile is carried into the next batch, so memory stays within a
+    batch plus one tile.
+    """
+    carry = None
+    for pdf in batches:
+        if carry is not None:
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        last = (pdf["tx"].iloc[-1], pdf["ty"].iloc[-1])
+        in_last = (pdf["tx"] == last[0]) & (pdf["ty"] == last[1])
+        carry = pdf[in_last]
+        if (~in_last).any():
+            yield local_components(pdf[~in_last])
+    if carry is not None and not carry.empty:
+        yield local_components(carry)
+
+
+def cell_clusters(cells: DataFrame, tile_bits: int = CLUSTER_TILE_BITS) -> DataFrame:
     """Label each distinct cell (x, y) with its cluster's smallest cell and the cluster size.
 
     Columns: x, y, cluster_x, cluster_y, cluster_size.
     """
     g = cells.select("x", "y").withColumns({"tx": tile_of("x", tile_bits), "ty": tile_of("y", tile_bits)})
-    local = g.groupBy("tx", "ty").applyInPandas(local_components, LOCAL_SCHEMA)
+    local = (g.repartition("tx", "ty").sortWithinPartitions("tx", "ty")
+             .mapInPandas(components_of_sorted_tiles, LOCAL_SCHEMA))
     local = cut_lineage(local)
 
     # Edges between local components that touch across a tile border.
@@ -83,20 +116,27 @@ def cell_clusters(cells: DataFrame, tile_bits: int = DEFAULT_TILE_BITS) -> DataF
     edges = crossing.join(other, ["nx", "ny"]).select("ax", "ay", "bx", "by").distinct()
     edges = cut_lineage(edges)
 
-    # Min-label propagation over the component graph.
-    nodes = local.groupBy("lx", "ly").agg(F.count(F.lit(1)).alias("cells"))
-    labels = cut_lineage(nodes.select(F.col("lx").alias("ax"), F.col("ly").alias("ay"),
-                                      F.struct(F.col("lx").alias("x"), F.col("ly").alias("y")).alias("label")))
+    # Min-label propagation over the component graph, with pointer jumping:
+    # each round a node takes the smallest label among its neighbours and the
+    # label currently held by its own label, so chains shorten geometrically.
+    nodes = cut_lineage(local.groupBy("lx", "ly").agg(F.count(F.lit(1)).alias("cells")))
+    labels = nodes.select(F.col("lx").alias("ax"), F.col("ly").alias("ay"),
+                          F.struct(F.col("lx").alias("x"), F.col("ly").alias("y")).alias("label"))
     while True:
         incoming = (edges.join(labels, ["ax", "ay"])
                     .groupBy(F.col("bx").alias("ax"), F.col("by").alias("ay"))
                     .agg(F.min("label").alias("offer")))
+        jump = labels.select(F.col("ax").alias("jx"), F.col("ay").alias("jy"), F.col("label").alias("jump"))
         updated = (labels.join(incoming, ["ax", "ay"], "left")
-                   .select("ax", "ay", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("changed")))
-        # The label table has one row per local component; cutting its
-        # lineage every round keeps each round's plan constant in size.
-        updated = cut_lineage(updated)
+                   .withColumns({"jx": F.col("label.x"), "jy": F.col("label.y")})
+                   .join(jump, ["jx", "jy"], "left")
+                   .select("ax", "ay", "label",
+                           F.least("label", F.coalesce("offer", "label"), F.coalesce("jump", "label"))
+                           .alias("new_label")))
+        updated = updated.select("ax", "ay", F.col("new_label").alias("label"),
+                                 (F.col("new_label") < F.col("label")).alias("changed"))
+        # One small table per round, written so that every round's plan stays flat.
+        updated = cut_lineage(updated, "cluster-labels")
         changed = updated.where(F.col("changed")).limit(1).count()
         labels = updated.select("ax", "ay", "label")
         if changed == 0:

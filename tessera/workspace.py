@@ -50,12 +50,15 @@ def job_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/tessera/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the copy.
+def cut_lineage(df: DataFrame, label: str = "cut") -> DataFrame:
+    """Write ``df`` as a table below the shared checkpoint folder and return it read back.
 
-    A reliable checkpoint survives the loss of executors.  The returned plan
-    does not know how ``df`` was partitioned, so callers that rely on a
-    partitioning re-establish it after the cut.
+    The written table survives the loss of executors and ends the lineage,
+    and unlike an eager ``checkpoint()`` it computes ``df`` only once.  The
+    returned plan does not know how ``df`` was partitioned, so callers that
+    rely on a partitioning re-establish it after the cut.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = job_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
