@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 
 ColumnOrName = Column | str
 
-# Side of a square tile as a power of two: tiles of 32 x 32 coordinates.
-DEFAULT_TILE_BITS = 5
+# Side of a square tile as a power of two: tiles of 64 x 64 coordinates.
+DEFAULT_TILE_BITS = 6
 
 
 def col(c: ColumnOrName) -> Column:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tessera.functions.grid import DEFAULT_TILE_BITS
 from tessera.functions.rules import DEFAULT_PASSES, DEFAULT_RULE, DensityRule
 from tessera.operators.neighborhood import TX, TY, Decide, retile, rule_decider, tile_grid, tiled_counts, tiled_pass
+from tessera.sources.sinks import read_generation, write_snapshots
 from tessera.workspace import cut_lineage
 
 # Passes between two lineage cuts when only the final grid is wanted.
@@ -106,6 +107,23 @@ def run_history(cells: DataFrame, passes: int = DEFAULT_PASSES, rule: DensityRul
     return History(transitions, grid, by, passes)
 
 
+def write_generations(cells: DataFrame, path: str, passes: int = DEFAULT_PASSES,
+                      rule: DensityRule | Decide = DEFAULT_RULE, tile_bits: int = DEFAULT_TILE_BITS) -> None:
+    """Write generations 0..``passes`` of ``cells`` (distinct x, y) as a snapshot table.
+
+    Each generation is written into its own partition of the table and read
+    back as the input of the next pass, so the snapshot write is also the
+    lineage cut: a restart or a lost executor never recomputes more than one
+    pass, and nothing is written twice.
+    """
+    spark = cells.sparkSession
+    write_snapshots(_finish(cells.select("x", "y"), (), 0), path)
+    for g in range(1, passes + 1):
+        previous = read_generation(spark, path, g - 1)
+        grid = tile_grid(previous, (), tile_bits)
+        write_snapshots(_finish(tiled_pass(grid, rule, (), tile_bits), (), g), path)
+
+
 def iterate_until_stable(cells: DataFrame, max_passes: int = 50, rule: DensityRule | Decide = DEFAULT_RULE,
                          tile_bits: int = DEFAULT_TILE_BITS) -> DataFrame:
     """Repeat the pass until the grid is unchanged, repeats with period two, or ``max_passes``.

@@ -15,7 +15,7 @@ from tessera.functions.payloads import encode_cell, with_decoded
 from tessera.functions.rules import DEFAULT_PASSES, DEFAULT_RULE, next_alive
 from tessera.operators import cells as C
 from tessera.operators import neighborhood as N
-from tessera.operators.iteration import iterate_filter, run_history
+from tessera.operators.iteration import iterate_filter, write_generations
 from tessera.plans import grid_sql
 from tessera.sources.log import read_log, stamp_envelope, write_log
 from tessera.sources.sinks import read_snapshots, write_quarantine, write_snapshots
@@ -132,9 +132,8 @@ def iterate_density_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_history(spark: SparkSession, coords: DataFrame, label: str) -> DataFrame:
-    history = run_history(coords, passes=DEFAULT_PASSES, rule=DEFAULT_RULE)
     path = job_dir(spark, label)
-    write_snapshots(history.cells(), path)
+    write_generations(coords, path, passes=DEFAULT_PASSES, rule=DEFAULT_RULE)
     return read_snapshots(spark, path)
 
 

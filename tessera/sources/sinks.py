@@ -28,6 +28,11 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return df.select("x", "y", F.col("generation").cast("long").alias("generation"), "alive")
 
 
+def read_generation(spark: SparkSession, path: str, generation: int) -> DataFrame:
+    """Cells (x, y) of one generation of a snapshot table, read from its partition folder only."""
+    return spark.read.schema("x long, y long").parquet(f"{path}/generation={generation}")
+
+
 def write_quarantine(rejected: DataFrame, path: str) -> None:
     """Append rejected records, unchanged, to a quarantine table for inspection."""
     rejected.write.mode("append").parquet(path)
