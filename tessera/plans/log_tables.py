@@ -98,9 +98,15 @@ def _decoded_split(spark: SparkSession, log: DataFrame, label_or_root: str) -> D
     The decoded log is written once to the job's folder before anything
     filters on it; the quarantine and the caller's output both read it, so no
     payload is parsed twice and no decoding filter is pushed into the scan.
+    Payload bytes are kept only for quarantined rows; ``tombstone`` marks the
+    null payloads.
     """
     root = label_or_root if "/" in label_or_root else job_dir(spark, label_or_root)
-    with_decoded(log).write.parquet(f"{root}/decoded")
+    decoded = with_decoded(log)
+    decoded.select(*[c for c in decoded.columns if c != "payload"],
+                   F.col("payload").isNull().alias("tombstone"),
+                   F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
+                   ).write.parquet(f"{root}/decoded")
     decoded = spark.read.parquet(f"{root}/decoded")
     write_quarantine(decoded.where(F.col("reason").isNotNull()).select(*ENVELOPE, "payload", "reason"),
                      f"{root}/quarantine")
@@ -110,7 +116,7 @@ def _decoded_split(spark: SparkSession, log: DataFrame, label_or_root: str) -> D
 def decode_log_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed cell columns for every record with a valid payload; invalid ones are quarantined."""
     decoded = _decoded_split(spark, _log_to_decode(spark, data_dir), "decode-quarantine")
-    return decoded.where(F.col("payload").isNotNull() & F.col("reason").isNull()).select(
+    return decoded.where(~F.col("tombstone") & F.col("reason").isNull()).select(
         "topic", "log_partition", "log_offset", "x", "y", "generation", "alive", "neighbor_count")
 
 
@@ -120,7 +126,7 @@ def encode_cell_records(spark: SparkSession, data_dir: str) -> DataFrame:
     Decoding the encoded value gives back exactly the decoded cell.
     """
     decoded = _decoded_split(spark, _log_to_decode(spark, data_dir), "encode").where(F.col("reason").isNull())
-    value = encode_cell(present=F.col("payload").isNotNull())
+    value = encode_cell(present=~F.col("tombstone"))
     return decoded.select(*ENVELOPE, value.alias("value"))
 
 
@@ -202,7 +208,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, min_share: float = 0.0
 def stale_generation_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid records whose generation is below one already seen for the key."""
     decoded = _decoded_split(spark, _log_to_decode(spark, data_dir), "stale-generations")
-    valid = decoded.where(F.col("payload").isNotNull() & F.col("reason").isNull()).select(
+    valid = decoded.where(~F.col("tombstone") & F.col("reason").isNull()).select(
         "topic", "log_partition", "log_offset", "record_key", "generation")
     stale = cl.stale_records(cl.dedupe_positions(valid))
     return stale.select("topic", "log_partition", "log_offset", "record_key", "generation", "newest_before")
@@ -269,28 +275,14 @@ def resume_from_committed_offsets(spark: SparkSession, data_dir: str,
 # Materialising the world
 
 
-def world_changes(log: DataFrame) -> DataFrame:
-    """Per key of the world topic, the last record that is a tombstone or decodes cleanly.
-
-    Columns: record_key, log_offset, tombstone, x, y, generation, alive,
-    neighbor_count (cell columns null for tombstones).
-    """
-    decoded = with_decoded(log.where(F.col("topic") == F.lit(WORLD_TOPIC)))
-    choosable = decoded.where(F.col("reason").isNull())
-    latest = cl.latest_record(
-        choosable.select("topic", "record_key", "log_partition", "log_offset", "log_time", "payload",
-                         "x", "y", "generation", "alive", "neighbor_count"))
-    return latest.withColumn("tombstone", F.col("payload").isNull())
-
-
 def current_grid_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current grid: last valid record per key wins, tombstones delete, only active cells remain."""
     decoded = _decoded_split(spark, _log_to_decode(spark, data_dir, WORLD_TOPIC), "world-quarantine")
     choosable = decoded.where(F.col("reason").isNull()).select(
-        "topic", "record_key", "log_partition", "log_offset", "log_time", "payload",
+        "topic", "record_key", "log_partition", "log_offset", "log_time", "tombstone",
         "x", "y", "generation", "alive", "neighbor_count")
     latest = cl.latest_record(choosable)
-    grid = latest.where(F.col("payload").isNotNull() & F.col("alive")).select(
+    grid = latest.where(~F.col("tombstone") & F.col("alive")).select(
         "x", "y", "generation", "neighbor_count")
     return _written(spark, grid, "current-grid")
 
@@ -309,13 +301,13 @@ def merge_changes_into_grid(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.lit(None).cast("long").alias("log_offset")))
     decoded = _decoded_split(spark, _log_to_decode(spark, data_dir, WORLD_TOPIC), "merge-quarantine")
     choosable = decoded.where(F.col("reason").isNull()).select(
-        "topic", "record_key", "log_partition", "log_offset", "log_time", "payload",
+        "topic", "record_key", "log_partition", "log_offset", "log_time", "tombstone",
         "x", "y", "generation", "alive")
     latest = cl.latest_record(choosable)
     key_coord = parse_record_key("record_key")
     changes = latest.select(
         F.coalesce("x", key_coord["x"]).alias("x"), F.coalesce("y", key_coord["y"]).alias("y"),
-        "generation", (F.col("payload").isNotNull() & F.col("alive")).alias("present"),
+        "generation", (~F.col("tombstone") & F.col("alive")).alias("present"),
         F.lit(1).alias("priority"), "log_offset").where(F.col("x").isNotNull() & F.col("y").isNotNull())
     merged = snapshot.unionByName(changes).groupBy("x", "y").agg(
         F.max_by(F.struct("present", "generation"), F.struct("priority", "log_offset")).alias("w"))
@@ -333,9 +325,9 @@ def changelog_refine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir)
     decoded = _decoded_split(spark, _log_to_decode(spark, data_dir, WORLD_TOPIC), "refine-quarantine")
     choosable = decoded.where(F.col("reason").isNull()).select(
-        "topic", "record_key", "log_partition", "log_offset", "log_time", "payload",
+        "topic", "record_key", "log_partition", "log_offset", "log_time", "tombstone",
         "x", "y", "generation", "alive")
-    world = cl.latest_record(choosable).where(F.col("payload").isNotNull() & F.col("alive"))
+    world = cl.latest_record(choosable).where(~F.col("tombstone") & F.col("alive"))
     cells = world.select("x", "y", (F.col("generation") + 1).alias("generation"), F.lit(True).alias("alive"))
     contrib = contributions(cells)
     reduced = cl.reduce_newest(contrib.withColumnRenamed("weight", "neighbor_count"))
