@@ -101,20 +101,25 @@ def cell_clusters(cells: DataFrame, tile_bits: int = CLUSTER_TILE_BITS) -> DataF
     g = cells.select("x", "y").withColumns({"tx": tile_of("x", tile_bits), "ty": tile_of("y", tile_bits)})
     local = (g.repartition("tx", "ty").sortWithinPartitions("tx", "ty")
              .mapInPandas(components_of_sorted_tiles, LOCAL_SCHEMA))
-    local = cut_lineage(local)
-
-    # Edges between local components that touch across a tile border.
+    local = cut_lineage(local, "cluster-local")
+
+    # Edges between local components that touch across a tile border.  Only
+    # cells on the first or last row or column of their tile can touch
+    # another tile, so only those are fanned out and joined.
+    side = 1 << tile_bits
+    on_border = (F.pmod("x", F.lit(side)).isin(0, side - 1) | F.pmod("y", F.lit(side)).isin(0, side - 1))
+    border = local.where(on_border)
     offsets = F.array(*[F.struct(F.lit(dx).cast("long").alias("dx"), F.lit(dy).cast("long").alias("dy"))
                         for dx, dy in ALL_OFFSETS])
-    fan = local.select("x", "y", "lx", "ly", F.inline(offsets))
+    fan = border.select("x", "y", "lx", "ly", F.inline(offsets))
     fan = fan.select(checked_add("x", "dx").alias("nx"), checked_add("y", "dy").alias("ny"),
                      F.col("lx").alias("ax"), F.col("ly").alias("ay"), "x", "y")
     crossing = fan.where((tile_of("nx", tile_bits) != tile_of("x", tile_bits))
                          | (tile_of("ny", tile_bits) != tile_of("y", tile_bits)))
-    other = local.select(F.col("x").alias("nx"), F.col("y").alias("ny"),
-                         F.col("lx").alias("bx"), F.col("ly").alias("by"))
+    other = border.select(F.col("x").alias("nx"), F.col("y").alias("ny"),
+                          F.col("lx").alias("bx"), F.col("ly").alias("by"))
     edges = crossing.join(other, ["nx", "ny"]).select("ax", "ay", "bx", "by").distinct()
-    edges = cut_lineage(edges)
+    edges = cut_lineage(edges, "cluster-edges")
 
     # Min-label propagation over the component graph, with pointer jumping:
     # each round a node takes the smallest label among its neighbours and the
