@@ -148,3 +148,24 @@ def encode_cell(x: ColumnOrName = "x", y: ColumnOrName = "y", generation: Column
     if present is not None:
         return F.when(present, encoded)
     return encoded
+
+
+def decode_records(df: DataFrame, payload: ColumnOrName = "payload", format: str = "json") -> DataFrame:
+    """Typed cell columns from binary record values (see ``with_decoded``).
+
+    ``format="avro"`` needs Spark's Avro package on the class path and a
+    writer schema; only JSON is built in.
+    """
+    if format != "json":
+        raise ValueError(f"unsupported record format {format!r}; only json is built in")
+    return with_decoded(df, payload)
+
+
+def encode_records(df: DataFrame, value: str = "payload", format: str = "json") -> DataFrame:
+    """The inverse of ``decode_records``: a binary JSON value per row, null for rows without
+    coordinates (a tombstone row carries no cell)."""
+    if format != "json":
+        raise ValueError(f"unsupported record format {format!r}; only json is built in")
+    count = "neighbor_count" if "neighbor_count" in df.columns else None
+    present = F.col("x").isNotNull() & F.col("y").isNotNull()
+    return df.withColumn(value, encode_cell(neighbor_count=count, present=present))

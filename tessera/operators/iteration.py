@@ -36,15 +36,20 @@ def _finish(grid: DataFrame, by: Sequence[str], generation: int) -> DataFrame:
 def iterate_filter(cells: DataFrame, passes: int = DEFAULT_PASSES, rule: DensityRule | Decide = DEFAULT_RULE,
                    by: Sequence[str] = (), start_generation: int = 0,
                    tile_bits: int = DEFAULT_TILE_BITS,
-                   checkpoint_every: int | None = DEFAULT_CHECKPOINT_EVERY) -> DataFrame:
+                   checkpoint_every: int | None = DEFAULT_CHECKPOINT_EVERY, history: bool = False) -> DataFrame:
     """Apply the density pass ``passes`` times (no convergence test); return the final grid.
 
     ``cells`` holds distinct active coordinates (per ``by`` group).  The
-    result is stamped with generation ``start_generation + passes``.
+    result is stamped with generation ``start_generation + passes``.  With
+    ``history=True`` every generation from the input on is returned, each
+    materialised once in the shared checkpoint folder.
     """
     if passes < 0:
         raise ValueError("passes must not be negative")
     by = list(by)
+    if history:
+        cells_by_generation = run_history(cells, passes, rule, by, tile_bits).cells()
+        return cells_by_generation.withColumn("generation", F.col("generation") + F.lit(start_generation))
     grid = tile_grid(cells, by, tile_bits)
     for k in range(1, passes + 1):
         grid = tiled_pass(grid, rule, by, tile_bits)

@@ -228,3 +228,12 @@ def density_pass(cells: DataFrame, rule: DensityRule = DEFAULT_RULE, generation:
         kept = tiled_pass(tile_grid(cells, by, tile_bits), decide, by, tile_bits)
     return kept.select(*by, "x", "y", F.lit(generation).cast("long").alias("generation"),
                        F.lit(True).alias("alive"))
+
+
+def neighborhood_filter(cells: DataFrame, rule: DensityRule = DEFAULT_RULE, generation: int = 1,
+                        tile_bits: int | None = DEFAULT_TILE_BITS) -> DataFrame:
+    """Add and drop cells by local density: active input cells (``alive`` true, when the
+    column exists) become distinct coordinates and go through one ``density_pass``."""
+    active = cells.where(F.col("alive")) if "alive" in cells.columns else cells
+    coords = active.select("x", "y").where(F.col("x").isNotNull() & F.col("y").isNotNull()).distinct()
+    return density_pass(coords, rule, generation=generation, tile_bits=tile_bits)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.schemas import CELL_LOG
+from tessera.workspace import path_exists
 
 # Kafka connector column names and the stored envelope names they map to.
 KAFKA_ENVELOPE = {"key": "record_key", "value": "payload", "topic": "topic", "partition": "log_partition",
@@ -43,7 +44,7 @@ def read_log(spark: SparkSession, path: str | None = None, format: str = "parque
     if format == "kafka":
         reader = spark.read.format("kafka").option("startingOffsets", "earliest")
         return _from_kafka(reader.options(**(options or {})).load())
-    return spark.read.schema(CELL_LOG).options(**(options or {})).parquet(path)
+    return spark.read.schema(CELL_LOG).options(**(options or {})).parquet(path).select(*LOG_COLUMNS)
 
 
 def read_log_stream(spark: SparkSession, path: str | None = None, format: str = "parquet",
@@ -95,3 +96,17 @@ def stamp_envelope(records: DataFrame, topic: str, base_offset: int, partitions:
         F.current_timestamp().alias("log_time"),
         F.lit(1).cast("int").alias("time_type"),
     )
+
+
+def publish_table(records: DataFrame, path: str, topic: str, format: str = "parquet",
+                  options: dict[str, str] | None = None, partitions: int = 32) -> None:
+    """Publish a bounded set of keyed records (record_key, payload) to the log.
+
+    Offsets continue after the log's current end; the write commits as a
+    whole or fails, so a failed publish leaves nothing half-written.
+    """
+    spark = records.sparkSession
+    base = 0
+    if format != "kafka" and path_exists(spark, path):
+        base = next_offset(read_log(spark, path))
+    write_log(stamp_envelope(records, topic, base, partitions), path, mode="append", format=format, options=options)

@@ -27,6 +27,7 @@ from tessera.functions.payloads import encode_cell, with_decoded
 from tessera.functions.rules import DEFAULT_PASSES, DEFAULT_RULE, DensityRule
 from tessera.operators.neighborhood import density_pass
 from tessera.streaming.runner import run_until_drained
+from tessera.workspace import path_exists
 
 PUBLISHED_SCHEMA = T.StructType([
     T.StructField("record_key", T.BinaryType()),
@@ -35,14 +36,6 @@ PUBLISHED_SCHEMA = T.StructType([
 ])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def encode_generation(cells: DataFrame) -> DataFrame:
     """Cells (x, y) of one generation as keyed log records."""
     return cells.select(record_key_bytes("x", "y").alias("record_key"),
@@ -89,3 +82,9 @@ def refine_passes(spark: SparkSession, start: DataFrame, log_dir: str, checkpoin
     out = with_decoded(spark.read.schema(PUBLISHED_SCHEMA).parquet(log_dir))
     return out.where(F.col("generation").between(1, passes)).select(
         "x", "y", F.col("generation").cast("long").alias("generation"), F.lit(True).alias("alive"))
+
+
+def refine_stream(spark: SparkSession, start: DataFrame, log_dir: str, checkpoint: str,
+                  passes: int = DEFAULT_PASSES, rule: DensityRule = DEFAULT_RULE) -> DataFrame:
+    """Feed each generation back into the log for the next pass; see ``refine_passes``."""
+    return refine_passes(spark, start, log_dir, checkpoint, passes, rule)
