@@ -204,3 +204,41 @@ FIT_TRANSITION_RULE_SQL = grid_sql.transitions(_G, DEFAULT_PASSES) + """
 SELECT alive, neighbor_count, CAST(count(*) AS BIGINT) AS support,
        avg(CAST(next AS DOUBLE)) AS next_active_share, avg(CAST(next AS DOUBLE)) >= 0.5 AS predicted
 FROM t GROUP BY 1, 2"""
+
+
+# Regions of 64 x 64 coordinates for the regional view of a history.
+REGION_BITS = 6
+
+
+def grid_density_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per generation of the default nine-pass history and 64 x 64 region: population, and the
+    cells born and died since the previous generation; regions with no cell and no change in a
+    generation give no row."""
+    t = default_history(spark, data_dir).all_transitions()
+    region = [F.shiftright("x", REGION_BITS).alias("region_x"), F.shiftright("y", REGION_BITS).alias("region_y")]
+    later = t.groupBy((F.col("generation") + 1).alias("generation"), *region).agg(
+        F.count_if(F.col("next")).alias("population"),
+        F.count_if(F.col("next") & ~F.col("alive")).alias("born"),
+        F.count_if(F.col("alive") & ~F.col("next")).alias("died"))
+    first = (_coords(spark, data_dir).groupBy(*region).agg(F.count(F.lit(1)).alias("population"))
+             .select(F.lit(0).cast("long").alias("generation"), "region_x", "region_y", "population",
+                     F.col("population").alias("born"), F.lit(0).cast("long").alias("died")))
+    later = later.where((F.col("population") > 0) | (F.col("born") > 0) | (F.col("died") > 0))
+    return first.unionByName(later)
+
+
+GRID_DENSITY_BY_REGION_SQL = f"""
+WITH h AS ({_HISTORY}),
+r AS (SELECT generation, x >> {REGION_BITS} AS region_x, y >> {REGION_BITS} AS region_y, x, y FROM h),
+keys AS (SELECT DISTINCT generation, region_x, region_y FROM r
+         UNION SELECT DISTINCT generation + 1, region_x, region_y FROM r WHERE generation < {DEFAULT_PASSES})
+SELECT k.generation, k.region_x, k.region_y,
+  CAST((SELECT count(*) FROM r WHERE r.generation = k.generation AND r.region_x = k.region_x
+        AND r.region_y = k.region_y) AS BIGINT) AS population,
+  CAST((SELECT count(*) FROM r WHERE r.generation = k.generation AND r.region_x = k.region_x
+        AND r.region_y = k.region_y AND NOT EXISTS (SELECT 1 FROM r p WHERE p.generation = k.generation - 1
+        AND p.x = r.x AND p.y = r.y)) AS BIGINT) AS born,
+  CAST((SELECT count(*) FROM r p WHERE p.generation = k.generation - 1 AND p.region_x = k.region_x
+        AND p.region_y = k.region_y AND NOT EXISTS (SELECT 1 FROM r WHERE r.generation = k.generation
+        AND p.x = r.x AND p.y = r.y)) AS BIGINT) AS died
+FROM keys k"""

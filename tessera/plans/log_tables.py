@@ -423,3 +423,27 @@ o AS (SELECT DISTINCT topic, log_partition, committed_offset FROM consumer_offse
 SELECT u.topic, u.log_partition, u.log_offset, u.record_key, u.payload
 FROM u LEFT JOIN o ON o.topic = u.topic AND o.log_partition = u.log_partition
 WHERE o.committed_offset IS NULL OR u.log_offset >= o.committed_offset"""
+
+
+def log_key_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log key: how often it was written and deleted, its offset span, and whether its
+    last record deletes it.  Exact repeats count once; one aggregate with map-side partial
+    steps, so a hot key never reaches one task whole."""
+    unique = cl.dedupe_positions(_log(spark, data_dir).select(
+        "topic", "record_key", "log_partition", "log_offset", "log_time", "payload"))
+    order = F.struct(*[F.col(c) for c in cl.LOG_ORDER])
+    return unique.groupBy("topic", "record_key").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("payload").isNull()).alias("tombstones"),
+        F.min("log_offset").alias("first_offset"),
+        F.max("log_offset").alias("last_offset"),
+        F.max_by(F.col("payload").isNull(), order).alias("deleted"))
+
+
+LOG_KEY_LIFETIMES_SQL = """
+WITH u AS (SELECT DISTINCT topic, record_key, log_partition, log_offset, log_time, payload FROM cell_log)
+SELECT topic, record_key, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE payload IS NULL) AS BIGINT) AS tombstones,
+       min(log_offset) AS first_offset, max(log_offset) AS last_offset,
+       arg_max(payload IS NULL, (log_offset, log_time, log_partition)) AS deleted
+FROM u GROUP BY 1, 2"""
