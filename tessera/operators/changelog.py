@@ -26,8 +26,18 @@ LOG_POSITION = ("topic", "log_partition", "log_offset")
 LOG_ORDER = ("log_offset", "log_time", "log_partition")
 
 
-def dedupe_positions(log: DataFrame, position: Sequence[str] = LOG_POSITION) -> DataFrame:
-    """One row per log position; rows read twice at one position are identical copies."""
+def dedupe_positions(log: DataFrame, position: Sequence[str] = LOG_POSITION,
+                     identical_copies: bool = True) -> DataFrame:
+    """One row per log position.
+
+    A record read twice sits at one position with identical content, so by
+    default whole rows are de-duplicated: a hash aggregate on all columns,
+    without the sort that keeping arbitrary first values of binary columns
+    would need.  ``identical_copies=False`` keeps one row per position even
+    when rows there differ.
+    """
+    if identical_copies:
+        return log.distinct()
     return log.dropDuplicates(list(position))
 
 
