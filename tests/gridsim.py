@@ -1,4 +1,4 @@
-"""Plain-Python reference computations over small grids, used to check the Spark jobs."""
+"""Plain-Python computations over small grids, used to check the Spark jobs."""
 
 from __future__ import annotations
 

@@ -19,7 +19,7 @@ INT64 = (-(2 ** 63), 2 ** 63 - 1)
 
 
 def reason_of(payload: bytes | None):
-    """Reference validation of one payload with the standard JSON parser."""
+    """Validation of one payload with the standard JSON parser, for comparison."""
     if payload is None:
         return None
     try:
@@ -74,14 +74,14 @@ EDGE_PAYLOADS = [
 ]
 
 
-def test_edge_payloads_validate_like_the_reference(spark):
+def test_edge_payloads_validate_like_python_json(spark):
     df = spark.createDataFrame([(p,) for p in EDGE_PAYLOADS], "payload binary")
     got = [(bytes(r.payload) if r.payload is not None else None, r.reason) for r in with_decoded(df).collect()]
     for payload, reason in got:
         assert reason == reason_of(payload), payload
 
 
-def test_log_payloads_validate_and_decode_like_the_reference(spark, folder, log_rows):
+def test_log_payloads_validate_and_decode_like_python_json(spark, folder, log_rows):
     decoded = with_decoded(spark.read.parquet(os.path.join(folder, "cell_log.parquet")))
     rows = decoded.select("payload", "reason", "x", "y", "generation", "alive", "neighbor_count").collect()
     assert len(rows) == len(log_rows)
