@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tessera.functions.grid import DEFAULT_TILE_BITS
@@ -135,11 +135,13 @@ def iterate_until_stable(cells: DataFrame, max_passes: int = 50, rule: DensityRu
 
     Returns (x, y, generation, stopped_by) for the grid where it stopped;
     ``stopped_by`` is ``fixed``, ``period2`` or ``limit``, in that priority.
-    Each pass runs one small aggregate over the checkpointed transition to
-    detect a fixed point and compares sizes before it compares two grids.
+    Each pass is one job: it writes the next grid to the shared checkpoint
+    folder and, through an observation on the same job, counts the cells
+    that changed and the new population.  Two grids are compared row by row
+    only when their sizes match.
     """
     decide = rule_decider(rule)
-    grid = retile(cut_lineage(tile_grid(cells, (), tile_bits)))
+    grid = retile(cut_lineage(tile_grid(cells, (), tile_bits), "stable-grid"))
     previous = None
     previous_size = None
     size = grid.count()
@@ -148,18 +150,19 @@ def iterate_until_stable(cells: DataFrame, max_passes: int = 50, rule: DensityRu
     while n < max_passes:
         counts = tiled_counts(grid, (), tile_bits).withColumn(
             "next", decide(F.col("alive"), F.col("neighbor_count")))
-        counts = cut_lineage(counts)
-        stats = counts.agg(F.count_if(F.col("alive") != F.col("next")).alias("changed"),
-                           F.count_if(F.col("next")).alias("size")).first()
-        new_grid = retile(counts.where(F.col("next")).select(TX, TY, "x", "y"))
+        stats = Observation(f"pass-{n + 1}")
+        observed = counts.observe(stats, F.count_if(F.col("alive") != F.col("next")).alias("changed"),
+                                  F.count_if(F.col("next")).alias("size"))
+        new_grid = retile(cut_lineage(observed.where(F.col("next")).select(TX, TY, "x", "y"), "stable-grid"))
+        changed, new_size = stats.get["changed"], stats.get["size"]
         n += 1
-        if stats["changed"] == 0:
+        if changed == 0:
             stopped_by = "fixed"
-        elif previous is not None and stats["size"] == previous_size and \
+        elif previous is not None and new_size == previous_size and \
                 new_grid.join(previous, [TX, TY, "x", "y"], "left_anti").limit(1).count() == 0:
             stopped_by = "period2"
         previous, previous_size = grid, size
-        grid, size = new_grid, stats["size"]
+        grid, size = new_grid, new_size
         if stopped_by != "limit":
             break
     return grid.select("x", "y", F.lit(n).cast("long").alias("generation"),
