@@ -153,3 +153,39 @@ def test_streaming_jobs_match_their_batch_twins(spark, data_root):
     assert sorted(streamed.collect()) == sorted(batch.select(*streamed.columns).collect())
     assert stream_jobs.read_log_stream(spark, folder).count() == \
         spark.read.parquet(os.path.join(folder, "cell_log.parquet")).count()
+
+
+def test_windows_are_classified_once_complete(spark):
+    from tessera.streaming.windowed import classify_windows
+
+    base = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    folder = tempfile.mkdtemp(prefix="partial-")
+
+    def contributions(cells, second):
+        rows = []
+        for x, y in cells:
+            for dx in (-1, 0, 1):
+                for dy in (-1, 0, 1):
+                    centre = dx == 0 and dy == 0
+                    rows.append((x + dx, y + dy, 0, centre, 0 if centre else 1, base + dt.timedelta(seconds=second)))
+        return rows
+
+    # Made up for this test: three corners first, the fourth later in the same window,
+    # then far cells whose times move the watermark past the window.
+    batches = [contributions([(0, 0), (2, 0), (0, 2)], 1), contributions([(2, 2)], 2),
+               contributions([(900, 900)], 40), contributions([(900, 900)], 60)]
+    for i, rows in enumerate(batches):
+        pq.write_table(pa.table({
+            "x": [r[0] for r in rows], "y": [r[1] for r in rows], "generation": [r[2] for r in rows],
+            "alive": [r[3] for r in rows], "neighbor_count": [r[4] for r in rows],
+            "event_time": pa.array([r[5] for r in rows], pa.timestamp("us", tz="UTC"))}),
+            os.path.join(folder, f"part-{i}.parquet"))
+    root = tempfile.mkdtemp(prefix="classified-")
+    stream = (spark.readStream.schema("x long, y long, generation long, alive boolean, neighbor_count long, "
+                                      "event_time timestamp").option("maxFilesPerTrigger", 1).parquet(folder))
+    classified = classify_windows(windowed_reduce(stream, "10 seconds", "5 seconds"))
+    run_until_drained(classified.writeStream.format("parquet").option("path", f"{root}/out"), f"{root}/checkpoint")
+    rows = spark.read.parquet(f"{root}/out").where(F.col("window_start") == base).collect()
+    centre = [r for r in rows if (r.x, r.y) == (1, 1)]
+    assert len(centre) == 1 and centre[0].neighbor_count == 4 and not centre[0].upsert
+    assert not any(r.upsert for r in rows if not r.alive)
