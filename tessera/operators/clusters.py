@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.grid import checked_add, tile_of
 from tessera.operators.guards import broadcast_if_small
-from tessera.workspace import cut_lineage
+from tessera.workspace import cut_lineage, remove_cut, write_cut
 
 LOCAL_SCHEMA = "x long, y long, lx long, ly long"
 LONG_MAX, LONG_MIN = np.iinfo(np.int64).max, np.iinfo(np.int64).min
@@ -127,6 +127,8 @@ def cell_clusters(cells: DataFrame, tile_bits: int = CLUSTER_TILE_BITS) -> DataF
     nodes = cut_lineage(local.groupBy("lx", "ly").agg(F.count(F.lit(1)).alias("cells")))
     labels = nodes.select(F.col("lx").alias("ax"), F.col("ly").alias("ay"),
                           F.struct(F.col("lx").alias("x"), F.col("ly").alias("y")).alias("label"))
+    spark = cells.sparkSession
+    round_cut = None
     while True:
         incoming = (edges.join(labels, ["ax", "ay"])
                     .groupBy(F.col("bx").alias("ax"), F.col("by").alias("ay"))
@@ -141,7 +143,11 @@ def cell_clusters(cells: DataFrame, tile_bits: int = CLUSTER_TILE_BITS) -> DataF
         updated = updated.select("ax", "ay", F.col("new_label").alias("label"),
                                  (F.col("new_label") < F.col("label")).alias("changed"))
         # One small table per round, written so that every round's plan stays flat.
-        updated = cut_lineage(updated, "cluster-labels")
+        updated, path = write_cut(updated, "cluster-labels")
+        if round_cut:
+            # The previous round's labels were read only to compute this round's.
+            remove_cut(spark, round_cut)
+        round_cut = path
         changed = updated.where(F.col("changed")).limit(1).count()
         labels = updated.select("ax", "ay", "label")
         if changed == 0:

@@ -22,7 +22,7 @@ from tessera.functions.grid import DEFAULT_TILE_BITS
 from tessera.functions.rules import DEFAULT_PASSES, DEFAULT_RULE, DensityRule
 from tessera.operators.neighborhood import TX, TY, Decide, retile, rule_decider, tile_grid, tiled_counts, tiled_pass
 from tessera.sources.sinks import read_generation, write_snapshots
-from tessera.workspace import cut_lineage
+from tessera.workspace import cut_lineage, remove_cut, write_cut
 
 # Passes between two lineage cuts when only the final grid is wanted.
 DEFAULT_CHECKPOINT_EVERY = 3
@@ -51,10 +51,17 @@ def iterate_filter(cells: DataFrame, passes: int = DEFAULT_PASSES, rule: Density
         cells_by_generation = run_history(cells, passes, rule, by, tile_bits).cells()
         return cells_by_generation.withColumn("generation", F.col("generation") + F.lit(start_generation))
     grid = tile_grid(cells, by, tile_bits)
+    spark = cells.sparkSession
+    last_cut = None
     for k in range(1, passes + 1):
         grid = tiled_pass(grid, rule, by, tile_bits)
         if checkpoint_every and k % checkpoint_every == 0 and k < passes:
-            grid = retile(cut_lineage(grid), by)
+            written, path = write_cut(grid, "iterate-grid")
+            grid = retile(written, by)
+            if last_cut:
+                # Only the newest cut is read from here on.
+                remove_cut(spark, last_cut)
+            last_cut = path
     return _finish(grid, by, start_generation + passes)
 
 
@@ -141,7 +148,10 @@ def iterate_until_stable(cells: DataFrame, max_passes: int = 50, rule: DensityRu
     only when their sizes match.
     """
     decide = rule_decider(rule)
-    grid = retile(cut_lineage(tile_grid(cells, (), tile_bits), "stable-grid"))
+    spark = cells.sparkSession
+    written, path = write_cut(tile_grid(cells, (), tile_bits), "stable-grid")
+    grid = retile(written)
+    paths = [path]
     previous = None
     previous_size = None
     size = grid.count()
@@ -153,7 +163,12 @@ def iterate_until_stable(cells: DataFrame, max_passes: int = 50, rule: DensityRu
         stats = Observation(f"pass-{n + 1}")
         observed = counts.observe(stats, F.count_if(F.col("alive") != F.col("next")).alias("changed"),
                                   F.count_if(F.col("next")).alias("size"))
-        new_grid = retile(cut_lineage(observed.where(F.col("next")).select(TX, TY, "x", "y"), "stable-grid"))
+        written, path = write_cut(observed.where(F.col("next")).select(TX, TY, "x", "y"), "stable-grid")
+        new_grid = retile(written)
+        paths.append(path)
+        if len(paths) > 3:
+            # The current and the two previous grids are still compared; older ones are not.
+            remove_cut(spark, paths.pop(0))
         changed, new_size = stats.get["changed"], stats.get["size"]
         n += 1
         if changed == 0:

@@ -58,6 +58,21 @@ def job_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/tessera/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def write_cut(df: DataFrame, label: str = "cut") -> tuple[DataFrame, str]:
+    """``cut_lineage`` that also returns the folder it wrote, for ``remove_cut``."""
+    spark = df.sparkSession
+    path = job_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def remove_cut(spark: SparkSession, path: str) -> None:
+    """Delete a folder written by ``write_cut`` in this run once nothing reads it any more."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def cut_lineage(df: DataFrame, label: str = "cut") -> DataFrame:
     """Write ``df`` as a table below the shared checkpoint folder and return it read back.
 
@@ -66,7 +81,4 @@ def cut_lineage(df: DataFrame, label: str = "cut") -> DataFrame:
     returned plan does not know how ``df`` was partitioned, so callers that
     rely on a partitioning re-establish it after the cut.
     """
-    spark = df.sparkSession
-    path = job_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return write_cut(df, label)[0]
