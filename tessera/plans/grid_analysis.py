@@ -242,3 +242,34 @@ SELECT k.generation, k.region_x, k.region_y,
         AND p.region_y = k.region_y AND NOT EXISTS (SELECT 1 FROM r WHERE r.generation = k.generation
         AND p.x = r.x AND p.y = r.y)) AS BIGINT) AS died
 FROM keys k"""
+
+
+def region_hotspots_topk(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` 64 x 64 regions with the most births over the default nine-pass history, with
+    their deaths and their population at the start and the end; ties by region_x, region_y."""
+    regions = grid_density_by_region(spark, data_dir)
+    totals = regions.groupBy("region_x", "region_y").agg(
+        F.sum(F.when(F.col("generation") >= 1, F.col("born")).otherwise(F.lit(0))).alias("births"),
+        F.sum("died").alias("deaths"),
+        F.sum(F.when(F.col("generation") == 0, F.col("population")).otherwise(F.lit(0))).alias("start_population"),
+        F.sum(F.when(F.col("generation") == DEFAULT_PASSES, F.col("population")).otherwise(F.lit(0)))
+        .alias("final_population"))
+    order = [F.col("births").desc(), F.col("region_x").asc(), F.col("region_y").asc()]
+    top = totals.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "region_x", "region_y",
+                      F.col("births").cast("long").alias("births"), F.col("deaths").cast("long").alias("deaths"),
+                      F.col("start_population").cast("long").alias("start_population"),
+                      F.col("final_population").cast("long").alias("final_population"))
+
+
+REGION_HOTSPOTS_TOPK_SQL = f"""
+WITH g AS ({GRID_DENSITY_BY_REGION_SQL}),
+t AS (SELECT region_x, region_y,
+             CAST(sum(CASE WHEN generation >= 1 THEN born ELSE 0 END) AS BIGINT) AS births,
+             CAST(sum(died) AS BIGINT) AS deaths,
+             CAST(sum(CASE WHEN generation = 0 THEN population ELSE 0 END) AS BIGINT) AS start_population,
+             CAST(sum(CASE WHEN generation = {DEFAULT_PASSES} THEN population ELSE 0 END) AS BIGINT) AS final_population
+      FROM g GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY births DESC, region_x, region_y) AS INTEGER) AS rank,
+       region_x, region_y, births, deaths, start_population, final_population
+FROM t ORDER BY births DESC, region_x, region_y LIMIT 20"""
