@@ -131,11 +131,6 @@ def is_valid(reason: ColumnOrName = "reason", payload: ColumnOrName = "payload")
     return col(payload).isNotNull() & col(reason).isNull()
 
 
-def is_tombstone_or_valid(reason: ColumnOrName = "reason") -> Column:
-    """Records a reader may choose: tombstones and valid payloads, never broken ones."""
-    return col(reason).isNull()
-
-
 def encode_cell(x: ColumnOrName = "x", y: ColumnOrName = "y", generation: ColumnOrName = "generation",
                 alive: ColumnOrName = "alive", neighbor_count: ColumnOrName | None = "neighbor_count",
                 present: Column | None = None) -> Column:

@@ -1,11 +1,10 @@
-"""Streaming operators over the record log: de-duplication, latest values, decoding."""
+"""Streaming operators over the record log: de-duplication and latest values."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tessera.operators.changelog import LOG_KEY, LOG_ORDER, LOG_POSITION
+from tessera.operators.changelog import LOG_KEY, LOG_ORDER, LOG_POSITION, latest_record
 
 
 def dedupe_stream(log: DataFrame, lateness: str | None = None) -> DataFrame:
@@ -24,11 +23,8 @@ def dedupe_stream(log: DataFrame, lateness: str | None = None) -> DataFrame:
 def latest_by_key_stream(log: DataFrame) -> DataFrame:
     """Continuously maintained last record per (topic, key), tombstones included.
 
-    Run it in update mode: each trigger emits the keys whose winner changed,
-    and a winner with a null payload is a delete for the sink to apply.
+    The same aggregate as the batch ``latest_record``; run it in update
+    mode: each trigger emits the keys whose winner changed, and a winner
+    with a null payload is a delete for the sink to apply.
     """
-    keys = list(LOG_KEY)
-    rest = [c for c in log.columns if c not in keys]
-    ordering = F.struct(*[F.col(c) for c in LOG_ORDER])
-    winner = F.max_by(F.struct(*[F.col(c) for c in rest]), ordering).alias("_w")
-    return log.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in rest])
+    return latest_record(log, LOG_KEY, LOG_ORDER)
