@@ -83,17 +83,33 @@ def contributions(cells: DataFrame) -> DataFrame:
                       F.when(centre, F.lit(0)).otherwise(F.lit(1)).cast("long").alias("weight"))
 
 
-def gather_neighbors(cells: DataFrame) -> DataFrame:
+def gather_neighbors(cells: DataFrame, tile_bits: int | None = DEFAULT_TILE_BITS) -> DataFrame:
     """Per coordinate reached by the fan-out: whether it is a cell and its sorted neighbour list.
 
-    The list holds at most 8 ``(x, y)`` structs, so a group never grows with the data.
+    The list holds at most 8 ``(x, y)`` structs, so a group never grows with
+    the data.  With tiles, partial lists are built inside each source tile
+    and only those move to the coordinate's tile, as in ``tiled_counts``.
     """
-    fan = expand_neighborhood(cells.select("x", "y"))
-    centre = (F.col("x") == F.col("src_x")) & (F.col("y") == F.col("src_y"))
-    neighbour = F.when(~centre, F.struct(F.col("src_x").alias("x"), F.col("src_y").alias("y")))
-    return (fan.groupBy("x", "y")
-            .agg(F.bool_or(centre).alias("is_cell"),
-                 F.sort_array(F.collect_list(neighbour)).alias("neighbors")))
+    if tile_bits is None:
+        fan = expand_neighborhood(cells.select("x", "y"))
+        centre = (F.col("x") == F.col("src_x")) & (F.col("y") == F.col("src_y"))
+        neighbour = F.when(~centre, F.struct(F.col("src_x").alias("x"), F.col("src_y").alias("y")))
+        return (fan.groupBy("x", "y")
+                .agg(F.bool_or(centre).alias("is_cell"),
+                     F.sort_array(F.collect_list(neighbour)).alias("neighbors")))
+    grid = tile_grid(cells, (), tile_bits)
+    fan = grid.select(TX, TY, F.col("x").alias("src_x"), F.col("y").alias("src_y"), F.inline(_offsets()))
+    centre = (F.col("dx") == 0) & (F.col("dy") == 0)
+    fan = fan.select(TX, TY, checked_add("src_x", "dx").alias("x"), checked_add("src_y", "dy").alias("y"),
+                     centre.alias("centre"),
+                     F.when(~centre, F.struct(F.col("src_x").alias("x"), F.col("src_y").alias("y"))).alias("n"))
+    # Partial lists inside the source tile; the grid is already partitioned by it.
+    local = fan.groupBy(TX, TY, "x", "y").agg(F.bool_or("centre").alias("c"), F.collect_list("n").alias("ns"))
+    moved = (local.select(tile_of("x", tile_bits).alias(TX), tile_of("y", tile_bits).alias(TY), "x", "y", "c", "ns")
+             .repartition(TX, TY))
+    merged = moved.groupBy(TX, TY, "x", "y").agg(
+        F.bool_or("c").alias("is_cell"), F.sort_array(F.flatten(F.collect_list("ns"))).alias("neighbors"))
+    return merged.select("x", "y", "is_cell", "neighbors")
 
 
 # ---------------------------------------------------------------------------
