@@ -1,0 +1 @@
+"""Batch operators over grids and change logs, each a DataFrame -> DataFrame function."""

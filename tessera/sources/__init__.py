@@ -1,0 +1 @@
+"""Table readers with explicit schemas, the keyed record log, and table sinks."""

@@ -1,0 +1 @@
+"""Structured Streaming operators, sinks and runners over the record log."""
