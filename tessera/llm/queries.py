@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm import licenses, personal_data, sharding, token_counts, toxicity
+from tessera.llm import decontamination, licenses, mixing, near_duplicates, personal_data, sharding, token_counts, toxicity
 from tessera.sources.tables import read_table
 
 
@@ -34,3 +34,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in all documents."""
     return personal_data.personal_data_report(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate class and number of links of all documents."""
+    return near_duplicates.similar_documents(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links", "kept")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order in which all documents are read so that the sources mix in proportion to the roots of their sizes."""
+    return mixing.mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents that contain an item of the benchmark, with the item."""
+    return decontamination.contained_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
