@@ -117,3 +117,27 @@ def components(links: DataFrame) -> DataFrame:
         before = after
 
 
+
+
+LINKS_SQL = "node bigint, peer bigint, links bigint"
+
+
+def link_batch(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """Links between positions of ``nodes`` in short: each linked node, a node it is joined to, and how many rows it links to."""
+    links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
+    linked = np.flatnonzero(links)
+    peers = nodes[local_roots(len(nodes), left, right)]
+    return pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(peers[linked]), pa.array(links[linked].astype(np.int64))], names=["node", "peer", "links"])
+
+
+def linked_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` with ``group_best``, the smallest ``best`` of all classes that links connect, and ``n_links`` of a row.
+
+    ``classes`` has ``node``, ``copies`` and ``best``; the other copies of a row count as links.
+    """
+    roots = components(links).withColumnRenamed("root", "group")
+    counted = links.groupBy("node").agg(F.sum("links").alias("links"))
+    members = classes.join(roots, "node", "left").join(counted, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    best = members.groupBy("group").agg(F.min("best").alias("group_best"))
+    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
+    return join_hot_keys(members, best, ["group"]).withColumn("n_links", n_links).drop("group", "links")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.file_order import FILE, ROW, from_files
-from tessera.llm.groups import components, local_roots, neighbours, pair_cells, whole_groups
+from tessera.llm.groups import LINKS_SQL, link_batch, linked_classes, neighbours, pair_cells, whole_groups
 from tessera.llm.joins import join_hot_keys
 from tessera.llm.words import distinct_in_groups, mix, shingles_of, words_of
 from tessera.workspace import cut_lineage
@@ -141,12 +141,7 @@ def _verified(batches, threshold: float):
                     right.append(others)
         if left:
             left, right = np.concatenate(left), np.concatenate(right)
-            links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-            linked = np.flatnonzero(links)
-            peers = nodes[local_roots(len(nodes), left, right)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes[linked]), pa.array(peers[linked]), pa.array(links[linked].astype(np.int64))], names=["node", "peer", "links"]
-            )
+            yield link_batch(nodes, copies, left, right)
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
@@ -181,15 +176,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     wanted = likely.join(classes.select("node", "copies", "best.file", "best.row"), "node")
     texts = docs.select(F.xxhash64(FILE).alias("file"), F.col(ROW).alias("row"), F.col(text_col).alias("text"))
     links = wanted.join(texts, ["file", "row"]).select("cell", "node", "copies", "partners", "text").repartition("cell").sortWithinPartitions("cell").mapInArrow(
-        lambda batches: _verified(batches, threshold), "node bigint, peer bigint, links bigint"
+        lambda batches: _verified(batches, threshold), LINKS_SQL
     )
     links = cut_lineage(links, "links")
 
-    roots = components(links).withColumnRenamed("root", "group")
-    counted = links.groupBy("node").agg(F.sum("links").alias("links"))
-    members = classes.select(*same, "node", "copies", "best").join(roots, "node", "left").join(counted, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    best = members.groupBy("group").agg(F.min("best").alias("group_best"))
-    members = join_hot_keys(members, best, ["group"]).select(*same, "group_best", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    members = linked_classes(classes.select(*same, "node", "copies", "best"), links).select(*same, "group_best", "n_links")
     is_best = (F.col("file") == F.col("group_best.file")) & (F.col("row") == F.col("group_best.row"))
     linked = join_hot_keys(sketches.where("values is not null").drop("values"), members, same).select(
         F.col("id").alias(id_col), "file", "row", F.col("group_best.id").alias("class_id"), "n_links", is_best.alias("kept")

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm import decontamination, licenses, mixing, near_duplicates, personal_data, sharding, token_counts, toxicity
+from tessera.llm import decontamination, embeddings, licenses, mixing, near_duplicates, personal_data, sharding, token_counts, toxicity
 from tessera.sources.tables import read_table
 
 
@@ -49,3 +49,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents that contain an item of the benchmark, with the item."""
     return decontamination.contained_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component and number of links of all embeddings."""
+    return embeddings.similar_vectors(read_table(spark, data_dir, "embeddings"))
