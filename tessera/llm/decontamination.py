@@ -15,13 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.bit_tables import bit_table, may_hold
 from tessera.llm.joins import join_hot_keys
 from tessera.llm.words import distinct_in_groups, shingles_of, words_of
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
-#: Size of the table that tells which shingles may belong to an item; a fuller table only lets more of them pass.
-FILTER_BITS = 1 << 24
 
 
 def _as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -38,23 +37,13 @@ def shingles(text: Column) -> Column:
     return hashes(text)
 
 
-def _filter_table(items: DataFrame) -> np.ndarray:
-    """Packed bit table of all item shingles; however many items there are, it has FILTER_BITS bits."""
-    at = items.select(F.explode("shingles").alias("s")).select(F.col("s").bitwiseAND(FILTER_BITS - 1).alias("at"))
-    words = at.groupBy(F.shiftright("at", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(at & 63 as int)))").alias("bits")).toPandas()
-    table = np.zeros(FILTER_BITS // 64, np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return table.view(np.uint8)
-
-
-def _known_shingles(text: Column, packed: np.ndarray) -> Column:
+def _known_shingles(text: Column, table: np.ndarray) -> Column:
     """The distinct shingles of a text that pass the table."""
 
     @F.arrow_udf("array<bigint>")
     def known(texts: pa.Array) -> pa.Array:
-        table = np.unpackbits(packed, bitorder="little").view(bool)
         hashes, bounds = shingles_of(*words_of(texts), SHINGLE_WORDS)
-        passed = np.flatnonzero(table[hashes & np.uint64(FILTER_BITS - 1)])
+        passed = np.flatnonzero(may_hold(table, hashes))
         return _as_lists(*distinct_in_groups(hashes[passed], np.searchsorted(passed, bounds)))
 
     return known(text)
@@ -74,8 +63,8 @@ def contained_items(docs: DataFrame, items: DataFrame, item_col: str = "item_id"
     depth = size - F.ceil(size * F.lit(threshold) - 1e-9) + 1
     sketches = items.withColumn("sketch", F.slice(F.array_sort("shingles"), F.lit(1), depth.cast("int"))).withColumn("shingle", F.explode("sketch"))
 
-    packed = _filter_table(items)
-    found = docs.select(F.struct(*keep).alias("doc"), _known_shingles(F.col(text_col), packed).alias("known")).where(F.size("known") > 0)
+    table = bit_table(items.select(F.explode("shingles")))
+    found = docs.select(F.struct(*keep).alias("doc"), _known_shingles(F.col(text_col), table).alias("known")).where(F.size("known") > 0)
     pairs = join_hot_keys(found.withColumn("shingle", F.explode("known")), sketches, ["shingle"])
     once = pairs.where(F.array_min(F.array_intersect("sketch", "known")) == F.col("shingle"))
     share = F.size(F.array_intersect("shingles", "known")) / size

@@ -53,12 +53,18 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield rest.combine_chunks()
 
 
-def neighbours(keys: np.ndarray, most: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of positions with equal keys, in bounded portions; ``keys`` are sorted."""
+def neighbours(keys: np.ndarray, longest: np.ndarray | None = None, sizes: np.ndarray | None = None, most: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of positions with equal keys, in bounded portions; ``keys`` are sorted.
+
+    With ``sizes``, which then ascend within a key, the second position of a pair
+    has at most the size ``longest`` allows for the first.
+    """
     left, right, held = [], [], 0
     near, distance = np.arange(len(keys)), 1
     while len(near := near[near + distance < len(keys)]):
         near = near[keys[near] == keys[near + distance]]
+        if sizes is not None:
+            near = near[sizes[near + distance] <= longest[near]]
         left.append(near)
         right.append(near + distance)
         held += len(near)

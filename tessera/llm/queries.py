@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm import decontamination, embeddings, licenses, mixing, near_duplicates, personal_data, sharding, token_counts, toxicity
+from tessera.llm import decontamination, embeddings, licenses, line_dedup, mixing, near_duplicates, personal_data, sharding, token_counts, toxicity
 from tessera.sources.tables import read_table
 
 
@@ -54,3 +54,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component and number of links of all embeddings."""
     return embeddings.similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of all documents that repeat an earlier line."""
+    return line_dedup.repeated_lines(read_table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_removed", "removed")
