@@ -25,8 +25,8 @@ THRESHOLD = 0.8
 #: Word frequencies are kept in a table of fixed size; words that share an entry count as equally frequent.
 FREQUENCIES = 1 << 20
 FREQUENCY_BLOCK = 1 << 12
-HASH_BITS = 36
-TOKEN_BYTES = 6
+HASH_BITS = 32
+TOKEN_BYTES = 5
 LINES_AT_ONCE = 1 << 19
 #: Lines that meet on one word are split into blocks of about so many.
 BLOCK_LINES = 4096
@@ -71,7 +71,7 @@ def line_sets(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray) -> tuple
     """Start of every line, the distinct words of all lines from rare to frequent, and each line's bounds among them."""
     starts = np.union1d(bounds[:-1], np.flatnonzero(data == NEWLINE) + 1)
     words, at = hash_words(data, bounds)
-    line = np.searchsorted(starts, at, "right") - 1
+    line = np.repeat(np.arange(len(starts)), np.diff(np.append(np.searchsorted(at, starts), len(at))))
     tokens = (rarity[words & np.uint64(FREQUENCIES - 1)] << np.uint64(HASH_BITS)) | (words >> np.uint64(64 - HASH_BITS))
     sets, lines = [], []
     edges = np.append(np.searchsorted(line, np.arange(0, len(starts), LINES_AT_ONCE)), len(line))
@@ -123,9 +123,11 @@ def _entries(batches, rarity_blocks: np.ndarray, threshold: float):
         nodes = batch["node"].to_numpy()
         tokens, bounds = _tokens(batch["tokens"])
         sizes = np.diff(bounds)
-        bits = np.zeros(len(nodes), np.uint64)
+        bits = np.zeros((2, len(nodes)), np.uint64)
         if len(tokens):
-            bits = np.bitwise_or.reduceat(np.uint64(1) << (mix(tokens) & np.uint64(63)), bounds[:-1])
+            hashes = mix(tokens)
+            bit, half = np.uint64(1) << (hashes & np.uint64(63)), hashes >> np.uint64(63)
+            bits = np.stack([np.bitwise_or.reduceat(np.where(half == h, bit, np.uint64(0)), bounds[:-1]) for h in (0, 1)])
         prefix = np.where(sizes * threshold > sizes - 1 + 1e-9, 0, sizes - np.ceil(sizes * threshold - 1e-9).astype(np.int64) + 1)
         prefix = np.where((prefix == 0) & ((sizes + 1) * threshold <= sizes + 1e-9), 1, prefix)  # may still lie inside a longer line
         row = np.repeat(np.arange(len(nodes)), prefix)
@@ -139,22 +141,23 @@ def _entries(batches, rarity_blocks: np.ndarray, threshold: float):
         pair = np.minimum(side, other) * blocks + np.maximum(side, other)
         cell = mix(token + mix(pair.astype(np.uint64)))
         shape = (sizes[row] << 24 | place) << 1 | (side != other)
-        columns = [cell.view(np.int64), shape, nodes[row], bits[row].view(np.int64), side.astype(np.int32)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["cell", "shape", "node", "bits", "side"])
+        columns = [cell.view(np.int64), shape, nodes[row], bits[0, row].view(np.int64), bits[1, row].view(np.int64), side.astype(np.int32)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["cell", "shape", "node", "bits", "more_bits", "side"])
 
 
 def _candidates(batches, threshold: float):
     """Pairs of lines that length, place of the shared word and bitmaps do not rule out."""
     for table in whole_groups(batches, "cell"):
         cells, shape, nodes, side = (table[c].to_numpy() for c in ("cell", "shape", "node", "side"))
-        bits = table["bits"].to_numpy().view(np.uint64)
+        bits, more = (table[c].to_numpy().view(np.uint64) for c in ("bits", "more_bits"))
         across, place, sizes = shape & 1 == 1, shape >> 1 & 0xFFFFFF, shape >> 25
         for a, b in neighbours(cells, np.floor(sizes / threshold + 1e-9), sizes):
             total = sizes[a] + sizes[b]
             needed = np.ceil(threshold / (1 + threshold) * total - 1e-9)
             possible = np.minimum(sizes[a] - place[a], sizes[b] - place[b]) >= needed
             possible &= (nodes[a] != nodes[b]) & (~across[a] | (side[a] != side[b]))
-            possible &= np.bitwise_count(bits[a] ^ bits[b]) <= total - 2 * needed
+            a, b, slack = a[possible], b[possible], (total - 2 * needed)[possible]
+            possible = np.bitwise_count(bits[a] ^ bits[b]).astype(np.int64) + np.bitwise_count(more[a] ^ more[b]) <= slack
             low, high = np.minimum(nodes[a], nodes[b])[possible], np.maximum(nodes[a], nodes[b])[possible]
             yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], names=["a", "b"])
 
@@ -171,7 +174,7 @@ def _verify(left: pa.Array, right: pa.Array, threshold: float) -> pa.Array:
 
 def _similar_sets(sets: DataFrame, rarity_blocks: np.ndarray, threshold: float) -> DataFrame:
     """Pairs ``a``, ``b`` of different line sets whose Jaccard similarity reaches the threshold."""
-    entries = sets.mapInArrow(lambda b: _entries(b, rarity_blocks, threshold), "cell bigint, shape bigint, node bigint, bits bigint, side int")
+    entries = sets.mapInArrow(lambda b: _entries(b, rarity_blocks, threshold), "cell bigint, shape bigint, node bigint, bits bigint, more_bits bigint, side int")
     pairs = entries.repartition("cell").sortWithinPartitions("cell", "shape").mapInArrow(lambda b: _candidates(b, threshold), "a bigint, b bigint")
     pairs = cut_lineage(pairs.distinct(), "line_pairs")
     table = bit_table(pairs.select("a").union(pairs.select("b")))
