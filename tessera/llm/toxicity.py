@@ -35,6 +35,7 @@ PREFIXES = (4, 5, 6, 7, 8)
 SAMPLE_PER_CLASS = 4000
 MAX_FEATURES = 50_000
 MIN_TEXTS = 4
+TEXTS_AT_ONCE = 256
 STEPS = 300
 LEARNING_RATE = 0.1
 WEIGHT_DECAY = 1e-4
@@ -84,16 +85,26 @@ def _counterfactuals(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
     return texts, [row[row != 0] for row in (np.unique(swapped[bounds[i] : bounds[i + 1]]) for i in texts)]
 
 
+def _counts(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Features of all rows, and in how many rows each stands."""
+    values = np.concatenate(rows)
+    values.sort()
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+    return values[first], np.diff(np.append(first, len(values)))
+
+
 def _select(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """The features most strongly associated with the label, by the chi-square statistic."""
-    sizes = [len(r) for r in rows]
-    names, number = np.unique(np.concatenate(rows), return_inverse=True)
-    seen = np.bincount(number, minlength=len(names)).astype(float)
-    seen_toxic = np.bincount(number, weights=np.repeat(toxic, sizes), minlength=len(names))
+    names, seen = _counts(rows)
+    names, seen = names[seen >= MIN_TEXTS], seen[seen >= MIN_TEXTS].astype(float)
+    toxic_names, toxic_counts = _counts([r for r, t in zip(rows, toxic, strict=True) if t])
+    frequent = np.isin(toxic_names, names)
+    seen_toxic = np.zeros(len(names))
+    seen_toxic[np.searchsorted(names, toxic_names[frequent])] = toxic_counts[frequent]
     texts, n_toxic = len(rows), toxic.sum()
     expected = seen * n_toxic / texts
     spread = expected * (1 - n_toxic / texts) * (1 - seen / texts) + 1e-9
-    score = np.where(seen >= MIN_TEXTS, (seen_toxic - expected) ** 2 / spread, 0.0)
+    score = (seen_toxic - expected) ** 2 / spread
     chosen = np.argsort(-score, kind="stable")[:MAX_FEATURES]
     return np.sort(names[chosen[score[chosen] > 10.83]])
 
@@ -121,10 +132,14 @@ def fit_texts(texts: pa.Array, toxic: np.ndarray) -> Model:
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     if len(toxic) == 0 or toxic.min() == toxic.max():
         return Model(np.zeros(0, np.uint64), np.zeros(0), float(np.log(share / (1 - share))))
-    words, bounds = _features(*text_bytes(texts))
-    rows = _rows(words, bounds)
+    rows, mentions, swapped = [], [], []
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        words, bounds = _features(*text_bytes(texts[start : start + TEXTS_AT_ONCE]))
+        rows += _rows(words, bounds)
+        found, changed = _counterfactuals(words, bounds)
+        mentions += (found + start).tolist()
+        swapped += changed
     features = _select(rows, toxic)
-    mentions, swapped = _counterfactuals(words, bounds)
     x, x_mentions, x_swapped = _Matrix(rows, features), _Matrix([rows[i] for i in mentions], features), _Matrix(swapped, features)
     parameters = np.zeros(len(features) + 1)
     parameters[-1] = np.log(share / (1 - share))
