@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.bit_tables import bit_table, may_hold
 from tessera.llm.joins import join_hot_keys
-from tessera.llm.words import distinct_in_groups, shingles_of, words_of
+from tessera.llm.words import distinct_in_groups, in_slices, shingles_of, words_of
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -42,6 +42,9 @@ def _known_shingles(text: Column, table: np.ndarray) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def known(texts: pa.Array) -> pa.Array:
+        return in_slices(search, texts)
+
+    def search(texts: pa.Array) -> pa.Array:
         hashes, bounds = shingles_of(*words_of(texts), SHINGLE_WORDS)
         passed = np.flatnonzero(may_hold(table, hashes))
         return _as_lists(*distinct_in_groups(hashes[passed], np.searchsorted(passed, bounds)))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import hash_words, words_of
+from tessera.llm.words import hash_words, in_slices, words_of
 
 #: Phrases that name a licence wherever their words stand next to each other.
 PHRASES = {
@@ -274,7 +274,7 @@ def license_matches(text: Column, phrases: dict[str, str] | None = None, templat
 
     @F.arrow_udf(RESULT_SQL)
     def scan(texts: pa.Array) -> pa.Array:
-        return scan_batch(texts, license_index(named, templates))
+        return in_slices(lambda part: scan_batch(part, license_index(named, templates)), texts)
 
     return scan(text)
 

@@ -18,7 +18,7 @@ from tessera.llm.bit_tables import bit_table, may_hold
 from tessera.llm.file_order import FILE, ROW, from_files
 from tessera.llm.groups import neighbours, whole_groups
 from tessera.llm.joins import join_hot_keys
-from tessera.llm.words import hash_words, mix, text_bytes
+from tessera.llm.words import hash_words, in_slices, mix, text_bytes
 from tessera.workspace import cut_lineage
 
 THRESHOLD = 0.8
@@ -210,7 +210,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     @F.arrow_udf("struct<nodes: array<bigint>, sets: array<struct<node: bigint, tokens: binary>>>")
     def read(texts: pa.Array) -> pa.Array:
-        return _read_lines(texts, rarity)
+        return in_slices(lambda part: _read_lines(part, rarity), texts)
 
     place = [F.col(FILE).alias("file"), F.col(ROW).alias("row")]
     lines = cut_lineage(docs.select(F.col(id_col).alias("id"), *place, read(F.col(text_col)).alias("lines")).select("id", "file", "row", "lines.*"), "lines")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tessera.llm.file_order import FILE, ROW, from_files
 from tessera.llm.groups import LINKS_SQL, link_batch, linked_classes, neighbours, pair_cells, whole_groups
 from tessera.llm.joins import join_hot_keys
-from tessera.llm.words import distinct_in_groups, mix, shingles_of, words_of
+from tessera.llm.words import distinct_in_groups, in_slices, mix, shingles_of, words_of
 from tessera.workspace import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -76,7 +76,7 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     @F.arrow_udf(SKETCH_SQL)
     def sketch(texts: pa.Array) -> pa.Array:
-        return sketch_texts(texts)
+        return in_slices(sketch_texts, texts)
 
     placed = docs.select(F.col(id_col).alias("id"), F.xxhash64(FILE).alias("file"), F.col(ROW).alias("row"), sketch(F.col(text_col)).alias("sketch"))
     return cut_lineage(placed.select("id", "file", "row", "sketch.*"), "sketches")

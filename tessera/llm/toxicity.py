@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import hash_word, hash_words, text_bytes
+from tessera.llm.words import hash_word, hash_words, in_slices, text_bytes
 
 #: Terms for groups of people; within a line each stands for another group of the same kind.
 IDENTITY_TERMS = (
@@ -213,7 +213,7 @@ def toxicity_score(text: Column, model: Model) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(score_texts(texts, model))
+        return in_slices(lambda part: pa.array(score_texts(part, model)), texts)
 
     return score(text)
 

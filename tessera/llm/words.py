@@ -9,12 +9,14 @@ words, which bounds the memory however long a text is.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+COLUMN_BYTES = 1 << 22
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
@@ -71,6 +73,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def in_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    """Apply a row-wise function to a few megabytes of texts at a time, which bounds its working memory."""
+    _, bounds = text_bytes(texts)
+    first, parts = 0, []
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + COLUMN_BYTES, "right")) - 1)
+        parts.append(function(texts[first:last]))
+        first = last
+    return pa.concat_arrays(parts) if parts else function(texts)
+
+
 def _cut(data: np.ndarray, start: int) -> int:
     """Where a slice from ``start`` ends: after about SLICE_BYTES, never inside a word."""
     size = SLICE_BYTES
