@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tessera.functions.grid import DEFAULT_TILE_BITS
 from tessera.functions.rules import DEFAULT_PASSES, DEFAULT_RULE, DensityRule
 from tessera.operators.neighborhood import TX, TY, Decide, retile, rule_decider, tile_grid, tiled_counts, tiled_pass
-from tessera.sources.sinks import read_generation, write_snapshots
+from tessera.sources.sinks import read_generation, write_generation
 from tessera.workspace import cut_lineage, remove_cut, write_cut
 
 # Passes between two lineage cuts when only the final grid is wanted.
@@ -129,11 +129,11 @@ def write_generations(cells: DataFrame, path: str, passes: int = DEFAULT_PASSES,
     pass, and nothing is written twice.
     """
     spark = cells.sparkSession
-    write_snapshots(_finish(cells.select("x", "y"), (), 0), path)
+    write_generation(_finish(cells.select("x", "y"), (), 0), path, 0)
     for g in range(1, passes + 1):
         previous = read_generation(spark, path, g - 1)
         grid = tile_grid(previous, (), tile_bits)
-        write_snapshots(_finish(tiled_pass(grid, rule, (), tile_bits), (), g), path)
+        write_generation(_finish(tiled_pass(grid, rule, (), tile_bits), (), g), path, g)
 
 
 def iterate_until_stable(cells: DataFrame, max_passes: int = 50, rule: DensityRule | Decide = DEFAULT_RULE,

@@ -17,7 +17,7 @@ from tessera.functions.keys import parse_record_key, record_key_bytes
 from tessera.functions.payloads import encode_cell, with_decoded
 from tessera.functions.rules import DEFAULT_RULE, next_alive
 from tessera.operators import changelog as cl
-from tessera.operators.guards import alert_on_rows, broadcast_if_small, small_rows, spread
+from tessera.operators.guards import alert_on_rows, spread
 from tessera.operators.neighborhood import contributions
 from tessera.sources.log import LOG_COLUMNS, next_offset, stamp_envelope
 from tessera.sources.sinks import write_quarantine, write_table
@@ -200,7 +200,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, min_share: float = 0.0
     """
     counts = key_record_counts(_log(spark, data_dir))
     totals = counts.groupBy("topic").agg(F.sum("records").alias("total"))
-    joined = counts.join(broadcast_if_small(totals), "topic")
+    joined = counts.join(totals, "topic")
     heavy = joined.where(F.col("records") >= F.col("total") * F.lit(min_share))
     return heavy.select("topic", "record_key", F.col("records").cast("double").alias("est_records"))
 
@@ -229,14 +229,12 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir)
     offsets = read_table(spark, data_dir, "consumer_offsets").dropDuplicates(
         ["group_id", "topic", "log_partition"]).select("group_id", "topic", "log_partition", "committed_offset")
-    groups = [r["group_id"] for r in small_rows(offsets.select("group_id").distinct())]
     unique, bounds = _partition_bounds(log)
-    behind = (unique.join(broadcast_if_small(offsets), ["topic", "log_partition"])
+    behind = (unique.join(offsets, ["topic", "log_partition"])
               .groupBy("group_id", "topic", "log_partition")
               .agg(F.count_if(F.col("log_offset") >= F.col("committed_offset")).alias("behind")))
-    # Reader groups are configuration (a bounded list), expanded onto each partition row.
-    group_list = F.array(*[F.lit(g) for g in groups]).cast("array<string>")
-    per_group = bounds.select("*", F.explode(group_list).alias("group_id"))
+    # One report row for each reader group and partition.
+    per_group = bounds.crossJoin(offsets.select("group_id").distinct())
     out = (per_group.join(offsets, ["group_id", "topic", "log_partition"], "left")
            .join(behind, ["group_id", "topic", "log_partition"], "left"))
     lag = F.when(F.col("committed_offset").isNull(), F.col("records")).otherwise(F.coalesce("behind", F.lit(0)))
@@ -255,16 +253,17 @@ def resume_from_committed_offsets(spark: SparkSession, data_dir: str,
                  .where(F.col("group_id") == F.lit(group_id))
                  .dropDuplicates(["topic", "log_partition"])
                  .select("topic", "log_partition", "committed_offset"))
-    committed = spark.createDataFrame(small_rows(committed), committed.schema)
     unique = cl.dedupe_positions(_log(spark, data_dir))
-    joined = unique.join(F.broadcast(committed), ["topic", "log_partition"], "left")
+    joined = unique.join(committed, ["topic", "log_partition"], "left")
     out = joined.where(F.col("committed_offset").isNull() | (F.col("log_offset") >= F.col("committed_offset")))
     out = out.select("topic", "log_partition", "log_offset", "record_key", "payload")
     root = job_dir(spark, f"resume-{group_id}")
     write_table(out, f"{root}/records")
     written = spark.read.parquet(f"{root}/records")
-    new_positions = written.groupBy("topic", "log_partition").agg(
-        (F.max("log_offset") + 1).alias("committed_offset")).select(
+    # A partition without new records keeps its position.
+    read_to = written.select("topic", "log_partition", (F.col("log_offset") + 1).alias("committed_offset"))
+    new_positions = read_to.unionByName(committed).groupBy("topic", "log_partition").agg(
+        F.max("committed_offset").alias("committed_offset")).select(
         F.lit(group_id).alias("group_id"), "topic", "log_partition", "committed_offset",
         F.current_timestamp().alias("committed_at"))
     write_table(new_positions, f"{root}/committed_offsets")

@@ -28,10 +28,9 @@ from tessera.workspace import job_dir
 
 INITIAL_TOPIC = "grid-initial"
 ENVELOPE = ["topic", "log_partition", "log_offset", "record_key"]
-# Allowed lateness of the windowed streams and of log de-duplication.
+# Allowed lateness of the windowed streams.
 WINDOW_LATENESS = "5 seconds"
 WINDOW = "10 seconds"
-DEDUPE_LATENESS = "1 day"
 
 
 def _file_sink(df: DataFrame, root: str, mode: str = "append") -> DataFrame:
@@ -69,7 +68,7 @@ def read_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming removal of records delivered again at the same log position."""
     log = read_table_stream(spark, data_dir, "cell_log")
-    unique = ls.dedupe_stream(log, DEDUPE_LATENESS)
+    unique = ls.dedupe_stream(log)
     return _file_sink(unique, job_dir(spark, "log-dedupe-stream"))
 
 
@@ -77,7 +76,7 @@ def stream_decode_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming decode into typed cells, undecodable records to a quarantine, each position once."""
     root = job_dir(spark, "log-decode-stream")
     log = read_table_stream(spark, data_dir, "cell_log")
-    decoded = with_decoded(ls.dedupe_stream(log, DEDUPE_LATENESS))
+    decoded = with_decoded(ls.dedupe_stream(log))
     out_writer, bad_writer = batch_writer(f"{root}/out"), batch_writer(f"{root}/quarantine")
     columns = ["topic", "log_partition", "log_offset", "x", "y", "generation", "alive", "neighbor_count"]
 

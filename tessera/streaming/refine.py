@@ -63,22 +63,33 @@ def refine_passes(spark: SparkSession, start: DataFrame, log_dir: str, checkpoin
     if not published(spark, log_dir, 0):
         publish_generation(start.select("x", "y"), log_dir, 0)
 
+    def last_published() -> int:
+        return max(g for g in range(passes + 1) if published(spark, log_dir, g))
+
     def step(batch: DataFrame, batch_id: int) -> None:
         cells = with_decoded(batch).where(F.col("reason").isNull() & F.col("payload").isNotNull())
         generations = [r["generation"] for r in batch.select("generation").distinct().collect()]
+        if not generations:
+            # A generation without cells is followed by one without cells.
+            generations = [last_published()]
         for g in sorted(generations):
             if g >= passes:
                 continue
             current = cells.where(F.col("generation") == F.lit(g)).select("x", "y")
             publish_generation(density_pass(current, rule, generation=g + 1).select("x", "y"), log_dir, g + 1)
 
-    for g in range(passes):
-        if published(spark, log_dir, g + 1):
-            continue
+    # The first run after a stop may only repeat the batch that was not committed.
+    before, idle = last_published(), 0
+    while before < passes:
         stream = (spark.readStream.schema(PUBLISHED_SCHEMA)
                   .option("pathGlobFilter", "*.parquet")
                   .parquet(log_dir))
         run_until_drained(stream.writeStream.foreachBatch(step), checkpoint)
+        now = last_published()
+        idle = idle + 1 if now == before else 0
+        if idle > 1:
+            raise RuntimeError(f"generation {now + 1} was not published: {log_dir} has no unread records of generation {now}")
+        before = now
     out = with_decoded(spark.read.schema(PUBLISHED_SCHEMA).parquet(log_dir))
     return out.where(F.col("generation").between(1, passes)).select(
         "x", "y", F.col("generation").cast("long").alias("generation"), F.lit(True).alias("alive"))
