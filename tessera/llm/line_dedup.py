@@ -18,27 +18,36 @@ from tessera.llm.bit_tables import bit_table, may_hold
 from tessera.llm.file_order import FILE, ROW, from_files
 from tessera.llm.groups import neighbours, whole_groups
 from tessera.llm.joins import join_hot_keys
-from tessera.llm.words import hash_words, in_slices, mix, text_bytes
+from tessera.llm.words import distinct, hash_words, in_slices, mix, text_bytes
 from tessera.workspace import cut_lineage
 
 THRESHOLD = 0.8
 #: Word frequencies are kept in a table of fixed size; words that share an entry count as equally frequent.
 FREQUENCIES = 1 << 20
 FREQUENCY_BLOCK = 1 << 12
-HASH_BITS = 32
-TOKEN_BYTES = 5
+#: A word is known by so many bits of its hash.
+HASH_BITS = 40
+TOKEN_BYTES = HASH_BITS // 8
 LINES_AT_ONCE = 1 << 19
+SETS_AT_ONCE = 1 << 16
 #: Lines that meet on one word are split into blocks of about so many.
 BLOCK_LINES = 4096
+#: Blocks for a word of each class of rarity.
+_BLOCKS = np.maximum(1, np.ceil((2 ** ((np.arange(256) + 1) / 8)) / BLOCK_LINES)).astype(np.int64)
 NEWLINE = 10
+_SHIFT, _TOKEN = np.uint64(HASH_BITS), np.uint64((1 << HASH_BITS) - 1)
+
+
+def _entry_of(tokens: np.ndarray) -> np.ndarray:
+    """Where the frequency of each word stands in the table."""
+    return (tokens & np.uint64(FREQUENCIES - 1)).astype(np.int64)
 
 
 def _count_words(batches):
-    """Frequencies of the words of a partition, in blocks of the table."""
+    """In how many sets of a partition each word stands, in blocks of the table."""
     table = np.zeros(FREQUENCIES, np.int64)
     for batch in batches:
-        words, _ = hash_words(*text_bytes(batch.column(0)))
-        table += np.bincount((words & np.uint64(FREQUENCIES - 1)).astype(np.int64), minlength=FREQUENCIES)
+        table += np.bincount(_entry_of(_tokens(batch.column(0))[0]), minlength=FREQUENCIES)
     for number, block in enumerate(table.reshape(-1, FREQUENCY_BLOCK)):
         if block.any():
             yield pa.RecordBatch.from_pydict({"block": [number], "counts": [block.tobytes()]})
@@ -53,44 +62,43 @@ def _sum_counts(batches):
         yield pa.RecordBatch.from_pydict({"block": [number], "counts": [counts.tobytes()]})
 
 
-def word_frequencies(docs: DataFrame, text_col: str) -> np.ndarray:
-    """Frequencies of all words of all documents, by the last bits of their hashes."""
+def word_frequencies(sets: DataFrame) -> np.ndarray:
+    """In how many of all sets each word stands, by the last bits of its hash."""
     schema = "block bigint, counts binary"
     table = np.zeros((FREQUENCIES // FREQUENCY_BLOCK, FREQUENCY_BLOCK), np.int64)
-    for row in docs.select(text_col).mapInArrow(_count_words, schema).repartition("block").mapInArrow(_sum_counts, schema).collect():
+    for row in sets.select("tokens").mapInArrow(_count_words, schema).repartition("block").mapInArrow(_sum_counts, schema).collect():
         table[row.block] = np.frombuffer(row.counts, np.int64)
     return table.ravel()
 
 
 def _rarity(frequencies: np.ndarray) -> np.ndarray:
     """Classes from rare to frequent, eight to each doubling."""
-    return np.minimum(8 * np.log2(1 + frequencies), 255).astype(np.uint64)
+    return np.minimum(8 * np.log2(1 + frequencies), 255).astype(np.uint8)
 
 
-def line_sets(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start of every line, the distinct words of all lines from rare to frequent, and each line's bounds among them."""
-    starts = np.union1d(bounds[:-1], np.flatnonzero(data == NEWLINE) + 1)
+def line_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start of every line, the distinct words of all lines, and each line's bounds among them."""
+    starts = distinct(np.concatenate((bounds[:-1], np.flatnonzero(data == NEWLINE) + 1)))
     words, at = hash_words(data, bounds)
     line = np.repeat(np.arange(len(starts)), np.diff(np.append(np.searchsorted(at, starts), len(at))))
-    tokens = (rarity[words & np.uint64(FREQUENCIES - 1)] << np.uint64(HASH_BITS)) | (words >> np.uint64(64 - HASH_BITS))
+    tokens = words >> np.uint64(64 - HASH_BITS)
     sets, lines = [], []
     edges = np.append(np.searchsorted(line, np.arange(0, len(starts), LINES_AT_ONCE)), len(line))
     for first, last in zip(edges[:-1], edges[1:], strict=True):
         if last > first:
             base = line[first]
-            token_bits = np.uint64(HASH_BITS + 8)
-            packed = np.unique(((line[first:last] - base).astype(np.uint64) << token_bits) | tokens[first:last])
-            lines.append((packed >> token_bits).astype(np.int64) + base)
-            sets.append(packed & np.uint64((1 << (HASH_BITS + 8)) - 1))
+            packed = distinct(((line[first:last] - base).astype(np.uint64) << _SHIFT) | tokens[first:last])
+            lines.append((packed >> _SHIFT).astype(np.int64) + base)
+            sets.append(packed & _TOKEN)
     joined, owner = (np.concatenate(x) if x else np.zeros(0, kind) for x, kind in ((sets, np.uint64), (lines, np.int64)))
     return starts, joined, np.searchsorted(owner, np.arange(len(starts) + 1))
 
 
-def _read_lines(texts: pa.Array, rarity: np.ndarray) -> pa.Array:
+def _read_lines(texts: pa.Array) -> pa.Array:
     """Digest of each line's set (null without words), and the sets that are new in this column."""
     data, bounds = text_bytes(texts)
     filled = np.flatnonzero(np.diff(bounds))  # an empty text has no lines
-    starts, tokens, edges = line_sets(data, np.append(bounds[filled], len(data)), rarity) if len(filled) else (np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(1, np.int64))
+    starts, tokens, edges = line_sets(data, np.append(bounds[filled], len(data))) if len(filled) else (np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(1, np.int64))
     sizes = np.diff(edges)
     worded = np.flatnonzero(sizes)
     nodes = np.zeros(len(starts), np.uint64)
@@ -117,12 +125,15 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return wide.view(np.uint64).ravel(), np.concatenate(([0], np.cumsum([len(b) // TOKEN_BYTES for b in blobs], dtype=np.int64)))
 
 
-def _entries(batches, rarity_blocks: np.ndarray, threshold: float):
+def _entries(batches, rarity: np.ndarray, threshold: float):
     """One row for each line and each word on which it can meet a similar line."""
-    for batch in batches:
+    for batch in (whole.slice(i, SETS_AT_ONCE) for whole in batches for i in range(0, len(whole), SETS_AT_ONCE)):
         nodes = batch["node"].to_numpy()
         tokens, bounds = _tokens(batch["tokens"])
         sizes = np.diff(bounds)
+        ranks = np.repeat(np.arange(len(nodes), dtype=np.uint64), sizes) << np.uint64(8) | rarity[_entry_of(tokens)]
+        ranked = np.sort(ranks << _SHIFT | tokens)  # within each line from rare to frequent
+        tokens, classes = ranked & _TOKEN, (ranked >> _SHIFT).astype(np.uint8)
         bits = np.zeros((2, len(nodes)), np.uint64)
         if len(tokens):
             hashes = mix(tokens)
@@ -133,7 +144,7 @@ def _entries(batches, rarity_blocks: np.ndarray, threshold: float):
         row = np.repeat(np.arange(len(nodes)), prefix)
         place = np.arange(len(row)) - np.repeat(np.cumsum(prefix) - prefix, prefix)
         token = tokens[bounds[row] + place]
-        blocks = rarity_blocks[token >> np.uint64(HASH_BITS)]
+        blocks = _BLOCKS[classes[bounds[row] + place]]
         copy = np.repeat(np.arange(len(row)), blocks)
         other = np.arange(len(copy)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
         row, place, token, blocks = row[copy], place[copy], token[copy], blocks[copy]
@@ -164,17 +175,17 @@ def _candidates(batches, threshold: float):
 
 def _verify(left: pa.Array, right: pa.Array, threshold: float) -> pa.Array:
     (a, a_bounds), (b, b_bounds) = _tokens(left), _tokens(right)
-    similar = []
-    for i in range(len(left)):
-        x, y = a[a_bounds[i] : a_bounds[i + 1]], b[b_bounds[i] : b_bounds[i + 1]]
-        shared = len(x) + len(y) - len(np.unique(np.concatenate((x, y))))
-        similar.append(shared >= threshold * (len(x) + len(y) - shared) - 1e-9)
-    return pa.array(similar, pa.bool_())
+    pair = np.arange(len(left), dtype=np.uint64) << _SHIFT
+    packed = np.sort(np.concatenate((np.repeat(pair, np.diff(a_bounds)) | a, np.repeat(pair, np.diff(b_bounds)) | b)))
+    twice = packed[1:][packed[1:] == packed[:-1]] >> _SHIFT
+    shared = np.bincount(twice.astype(np.int64), minlength=len(left))
+    return pa.array(shared >= threshold * (np.diff(a_bounds) + np.diff(b_bounds) - shared) - 1e-9)
 
 
-def _similar_sets(sets: DataFrame, rarity_blocks: np.ndarray, threshold: float) -> DataFrame:
+def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``a``, ``b`` of different line sets whose Jaccard similarity reaches the threshold."""
-    entries = sets.mapInArrow(lambda b: _entries(b, rarity_blocks, threshold), "cell bigint, shape bigint, node bigint, bits bigint, more_bits bigint, side int")
+    rarity = _rarity(word_frequencies(sets))
+    entries = sets.mapInArrow(lambda b: _entries(b, rarity, threshold), "cell bigint, shape bigint, node bigint, bits bigint, more_bits bigint, side int")
     pairs = entries.repartition("cell").sortWithinPartitions("cell", "shape").mapInArrow(lambda b: _candidates(b, threshold), "a bigint, b bigint")
     pairs = cut_lineage(pairs.distinct(), "line_pairs")
     table = bit_table(pairs.select("a").union(pairs.select("b")))
@@ -204,17 +215,14 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     empty text has no lines.
     """
     docs = from_files(docs)
-    frequencies = word_frequencies(docs, text_col)
-    rarity = _rarity(frequencies)
-    rarity_blocks = np.maximum(1, np.ceil((2 ** ((np.arange(256) + 1) / 8)) / BLOCK_LINES)).astype(np.int64)
 
     @F.arrow_udf("struct<nodes: array<bigint>, sets: array<struct<node: bigint, tokens: binary>>>")
     def read(texts: pa.Array) -> pa.Array:
-        return in_slices(lambda part: _read_lines(part, rarity), texts)
+        return in_slices(_read_lines, texts)
 
     place = [F.col(FILE).alias("file"), F.col(ROW).alias("row")]
     lines = cut_lineage(docs.select(F.col(id_col).alias("id"), *place, read(F.col(text_col)).alias("lines")).select("id", "file", "row", "lines.*"), "lines")
-    links = cut_lineage(_similar_sets(lines.select(F.inline("sets")), rarity_blocks, threshold), "line_links")
+    links = cut_lineage(_similar_sets(lines.select(F.inline("sets")), threshold), "line_links")
 
     each = lines.select(F.xxhash64("file").alias("file"), "row", F.posexplode("nodes").alias("line", "node")).where("node is not null")
     first = each.groupBy("node").agg(F.min(F.struct("file", "row", "line")).alias("first"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import hash_word, hash_words, in_slices, text_bytes
+from tessera.llm.words import distinct, hash_word, hash_words, in_slices, text_bytes
 
 #: Terms for groups of people; within a line each stands for another group of the same kind.
 IDENTITY_TERMS = (
@@ -70,7 +70,7 @@ def _swaps() -> dict[int, np.ndarray]:
 
 def _rows(words: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     """Distinct features of each text."""
-    rows = [np.unique(words[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    rows = [distinct(words[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     return [row[row != 0] for row in rows]
 
 
@@ -82,7 +82,7 @@ def _counterfactuals(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
     for i in at:
         swapped[i] = swaps[int(words[i, 0])]
     texts = np.unique(np.searchsorted(bounds, at, "right") - 1)
-    return texts, [row[row != 0] for row in (np.unique(swapped[bounds[i] : bounds[i + 1]]) for i in texts)]
+    return texts, [row[row != 0] for row in (distinct(swapped[bounds[i] : bounds[i + 1]]) for i in texts)]
 
 
 def _counts(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -203,7 +203,7 @@ def score_texts(texts: pa.Array, model: Model) -> np.ndarray:
             hit = model.features[at] == hashes[maybe]
             text = np.searchsorted(bounds, starts[maybe[hit]], "right") - 1
             found.append(text * len(model.features) + at[hit])
-        text, feature = np.divmod(np.unique(np.concatenate(found)), len(model.features))
+        text, feature = np.divmod(distinct(np.concatenate(found)), len(model.features))
         sums += np.bincount(text, weights=model.weights[feature], minlength=len(texts))
     return 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
 

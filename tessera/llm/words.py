@@ -171,9 +171,15 @@ def shingles_of(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.nd
     return mix(out), out_bounds
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values in ascending order; on hashes, sorting is several times as fast as ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def distinct_in_groups(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each group's distinct values in ascending order, and the new bounds."""
-    parts = [np.unique(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    parts = [distinct(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     sizes = np.fromiter((len(p) for p in parts), np.int64, len(parts))
     joined = np.concatenate(parts) if parts else values[:0]
     return joined, np.concatenate(([0], np.cumsum(sizes)))
