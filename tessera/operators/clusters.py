@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.grid import checked_add, tile_of
-from tessera.operators.guards import broadcast_if_small
+from tessera.operators.joins import join_hot_keys
 from tessera.workspace import cut_lineage, remove_cut, write_cut
 
 LOCAL_SCHEMA = "x long, y long, lx long, ly long"
@@ -156,7 +156,7 @@ def cell_clusters(cells: DataFrame, tile_bits: int = CLUSTER_TILE_BITS) -> DataF
     roots = (labels.join(nodes.select(F.col("lx").alias("ax"), F.col("ly").alias("ay"), "cells"), ["ax", "ay"])
              .select(F.col("ax").alias("lx"), F.col("ay").alias("ly"), "label", "cells"))
     sizes = roots.groupBy("label").agg(F.sum("cells").alias("cluster_size"))
-    node_info = roots.join(broadcast_if_small(sizes), "label").select("lx", "ly", "label", "cluster_size")
+    node_info = join_hot_keys(roots, sizes, ["label"]).select("lx", "ly", "label", "cluster_size")
     return local.join(node_info, ["lx", "ly"]).select(
         "x", "y", F.col("label.x").alias("cluster_x"), F.col("label.y").alias("cluster_y"),
         F.col("cluster_size").cast("long").alias("cluster_size"))

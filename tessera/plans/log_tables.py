@@ -120,6 +120,25 @@ def decode_log_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
         "topic", "log_partition", "log_offset", "x", "y", "generation", "alive", "neighbor_count")
 
 
+def windowed_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last usable record of each key in every 10 s window of log time.
+
+    Puts the log beside the windowed counts.  Windows align to the epoch; a
+    record counts in the window of its own time, however late it was written.
+    Undecodable records are quarantined, and a winning tombstone keeps its
+    row with null cell values.
+    """
+    decoded = _decoded_split(spark, _log_to_decode(spark, data_dir), "windowed-latest")
+    usable = decoded.where(F.col("reason").isNull()).select(
+        F.window("log_time", "10 seconds").alias("window"), "topic", "record_key", "log_offset", "log_partition",
+        "generation", "alive", "neighbor_count")
+    last = cl.latest_record(usable, ["window", "topic", "record_key"], ["log_offset", "log_partition"])
+    return last.select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "topic", "record_key",
+        parse_record_key("record_key").alias("cell"), "generation", "alive", "neighbor_count",
+    ).select("window_start", "window_end", "topic", "record_key", "cell.x", "cell.y", "generation", "alive", "neighbor_count")
+
+
 def encode_cell_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-encode decoded cells as JSON record values; tombstones stay null.
 
@@ -218,6 +237,10 @@ def stale_generation_records(spark: SparkSession, data_dir: str) -> DataFrame:
 # Readers
 
 
+# Offsets are counted in chunks of two to this power.
+LAG_CHUNK_BITS = 16
+
+
 def _partition_bounds(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     unique = log.select("topic", "log_partition", "log_offset").distinct()
     return unique, unique.groupBy("topic", "log_partition").agg(
@@ -225,14 +248,23 @@ def _partition_bounds(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per reader group and log partition: committed position, end of log and records behind."""
+    """Per reader group and log partition: committed position, end of log and records behind.
+
+    Records are counted per chunk of offsets first; only the records of the
+    chunk that holds a committed position are compared with it one by one.
+    """
     log = _log(spark, data_dir)
     offsets = read_table(spark, data_dir, "consumer_offsets").dropDuplicates(
         ["group_id", "topic", "log_partition"]).select("group_id", "topic", "log_partition", "committed_offset")
     unique, bounds = _partition_bounds(log)
-    behind = (unique.join(offsets, ["topic", "log_partition"])
-              .groupBy("group_id", "topic", "log_partition")
-              .agg(F.count_if(F.col("log_offset") >= F.col("committed_offset")).alias("behind")))
+    chunked = unique.withColumn("chunk", F.shiftright("log_offset", LAG_CHUNK_BITS))
+    positions = offsets.withColumn("at", F.shiftright("committed_offset", LAG_CHUNK_BITS))
+    later = (chunked.groupBy("topic", "log_partition", "chunk").agg(F.count(F.lit(1)).alias("records"))
+             .join(positions, ["topic", "log_partition"]).where(F.col("chunk") > F.col("at")))
+    near = (chunked.join(positions.withColumnRenamed("at", "chunk"), ["topic", "log_partition", "chunk"])
+            .where(F.col("log_offset") >= F.col("committed_offset")).withColumn("records", F.lit(1).cast("long")))
+    reader = ["group_id", "topic", "log_partition"]
+    behind = later.select(*reader, "records").union(near.select(*reader, "records")).groupBy(*reader).agg(F.sum("records").alias("behind"))
     # One report row for each reader group and partition.
     per_group = bounds.crossJoin(offsets.select("group_id").distinct())
     out = (per_group.join(offsets, ["group_id", "topic", "log_partition"], "left")

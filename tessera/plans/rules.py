@@ -1,39 +1,24 @@
 """Stored density rules: validation and sweeps of the starting grid under each rule.
 
-Rule sets are configuration: a short table that is validated on the driver's
-side of the plan (a bounded collect, refused when it is not small) and then
-applied as literal expressions inside the distributed passes.  Several rules
-run side by side in one job by keying the grid by ``rule_id``.
+Rules stay a table of any length.  A list of counts is kept as a number whose
+bit ``n`` says that ``n`` neighbours are in it, so a rule travels with its rows
+as a few plain columns, and many rules run side by side in one grid.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.rules import DEFAULT_PASSES, rule_rejection
 from tessera.operators import neighborhood as N
-from tessera.operators.guards import small_rows
 from tessera.operators.iteration import DEFAULT_CHECKPOINT_EVERY
+from tessera.operators.joins import join_hot_keys
 from tessera.plans import grid_sql
 from tessera.plans.grid_jobs import starting_grid
 from tessera.sources.tables import read_table
 from tessera.workspace import cut_lineage
 
-# At most this many rule sets are swept in one job.
-MAX_RULES = 10_000
-
-
-@dataclass(frozen=True)
-class StoredRule:
-    rule_id: int
-    birth: tuple[int, ...]
-    survive: tuple[int, ...]
-    passes: int
-
-
 def validated_rules(rules: DataFrame) -> DataFrame:
     """One row per stored rule: rule_id, valid, reason (first failed check), passes_used."""
     reason = rule_rejection("birth", "survive", "passes")
@@ -50,87 +35,65 @@ def validate_density_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated_rules(read_table(spark, data_dir, "density_rules"))
 
 
-def usable_rules(rules: DataFrame) -> list[StoredRule]:
-    """The valid rules, with their lists read as sets; invalid rules are rejected here."""
-    checked = rules.where(rule_rejection("birth", "survive", "passes").isNull()).select(
-        "rule_id", "birth", "survive",
-        F.coalesce(F.col("passes"), F.lit(DEFAULT_PASSES).cast("long")).alias("passes_used"))
-    rows = small_rows(checked, MAX_RULES)
-    return [StoredRule(int(r["rule_id"]), tuple(sorted(set(r["birth"]))), tuple(sorted(set(r["survive"]))),
-                       int(r["passes_used"])) for r in rows]
+RULE = ["rule_id", "births", "survivals", "passes"]
+
 
+def _bits(counts: str) -> Column:
+    return F.expr(f"aggregate({counts}, 0L, (bits, n) -> bits | shiftleft(1L, cast(n as int)))")
 
-def _rule_literal(r: StoredRule) -> Column:
-    return F.struct(F.lit(r.rule_id).cast("long").alias("rule_id"),
-                    F.array(*[F.lit(v) for v in r.birth]).cast("array<bigint>").alias("birth"),
-                    F.array(*[F.lit(v) for v in r.survive]).cast("array<bigint>").alias("survive"))
 
+def usable_rules(rules: DataFrame) -> DataFrame:
+    """The valid rules with their lists read as sets; invalid rules are rejected here."""
+    valid = rules.where(rule_rejection("birth", "survive", "passes").isNull())
+    passes = F.coalesce(F.col("passes"), F.lit(DEFAULT_PASSES)).cast("long")
+    return valid.select("rule_id", _bits("birth").alias("births"), _bits("survive").alias("survivals"), passes.alias("passes")).distinct()
 
-def _passes(alive: Column, n: Column, birth: Column, survive: Column) -> Column:
-    return F.when(alive, F.array_contains(survive, n)).otherwise(F.array_contains(birth, n))
+
+def _next_alive(alive: Column, n: Column) -> Column:
+    """Whether the rule in the same row makes a coordinate active."""
+    bits = F.when(alive, F.col("survivals")).otherwise(F.col("births"))
+    return F.call_function("shiftright", bits, n.cast("int")).bitwiseAND(1) == 1
 
 
 def rule_sweep_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """One pass of the starting grid under every valid stored rule.
 
-    Neighbour counts do not depend on the rule, so they are computed once;
-    each counted coordinate then lists the rules under which it is active.
+    Neighbour counts do not depend on the rule, so they are computed once and
+    joined to the rules by state and count, of which there are 18 pairs.
     """
     rules = usable_rules(read_table(spark, data_dir, "density_rules"))
     counts = N.neighbor_counts(starting_grid(spark, data_dir).select("x", "y"))
-    if not rules:
-        return counts.select(F.lit(None).cast("long").alias("rule_id"), "x", "y",
-                             F.lit(1).cast("long").alias("generation")).where(F.lit(False))
-    catalogue = F.array(*[_rule_literal(r) for r in rules])
-    winners = F.filter(catalogue, lambda r: _passes(F.col("alive"), F.col("neighbor_count"),
-                                                    r["birth"], r["survive"]))
-    chosen = counts.select(F.explode(winners).alias("rule"), "x", "y")
-    return chosen.select(F.col("rule.rule_id").alias("rule_id"), "x", "y",
-                         F.lit(1).cast("long").alias("generation"))
+    states = F.expr("explode(array(true, false))").alias("alive")
+    cases = rules.select("*", states).select("*", F.explode(F.sequence(F.lit(0), F.lit(8)).cast("array<bigint>")).alias("neighbor_count"))
+    active = cases.where(_next_alive(F.col("alive"), F.col("neighbor_count"))).select("alive", "neighbor_count", "rule_id")
+    return join_hot_keys(counts, active, ["alive", "neighbor_count"]).select(
+        "rule_id", "x", "y", F.lit(1).cast("long").alias("generation"))
 
 
 def rule_sweep_passes(spark: SparkSession, data_dir: str,
                       checkpoint_every: int = DEFAULT_CHECKPOINT_EVERY) -> DataFrame:
     """Each valid stored rule run for its own number of passes; each final grid.
 
-    All rules evolve together in one grid keyed by ``rule_id``; a rule leaves
-    the evolving grid once it has run its passes.
+    All rules evolve together in one grid whose rows carry their rule; a rule
+    leaves the evolving grid once it has run its passes.
     """
     rules = usable_rules(read_table(spark, data_dir, "density_rules"))
     coords = starting_grid(spark, data_dir).select("x", "y")
-    empty = coords.select(F.lit(None).cast("long").alias("rule_id"), "x", "y",
-                          F.lit(0).cast("long").alias("generation")).where(F.lit(False))
-    if not rules:
-        return empty
-    ids = F.array(*[F.lit(r.rule_id).cast("long") for r in rules])
-    sets = F.create_map(*[v for r in rules for v in (F.lit(r.rule_id).cast("long"), _rule_literal(r))])
-
-    def decide(alive: Column, n: Column) -> Column:
-        rule = F.element_at(sets, F.col("rule_id"))
-        return _passes(alive, n, rule["birth"], rule["survive"])
-
-    grid = N.tile_grid(coords.select(F.explode(ids).alias("rule_id"), "x", "y"), ["rule_id"])
-    finals = []
-    last = max(r.passes for r in rules)
+    # Every rule starts from the whole grid.
+    grid = N.tile_grid(coords.crossJoin(rules), RULE)
+    ends = {r.passes for r in rules.select("passes").distinct().collect()}
+    out = grid.select("rule_id", "x", "y", F.lit(0).cast("long").alias("generation")).where(F.lit(False))
     since_cut = 0
-    for k in range(last + 1):
-        done = [r.rule_id for r in rules if r.passes == k]
-        if done:
-            grid = N.retile(cut_lineage(grid), ["rule_id"])
+    for k in range(max(ends, default=-1) + 1):
+        if k in ends or (checkpoint_every and since_cut >= checkpoint_every):
+            grid = N.retile(cut_lineage(grid), RULE)
             since_cut = 0
-            finals.append(grid.where(F.col("rule_id").isin(done)).select(
+        if k in ends:
+            out = out.unionByName(grid.where(F.col("passes") == k).select(
                 "rule_id", "x", "y", F.lit(k).cast("long").alias("generation")))
-        if k == last:
-            break
-        remaining = [r.rule_id for r in rules if r.passes > k]
-        grid = N.tiled_pass(grid.where(F.col("rule_id").isin(remaining)), decide, ["rule_id"])
-        since_cut += 1
-        if checkpoint_every and since_cut >= checkpoint_every:
-            grid = N.retile(cut_lineage(grid), ["rule_id"])
-            since_cut = 0
-    out = finals[0]
-    for part in finals[1:]:
-        out = out.unionByName(part)
+        if k < max(ends):
+            grid = N.tiled_pass(grid.where(F.col("passes") > k), _next_alive, RULE)
+            since_cut += 1
     return out
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -60,6 +61,18 @@ def test_rule_sweep_passes_match_simulation(spark, data_root):
     assert got == expected
 
 
+def test_rule_sweeps_take_any_number_of_rules(spark, tmp_path):
+    ids = range(10_001)
+    block = {"x": [0, 0, 1, 1], "y": [0, 1, 0, 1]}
+    pq.write_table(pa.table(block), tmp_path / "initial_cells.parquet")
+    pq.write_table(pa.table({"rule_id": ids, "birth": [[3]] * len(ids), "survive": [[2, 3, 3]] * len(ids), "passes": [1] * len(ids)}),
+                   tmp_path / "density_rules.parquet")
+    for sweep in (rules.rule_sweep_pass, rules.rule_sweep_passes):
+        swept = sweep(spark, str(tmp_path))
+        assert swept.count() == 4 * len(ids)
+        assert swept.where("rule_id = 10000 and generation = 1 and x in (0, 1) and y in (0, 1)").count() == 4
+
+
 def test_rule_validation_reasons(spark, data_root):
     got = {r.rule_id: (r.valid, r.reason, r.passes_used)
            for r in rules.validate_density_rules(spark, os.path.join(data_root, "sf0.001")).collect()}

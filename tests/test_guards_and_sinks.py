@@ -1,4 +1,4 @@
-"""Size-checked broadcasts, data alerts, input spreading and idempotent snapshot writes."""
+"""Data alerts, input spreading and idempotent snapshot writes."""
 
 from __future__ import annotations
 
@@ -7,30 +7,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.guards import DataCheckError, alert_on_rows, broadcast_if_small, small_rows, spread
+from tessera.operators.guards import DataCheckError, alert_on_rows, spread
 from tessera.sources.sinks import read_generation, read_snapshots, write_snapshots
 from tessera.workspace import cut_lineage, path_exists
 
 
-def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def test_broadcast_only_below_the_row_bound(spark):
-    big = spark.range(0, 1000).withColumnRenamed("id", "k")
-    small = spark.range(0, 10).withColumnRenamed("id", "k")
-    joined = big.join(broadcast_if_small(small, max_rows=10), "k")
-    assert "BroadcastHashJoin" in plan_of(joined) or "BroadcastExchange" in plan_of(joined)
-    kept = broadcast_if_small(big, max_rows=10)
-    assert kept is big
-
-
-def test_small_rows_refuses_large_configuration(spark):
-    assert len(small_rows(spark.range(5), 5)) == 5
-    with pytest.raises(ValueError):
-        small_rows(spark.range(6), 5)
-
-
 def test_alert_on_rows_warns_or_fails(spark):
     empty = spark.range(0)
     assert alert_on_rows(empty, "nothing") is empty

@@ -219,3 +219,24 @@ def test_encode_keeps_tombstones_null(spark):
     out = df.select(encode_cell(present=F.col("present")).alias("v")).collect()
     assert json.loads(bytes(out[0].v)) == {"x": 1, "y": 2, "generation": 3, "alive": True, "neighborCount": 0}
     assert out[1].v is None
+
+
+def test_last_record_of_each_window(spark, folder, log_rows):
+    last = {}
+    for r in log_rows:
+        if reason_of(r["payload"]) is None:
+            key = (r["log_time"].replace(tzinfo=None, microsecond=0), r["topic"], r["record_key"])
+            key = (key[0].replace(second=key[0].second // 10 * 10), *key[1:])
+            last[key] = max(last.get(key, (-1, -1, b"")), (r["log_offset"], r["log_partition"], r["payload"] or b""))
+    expected = {key: decode(payload)[2:] if payload else (None, None, None) for key, (_, _, payload) in last.items()}
+    got = log_tables.windowed_latest_by_key(spark, folder).withColumn("start", F.date_format("window_start", "yyyy-MM-dd HH:mm:ss")).collect()
+    assert len(got) == len(expected)
+    assert {(r.start, r.topic, bytes(r.record_key)): (r.generation, r.alive, r.neighbor_count) for r in got} == {
+        (str(start), topic, key): cell for (start, topic, key), cell in expected.items()}
+    assert all(f"key{r.x}-{r.y}".encode() == bytes(r.record_key) and (r.window_end - r.window_start).seconds == 10 for r in got)
+
+
+def test_reader_lag_does_not_depend_on_chunk_size(spark, folder, monkeypatch):
+    expected = sorted(log_tables.consumer_lag(spark, folder).collect(), key=str)
+    monkeypatch.setattr(log_tables, "LAG_CHUNK_BITS", 3)
+    assert sorted(log_tables.consumer_lag(spark, folder).collect(), key=str) == expected
