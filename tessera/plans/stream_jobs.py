@@ -5,6 +5,10 @@ runs it with an ``availableNow`` trigger (read what exists, then stop) and a
 checkpoint below the shared checkpoint folder, and returns what its sink
 holds afterwards.  The same query builders run unchanged on a
 processing-time trigger in production.
+
+Without ``state_dir`` a job starts anew in a folder of its own.  With it, the
+job keeps its checkpoint and output there, and a later call with the same
+folder, also from another application, reads on where the last one stopped.
 """
 
 from __future__ import annotations
@@ -17,14 +21,14 @@ from tessera.functions.payloads import encode_cell, with_decoded
 from tessera.functions.rules import DEFAULT_PASSES, DEFAULT_RULE
 from tessera.operators import cells as C
 from tessera.operators import changelog as cl
-from tessera.sources.sinks import write_table
+from tessera.sources.sinks import write_quarantine, write_table
 from tessera.sources.tables import read_table, read_table_stream
 from tessera.streaming import log_streams as ls
 from tessera.streaming.refine import refine_passes
 from tessera.streaming.running import running_counts, running_density
 from tessera.streaming.runner import BATCH, batch_writer, latest_batch, read_batches, run_until_drained
 from tessera.streaming.windowed import classify_windows, window_changelog, windowed_reduce
-from tessera.workspace import job_dir
+from tessera.workspace import job_dir, path_exists
 
 INITIAL_TOPIC = "grid-initial"
 ENVELOPE = ["topic", "log_partition", "log_offset", "record_key"]
@@ -59,22 +63,22 @@ def _quarantine_stream(log: DataFrame, root: str) -> None:
 # Log streams
 
 
-def read_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_log_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Subscribe to the log from its earliest records; every stored row delivered once."""
     log = read_table_stream(spark, data_dir, "cell_log")
-    return _file_sink(log, job_dir(spark, "log-stream"))
+    return _file_sink(log, state_dir or job_dir(spark, "log-stream"))
 
 
-def stream_dedupe_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_log(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Streaming removal of records delivered again at the same log position."""
     log = read_table_stream(spark, data_dir, "cell_log")
     unique = ls.dedupe_stream(log)
-    return _file_sink(unique, job_dir(spark, "log-dedupe-stream"))
+    return _file_sink(unique, state_dir or job_dir(spark, "log-dedupe-stream"))
 
 
-def stream_decode_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_decode_log(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Streaming decode into typed cells, undecodable records to a quarantine, each position once."""
-    root = job_dir(spark, "log-decode-stream")
+    root = state_dir or job_dir(spark, "log-decode-stream")
     log = read_table_stream(spark, data_dir, "cell_log")
     decoded = with_decoded(ls.dedupe_stream(log))
     out_writer, bad_writer = batch_writer(f"{root}/out"), batch_writer(f"{root}/quarantine")
@@ -90,13 +94,13 @@ def stream_decode_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, f"{root}/out").drop(BATCH)
 
 
-def stream_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_by_key(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Latest value per log key, maintained continuously; tombstones reach the sink as deletes.
 
     The sink is a change table of the keys updated in each micro-batch; the
     current table applies them in batch order and drops deleted keys.
     """
-    root = job_dir(spark, "latest-by-key-stream")
+    root = state_dir or job_dir(spark, "latest-by-key-stream")
     log = read_table_stream(spark, data_dir, "cell_log")
     latest = ls.latest_by_key_stream(log)
     run_until_drained(latest.writeStream.outputMode("update").foreachBatch(batch_writer(f"{root}/changes")),
@@ -111,9 +115,9 @@ def stream_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 # Running counts
 
 
-def running_neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_neighbor_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Unwindowed neighbour counts per generation over every published cell, as a complete table."""
-    root = job_dir(spark, "running-counts")
+    root = state_dir or job_dir(spark, "running-counts")
     cells = _decoded_cells(read_table_stream(spark, data_dir, "cell_log"))
     counts = running_counts(cells)
     run_until_drained(counts.writeStream.outputMode("complete").foreachBatch(batch_writer(f"{root}/out")),
@@ -121,14 +125,14 @@ def running_neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_batch(spark, f"{root}/out").select("x", "y", "generation", "alive", "neighbor_count")
 
 
-def stream_running_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_density_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Streaming density over the published grid: the next generation of every generation seen.
 
     Emits the complete result on each trigger (``runner.start`` with a 10 s
     processing-time trigger in production); undecodable payloads are
     quarantined by a side query.
     """
-    root = job_dir(spark, "running-density")
+    root = state_dir or job_dir(spark, "running-density")
     log = read_table_stream(spark, data_dir, "cell_log")
     _quarantine_stream(log.where(F.col("topic") == F.lit(INITIAL_TOPIC)), root)
     result = running_density(_decoded_cells(log), DEFAULT_RULE)
@@ -137,14 +141,14 @@ def stream_running_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_batch(spark, f"{root}/out").select("x", "y", "generation", "alive")
 
 
-def emit_streaming_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def emit_streaming_results(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running counts emitted change by change (update mode) and applied to a keyed result.
 
     The change table holds only the counts that moved in each micro-batch;
     applying them in order gives the same table a complete-mode emission on
     a 10 s processing-time trigger would show.
     """
-    root = job_dir(spark, "emitted-counts")
+    root = state_dir or job_dir(spark, "emitted-counts")
     counts = running_counts(_decoded_cells(read_table_stream(spark, data_dir, "cell_log")))
     run_until_drained(counts.writeStream.outputMode("update").foreachBatch(batch_writer(f"{root}/changes")),
                       f"{root}/checkpoint")
@@ -157,16 +161,16 @@ def emit_streaming_results(spark: SparkSession, data_dir: str) -> DataFrame:
 # Windows
 
 
-def windowed_reduce_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def windowed_reduce_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """10 s windows with 5 s allowed lateness, each emitted once when the watermark passes it."""
     rows = read_table_stream(spark, data_dir, "cell_counts")
     reduced = windowed_reduce(rows, WINDOW, WINDOW_LATENESS)
-    return _file_sink(reduced, job_dir(spark, "windowed-stream"))
+    return _file_sink(reduced, state_dir or job_dir(spark, "windowed-stream"))
 
 
-def windowed_changes_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def windowed_changes_with_lateness(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Completed 10 s windows classified into upserts and tombstones and written as a changelog."""
-    root = job_dir(spark, "windowed-changes")
+    root = state_dir or job_dir(spark, "windowed-changes")
     rows = read_table_stream(spark, data_dir, "cell_counts")
     classified = classify_windows(windowed_reduce(rows, WINDOW, WINDOW_LATENESS), DEFAULT_RULE)
     records = classified.select("window_start", "x", "y", "generation", "upsert",
@@ -196,9 +200,9 @@ def windowed_changelog_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Publishing and feedback
 
 
-def publish_cells_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_cells_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream raw cells into keyed encoded records; rows without coordinates go to a quarantine."""
-    root = job_dir(spark, "published-stream")
+    root = state_dir or job_dir(spark, "published-stream")
     raw = read_table_stream(spark, data_dir, "initial_cells")
     records_writer, bad_writer = batch_writer(f"{root}/records"), batch_writer(f"{root}/quarantine")
 
@@ -214,13 +218,13 @@ def publish_cells_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, f"{root}/records").select("record_key", "payload")
 
 
-def refine_stream_restartable_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def refine_stream_restartable_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Nine passes fed back through a generation-partitioned log, restartable without duplicates."""
-    root = job_dir(spark, "refine-stream")
+    root = state_dir or job_dir(spark, "refine-stream")
     log = read_table(spark, data_dir, "cell_log").where(F.col("topic") == F.lit(INITIAL_TOPIC))
     decoded = with_decoded(log)
-    write_table(decoded.where(F.col("reason").isNotNull()).select(*ENVELOPE, "payload", "reason"),
-                f"{root}/quarantine")
+    if not path_exists(spark, f"{root}/quarantine/_SUCCESS"):
+        write_quarantine(decoded.where(F.col("reason").isNotNull()).select(*ENVELOPE, "payload", "reason"), f"{root}/quarantine")
     start = decoded.where(F.col("payload").isNotNull() & F.col("reason").isNull() & F.col("alive"))
     start = start.select("x", "y").distinct()
     return refine_passes(spark, start, f"{root}/log", f"{root}/checkpoint", DEFAULT_PASSES, DEFAULT_RULE)

@@ -189,3 +189,31 @@ def test_windows_are_classified_once_complete(spark):
     centre = [r for r in rows if (r.x, r.y) == (1, 1)]
     assert len(centre) == 1 and centre[0].neighbor_count == 4 and not centre[0].upsert
     assert not any(r.upsert for r in rows if not r.alive)
+
+
+@pytest.mark.parametrize("job", [stream_jobs.read_log_stream, stream_jobs.stream_dedupe_log, stream_jobs.stream_decode_log,
+                                 stream_jobs.stream_latest_by_key, stream_jobs.running_neighbor_counts, stream_jobs.stream_running_density_job])
+def test_jobs_resume_from_their_folder(spark, data_root, tmp_path, job):
+    source, live = split_log(data_root, 2), tmp_path / "tables" / "cell_log.parquet"
+    live.mkdir(parents=True)
+    state = str(tmp_path / "state")
+    for name in sorted(os.listdir(source)):
+        os.link(os.path.join(source, name), live / name)
+        resumed = job(spark, str(tmp_path / "tables"), state)
+    whole = job(spark, str(tmp_path / "tables"))
+    assert resumed.count() == whole.count() > 0
+    assert resumed.exceptAll(whole).count() == 0
+
+
+def test_open_windows_are_emitted_by_a_later_call(spark, data_root, tmp_path):
+    rows = pq.read_table(os.path.join(data_root, "sf0.001", "cell_counts.parquet")).sort_by("event_time")
+    live, half = tmp_path / "cell_counts.parquet", rows.num_rows // 2
+    live.mkdir()
+    pq.write_table(rows.slice(0, half), live / "first.parquet")
+    before = stream_jobs.windowed_reduce_stream(spark, str(tmp_path), str(tmp_path / "state")).collect()
+    pq.write_table(rows.slice(half), live / "second.parquet")
+    after = stream_jobs.windowed_reduce_stream(spark, str(tmp_path), str(tmp_path / "state"))
+    assert set(before) < set(after.collect())
+    end = spark.read.parquet(str(live)).agg(F.max("event_time") - F.expr("interval 5 seconds")).first()[0]
+    closed = windowed_reduce(spark.read.parquet(str(live)), "10 seconds").where(F.col("window_start") + F.expr("interval 10 seconds") <= F.lit(end))
+    assert sorted(map(str, after.collect())) == sorted(map(str, closed.select(*after.columns).collect()))
