@@ -3,21 +3,24 @@
 An exact set-similarity join.  Each line is the set of its words, ordered from
 rare to frequent.  Two similar lines share a word among their first few, so
 lines meet only on those words; the lengths of two lines, the places of the shared
-word and a small bitmap of each line then rule out most pairs, and the rest is
-verified on the whole sets.
+word and a small bitmap of each line then rule out most pairs.  A line goes as
+soon as one earlier line is similar, so each line is first verified against its
+closest earlier candidate alone, and only lines that this leaves open are compared
+with others.  The work therefore grows with the lines, not with the pairs among them.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.llm.bit_tables import bit_table, may_hold
 from tessera.llm.file_order import FILE, ROW, from_files
 from tessera.llm.groups import neighbours, whole_groups
-from tessera.llm.words import distinct, hash_words, in_slices, mix, text_bytes
+from tessera.llm.words import distinct, hash_words, mix, slices, text_bytes
 from tessera.operators.joins import join_hot_keys
 from tessera.workspace import cut_lineage
 
@@ -29,7 +32,13 @@ FREQUENCY_BLOCK = 1 << 12
 HASH_BITS = 40
 TOKEN_BYTES = HASH_BITS // 8
 LINES_AT_ONCE = 1 << 19
-SETS_AT_ONCE = 1 << 16
+SETS_AT_ONCE = 1 << 14
+#: A line's place is its file and one number: the row in the higher bits, the line within the text in the lower.
+PLACE = ["file", "at"]
+NEAR = ["near_file", "near_at"]
+LINE_BITS = 31
+#: So many candidates of a line are kept for each word; lines that need more of them look for them again.
+KEPT_CANDIDATES = 16
 #: Lines that meet on one word are split into blocks of about so many.
 BLOCK_LINES = 4096
 #: Blocks for a word of each class of rarity.
@@ -106,9 +115,10 @@ def _read_lines(texts: pa.Array) -> pa.Array:
         nodes[worded] = np.add.reduceat(mix(tokens + np.uint64(1)), edges[worded])
     fresh = worded[np.sort(np.unique(nodes[worded], return_index=True)[1])]
     raw = tokens.view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES].tobytes()
-    blobs = pa.array([raw[edges[i] * TOKEN_BYTES : edges[i + 1] * TOKEN_BYTES] for i in fresh.tolist()], pa.binary())
-    sets = pa.StructArray.from_arrays([pa.array(nodes[fresh].view(np.int64)), blobs], names=["node", "tokens"])
     of_text = np.searchsorted(starts, bounds, "left")
+    line = fresh - of_text[np.searchsorted(of_text, fresh, "right") - 1]
+    blobs = pa.array([raw[edges[i] * TOKEN_BYTES : edges[i + 1] * TOKEN_BYTES] for i in fresh.tolist()], pa.binary())
+    sets = pa.StructArray.from_arrays([pa.array(line), blobs], names=["line", "tokens"])
     lists = [
         pa.ListArray.from_arrays(pa.array(of_text, pa.int32()), pa.array(nodes.view(np.int64), mask=sizes == 0)),
         pa.ListArray.from_arrays(pa.array(np.searchsorted(fresh, of_text), pa.int32()), sets),
@@ -116,6 +126,15 @@ def _read_lines(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(lists, names=["nodes", "sets"])
 
 
+def _read_documents(batches):
+    """The lines of a few megabytes of documents at a time."""
+    for batch in batches:
+        for first, last in slices(batch["text"]):
+            part = batch.slice(first, last - first)
+            lines = _read_lines(part["text"])
+            yield pa.RecordBatch.from_arrays([*part.columns[:3], *lines.flatten()], names=["id", "file", "row", "nodes", "sets"])
+
+
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Words of stored sets, and each set's bounds among them."""
     blobs = column.to_pylist()
@@ -125,52 +144,84 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return wide.view(np.uint64).ravel(), np.concatenate(([0], np.cumsum([len(b) // TOKEN_BYTES for b in blobs], dtype=np.int64)))
 
 
-def _entries(batches, rarity: np.ndarray, threshold: float):
-    """One row for each line and each word on which it can meet a similar line."""
+def _place_key(file: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return mix(file.view(np.uint64) + mix(at.view(np.uint64)))
+
+
+def _entries(batches, rarity: np.ndarray, threshold: float, asked_places: np.ndarray | None = None, cells: np.ndarray | None = None):
+    """One row for each line and each word on which it can meet a similar line.
+
+    Without ``asked_places``, a bit table, matches are asked for all lines.  With it, the
+    entries of other lines are kept only where they fall into the bit table ``cells``.
+    """
     for batch in (whole.slice(i, SETS_AT_ONCE) for whole in batches for i in range(0, len(whole), SETS_AT_ONCE)):
-        nodes = batch["node"].to_numpy()
+        file, at = batch["file"].to_numpy(), batch["at"].to_numpy()
+        asked = np.ones(len(at), bool) if asked_places is None else may_hold(asked_places, _place_key(file, at))
+        if asked_places is not None and cells is None:
+            batch, file, at, asked = batch.filter(pa.array(asked)), file[asked], at[asked], asked[asked]
         tokens, bounds = _tokens(batch["tokens"])
         sizes = np.diff(bounds)
-        ranks = np.repeat(np.arange(len(nodes), dtype=np.uint64), sizes) << np.uint64(8) | rarity[_entry_of(tokens)]
+        ranks = np.repeat(np.arange(len(at), dtype=np.uint64), sizes) << np.uint64(8) | rarity[_entry_of(tokens)]
         ranked = np.sort(ranks << _SHIFT | tokens)  # within each line from rare to frequent
         tokens, classes = ranked & _TOKEN, (ranked >> _SHIFT).astype(np.uint8)
-        bits = np.zeros((2, len(nodes)), np.uint64)
+        bits = np.zeros((2, len(at)), np.uint64)
         if len(tokens):
             hashes = mix(tokens)
             bit, half = np.uint64(1) << (hashes & np.uint64(63)), hashes >> np.uint64(63)
             bits = np.stack([np.bitwise_or.reduceat(np.where(half == h, bit, np.uint64(0)), bounds[:-1]) for h in (0, 1)])
-        prefix = np.where(sizes * threshold > sizes - 1 + 1e-9, 0, sizes - np.ceil(sizes * threshold - 1e-9).astype(np.int64) + 1)
-        prefix = np.where((prefix == 0) & ((sizes + 1) * threshold <= sizes + 1e-9), 1, prefix)  # may still lie inside a longer line
-        row = np.repeat(np.arange(len(nodes)), prefix)
+        prefix = sizes - np.ceil(sizes * threshold - 1e-9).astype(np.int64) + 1
+        row = np.repeat(np.arange(len(at)), prefix)
         place = np.arange(len(row)) - np.repeat(np.cumsum(prefix) - prefix, prefix)
         token = tokens[bounds[row] + place]
         blocks = _BLOCKS[classes[bounds[row] + place]]
         copy = np.repeat(np.arange(len(row)), blocks)
         other = np.arange(len(copy)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
         row, place, token, blocks = row[copy], place[copy], token[copy], blocks[copy]
-        side = (mix(nodes.view(np.uint64)[row]) % blocks.astype(np.uint64)).astype(np.int64)
+        side = (_place_key(file, at)[row] % blocks.astype(np.uint64)).astype(np.int64)
         pair = np.minimum(side, other) * blocks + np.maximum(side, other)
         cell = mix(token + mix(pair.astype(np.uint64)))
-        shape = (sizes[row] << 24 | place) << 1 | (side != other)
-        columns = [cell.view(np.int64), shape, nodes[row], bits[0, row].view(np.int64), bits[1, row].view(np.int64), side.astype(np.int32)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["cell", "shape", "node", "bits", "more_bits", "side"])
-
-
-def _candidates(batches, threshold: float):
-    """Pairs of lines that length, place of the shared word and bitmaps do not rule out."""
+        if cells is not None:
+            kept = may_hold(cells, cell)
+            cell, row, place, side, other = cell[kept], row[kept], place[kept], side[kept], other[kept]
+        shape = sizes[row] << 33 | place << 3 | asked[row].astype(np.int64) << 2 | (side > other) << 1 | (side != other)
+        columns = [cell.view(np.int64), shape, file[row], at[row], bits[0, row].view(np.int64), bits[1, row].view(np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["cell", "shape", *PLACE, "bits", "more_bits"])
+
+
+def _earlier_candidates(table: pa.Table, threshold: float):
+    """Positions of asked lines and of earlier lines that length, shared word and bitmaps do not rule out, with the distance of the bitmaps."""
+    cells, shape, file, at = (table[c].to_numpy() for c in ("cell", "shape", *PLACE))
+    bits, more = (table[c].to_numpy().view(np.uint64) for c in ("bits", "more_bits"))
+    across, upper, asked, place, sizes = shape & 1 == 1, shape >> 1 & 1, shape >> 2 & 1 == 1, shape >> 3 & 0x3FFFFFFF, shape >> 33
+    for a, b in neighbours(cells, np.floor(sizes / threshold + 1e-9), sizes):
+        total = sizes[a] + sizes[b]
+        needed = np.ceil(threshold / (1 + threshold) * total - 1e-9)
+        possible = np.minimum(sizes[a] - place[a], sizes[b] - place[b]) >= needed
+        possible &= ~across[a] | (upper[a] != upper[b])
+        a, b, slack = a[possible], b[possible], (total - 2 * needed)[possible]
+        distance = np.bitwise_count(bits[a] ^ bits[b]).astype(np.int64) + np.bitwise_count(more[a] ^ more[b])
+        a, b, distance = (x[distance <= slack] for x in (a, b, distance))
+        ordered = (file[a] < file[b]) | ((file[a] == file[b]) & (at[a] < at[b]))
+        later, earlier = np.where(ordered, b, a), np.where(ordered, a, b)
+        yield later[asked[later]], earlier[asked[later]], distance[asked[later]]
+
+
+def _candidates(batches, threshold: float, most: float = np.inf):
+    """Asked lines with earlier candidates: all, or about the ``most`` closest of a group, with ``more`` where others were left out."""
     for table in whole_groups(batches, "cell"):
-        cells, shape, nodes, side = (table[c].to_numpy() for c in ("cell", "shape", "node", "side"))
-        bits, more = (table[c].to_numpy().view(np.uint64) for c in ("bits", "more_bits"))
-        across, place, sizes = shape & 1 == 1, shape >> 1 & 0xFFFFFF, shape >> 25
-        for a, b in neighbours(cells, np.floor(sizes / threshold + 1e-9), sizes):
-            total = sizes[a] + sizes[b]
-            needed = np.ceil(threshold / (1 + threshold) * total - 1e-9)
-            possible = np.minimum(sizes[a] - place[a], sizes[b] - place[b]) >= needed
-            possible &= (nodes[a] != nodes[b]) & (~across[a] | (side[a] != side[b]))
-            a, b, slack = a[possible], b[possible], (total - 2 * needed)[possible]
-            possible = np.bitwise_count(bits[a] ^ bits[b]).astype(np.int64) + np.bitwise_count(more[a] ^ more[b]) <= slack
-            low, high = np.minimum(nodes[a], nodes[b])[possible], np.maximum(nodes[a], nodes[b])[possible]
-            yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], names=["a", "b"])
+        file, at = (table[c].to_numpy() for c in PLACE)
+        n = len(at)
+        seen = np.zeros(n, np.int64)
+        for later, earlier, distance in _earlier_candidates(table, threshold):
+            # Equally close lines take different partners, so that none of a large group is everyone's partner.
+            order = np.lexsort(((earlier - later) % n, distance, later))
+            later, earlier, distance = later[order], earlier[order], distance[order]
+            rank = np.arange(len(later)) - np.searchsorted(later, later)
+            kept = (seen[later] + rank < most) | (rank == 0)
+            seen += np.bincount(later, minlength=n)
+            later, earlier, distance = later[kept], earlier[kept], distance[kept]
+            columns = [file[later], at[later], file[earlier], at[earlier], distance, seen[later] > most]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[*PLACE, *NEAR, "distance", "more"])
 
 
 def _verify(left: pa.Array, right: pa.Array, threshold: float) -> pa.Array:
@@ -182,26 +233,65 @@ def _verify(left: pa.Array, right: pa.Array, threshold: float) -> pa.Array:
     return pa.array(shared >= threshold * (np.diff(a_bounds) + np.diff(b_bounds) - shared) - 1e-9)
 
 
-def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of different line sets whose Jaccard similarity reaches the threshold."""
-    rarity = _rarity(word_frequencies(sets))
-    entries = sets.mapInArrow(lambda b: _entries(b, rarity, threshold), "cell bigint, shape bigint, node bigint, bits bigint, more_bits bigint, side int")
-    pairs = entries.repartition("cell").sortWithinPartitions("cell", "shape").mapInArrow(lambda b: _candidates(b, threshold), "a bigint, b bigint")
-    pairs = cut_lineage(pairs.distinct(), "line_pairs")
-    table = bit_table(pairs.select("a").union(pairs.select("b")))
+def _key_of(file: str, at: str) -> Column:
+    """One number for a place."""
+
+    @F.arrow_udf("bigint")
+    def key(files: pa.Array, ats: pa.Array) -> pa.Array:
+        return pa.array(_place_key(files.to_numpy(), ats.to_numpy()).view(np.int64))
+
+    return key(file, at)
 
-    @F.arrow_udf("boolean")
-    def wanted(nodes: pa.Array) -> pa.Array:
-        return pa.array(may_hold(table, nodes.to_numpy()))
+
+def _ends(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of all lines in ``pairs``, and few others."""
+    ends = bit_table(pairs.select(_key_of(*PLACE)).union(pairs.select(_key_of(*NEAR))))
+
+    def chosen(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(ends, _place_key(batch["file"].to_numpy(), batch["at"].to_numpy()))))
+
+    return cut_lineage(sets.mapInArrow(chosen, sets.schema), "paired_lines")
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``pairs`` with ``similar``: whether the Jaccard similarity of the whole sets reaches the threshold."""
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         return _verify(left, right, threshold)
 
-    chosen = sets.where(wanted("node")).dropDuplicates(["node"])
-    both = join_hot_keys(pairs, chosen.select(F.col("node").alias("a"), F.col("tokens").alias("left")), ["a"])
-    both = join_hot_keys(both, chosen.select(F.col("node").alias("b"), F.col("tokens").alias("right")), ["b"])
-    return both.where(similar("left", "right")).select("a", "b")
+    both = join_hot_keys(pairs, sets.select(*PLACE, F.col("tokens").alias("left")), PLACE)
+    both = join_hot_keys(both, sets.select(F.col("file").alias("near_file"), F.col("at").alias("near_at"), F.col("tokens").alias("right")), NEAR)
+    return both.withColumn("similar", similar("left", "right")).drop("left", "right")
+
+
+def _lines_with_earlier_match(sets: DataFrame, threshold: float) -> DataFrame:
+    """Places of the lines whose set is similar to that of an earlier line."""
+    rarity = _rarity(word_frequencies(sets))
+
+    def entries(*tables: np.ndarray) -> DataFrame:
+        return sets.mapInArrow(lambda b: _entries(b, rarity, threshold, *tables), "cell bigint, shape bigint, file bigint, at bigint, bits bigint, more_bits bigint")
+
+    def candidates(met: DataFrame, most: float) -> DataFrame:
+        met = met.repartition("cell").sortWithinPartitions("cell", "shape")
+        pairs = met.mapInArrow(lambda b: _candidates(b, threshold, most), "file bigint, at bigint, near_file bigint, near_at bigint, distance bigint, more boolean")
+        return cut_lineage(pairs.groupBy(*PLACE, *NEAR).agg(F.min("distance").alias("distance"), F.bool_or("more").alias("more")), "line_pairs")
+
+    pairs = candidates(entries(), KEPT_CANDIDATES)
+    paired = _ends(pairs, sets)
+    closest = pairs.groupBy(*PLACE).agg(F.min(F.struct("distance", *NEAR)).alias("best"), F.bool_or("more").alias("more"))
+    checked = cut_lineage(_compared(closest.select(*PLACE, "best.near_file", "best.near_at", "more"), paired, threshold).select(*PLACE, "similar", "more"), "closest_lines")
+    others = pairs.join(checked.where("not similar").select(*PLACE), PLACE)
+    found = cut_lineage(checked.where("similar").select(*PLACE).union(_compared(others, paired, threshold).where("similar").select(*PLACE)).distinct(), "found_lines")
+
+    left_open = checked.where("more and not similar").join(found, PLACE, "left_anti")
+    if left_open.isEmpty():
+        return found
+    asked = bit_table(left_open.select(_key_of(*PLACE)))
+    cells = bit_table(entries(asked).select("cell"))
+    rest = candidates(entries(asked, cells), np.inf)
+    return found.union(_compared(rest, _ends(rest, sets), threshold).where("similar").select(*PLACE)).distinct()
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
@@ -214,24 +304,21 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     place), ``n_lines``, ``n_removed`` and ``removed`` (line numbers from 0).  A null or
     empty text has no lines.
     """
-    docs = from_files(docs)
-
-    @F.arrow_udf("struct<nodes: array<bigint>, sets: array<struct<node: bigint, tokens: binary>>>")
-    def read(texts: pa.Array) -> pa.Array:
-        return in_slices(_read_lines, texts)
-
-    place = [F.col(FILE).alias("file"), F.col(ROW).alias("row")]
-    lines = cut_lineage(docs.select(F.col(id_col).alias("id"), *place, read(F.col(text_col)).alias("lines")).select("id", "file", "row", "lines.*"), "lines")
-    links = cut_lineage(_similar_sets(lines.select(F.inline("sets")), threshold), "line_links")
-
-    each = lines.select(F.xxhash64("file").alias("file"), "row", F.posexplode("nodes").alias("line", "node")).where("node is not null")
-    first = each.groupBy("node").agg(F.min(F.struct("file", "row", "line")).alias("first"))
-    ends = links.join(first.withColumnsRenamed({"node": "a", "first": "first_a"}), "a").join(first.withColumnsRenamed({"node": "b", "first": "first_b"}), "b")
-    later = ends.select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("node")).distinct().withColumn("later", F.lit(True))
-    known = join_hot_keys(each, first.join(later, "node", "left"), ["node"])
-    goes = F.col("later").isNotNull() | (F.struct("file", "row", "line") != F.col("first"))
-    removed = known.where(goes).groupBy("file", "row").agg(F.array_sort(F.collect_list("line")).alias("removed"))
-    whole = lines.select(F.col("id").alias(id_col), F.xxhash64("file").alias("file"), "row", F.size("nodes").alias("n_lines"))
+    docs = from_files(docs).select(F.col(id_col).alias("id"), F.xxhash64(FILE).alias("file"), F.col(ROW).alias("row"), F.col(text_col).alias("text"))
+    read = StructType([*docs.schema.fields[:3], *StructType.fromDDL("nodes array<bigint>, sets array<struct<line: bigint, tokens: binary>>").fields])
+    lines = cut_lineage(docs.mapInArrow(_read_documents, read), "lines")
+
+    def at(line: str) -> Column:
+        return F.shiftleft("row", LINE_BITS).bitwiseOR(F.col(line)).alias("at")
+
+    sets = lines.select("file", "row", F.inline("sets")).select("file", at("line"), "tokens")
+    similar = _lines_with_earlier_match(sets, threshold)
+    each = lines.select("file", "row", F.posexplode("nodes").alias("line", "node")).where("node is not null").select("file", at("line"), "node")
+    first = each.groupBy("node").agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    equal = join_hot_keys(each, first, ["node"]).where(F.struct(*PLACE) != F.col("first")).select(*PLACE)
+    goes = similar.union(equal).select("file", F.shiftright("at", LINE_BITS).alias("row"), F.col("at").bitwiseAND((1 << LINE_BITS) - 1).cast("int").alias("line"))
+    removed = goes.groupBy("file", "row").agg(F.array_sort(F.collect_set("line")).alias("removed"))
+    whole = lines.select(F.col("id").alias(id_col), "file", "row", F.size("nodes").alias("n_lines"))
     removed_lines = F.coalesce("removed", F.array().cast("array<int>"))
     return whole.join(removed, ["file", "row"], "left").select(id_col, "file", "row", "n_lines", F.size(removed_lines).alias("n_removed"), removed_lines.alias("removed"))
 

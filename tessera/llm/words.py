@@ -9,7 +9,7 @@ words, which bounds the memory however long a text is.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -73,14 +73,19 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def in_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
-    """Apply a row-wise function to a few megabytes of texts at a time, which bounds its working memory."""
+def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Cut a column into runs of whole texts of a few megabytes."""
     _, bounds = text_bytes(texts)
-    first, parts = 0, []
+    first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + COLUMN_BYTES, "right")) - 1)
-        parts.append(function(texts[first:last]))
+        yield first, last
         first = last
+
+
+def in_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    """Apply a row-wise function to a few megabytes of texts at a time, which bounds its working memory."""
+    parts = [function(texts[first:last]) for first, last in slices(texts)]
     return pa.concat_arrays(parts) if parts else function(texts)
 
 

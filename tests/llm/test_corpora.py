@@ -177,6 +177,22 @@ def test_repeated_lines_against_all_pairs(spark, no_docs):
     assert line_dedup.repeated_lines(no_docs).count() == 0
 
 
+def test_repeated_lines_whose_closest_candidate_is_not_similar(spark):
+    """Made-up lines at and around the threshold, in which many candidates fail the exact comparison."""
+    random.seed(12)
+    base = [f"w{i}" for i in range(40)]
+    lines = []
+    for _ in range(300):
+        kept = random.sample(base, random.randrange(32, 41))
+        lines.append(" ".join([*kept, *(f"v{random.randrange(12)}" for _ in range(random.randrange(8)))]))
+    frame = spark.createDataFrame([(i, "\n".join(lines[i * 3 : i * 3 + 3])) for i in range(100)], "doc_id long, text string").coalesce(1)
+    sets = [set(line.split()) for line in lines]
+    expected = [any(len(a & b) >= 0.9 * len(a | b) for b in sets[:i]) for i, a in enumerate(sets)]
+    got = {r.doc_id: r.removed for r in line_dedup.repeated_lines(frame, threshold=0.9).collect()}
+    assert [n in got[i] for i in range(100) for n in range(3)] == expected
+    assert 50 < sum(expected) < 290
+
+
 def test_toxicity_on_held_out_texts_and_neutral_mentions(spark):
     """Made-up insults in made-up texts; one group is mentioned mostly in the toxic ones."""
     texts, toxic = [], []
