@@ -1,16 +1,15 @@
 """Mix sources in the proportions of target weights.
 
-Each source is a queue of blocks of equal size.  Block k of a source of weight w
-is released at k / w and due at (k + 1) / w; giving every slot to the released
-block that is due first keeps each source within one block of its share at
-every moment.  With weights rounded to whole slots of a period, the schedule
-repeats, so one period is computed and each row finds its slot by arithmetic.
+Think of all sources as flowing at once, each at the speed of its weight; when one
+runs out, the others go on in the same proportions.  A block may get a slot as soon
+as its source's flow reaches it, and is due when the flow has passed it.  Giving every
+slot to the waiting block that is due first keeps each source within one block of
+its flow at every moment, however long the schedule is.
 """
 
 from __future__ import annotations
 
 import heapq
-from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -21,57 +20,47 @@ from tessera.operators.joins import join_hot_keys
 from tessera.workspace import cut_lineage
 
 BLOCK_BYTES = 1 << 16
-PERIOD_SLOTS = 2000
 RUN_ROWS = 4096
-
-
-def quotas(weights: np.ndarray, period: int) -> np.ndarray:
-    """Slots of each source in a period: proportional, at least one, and ``period`` in all."""
-    share = weights / weights.sum() * (period - len(weights))
-    slots = np.floor(share).astype(int)
-    slots[np.argsort(slots - share, kind="stable")[: period - len(weights) - slots.sum()]] += 1
-    return slots + 1
-
-
-def schedule_period(slots: np.ndarray) -> list[np.ndarray]:
-    """Earliest deadline first over one period: for each source, the slots its blocks get."""
-    period = int(slots.sum())
-    releases: list[list[tuple[int, int]]] = [[] for _ in range(period)]
-    for source, count in enumerate(slots.tolist()):
-        for k in range(count):
-            releases[k * period // count].append((-(-(k + 1) * period // count), source))
-    waiting: list[tuple[int, int]] = []
-    given: list[list[int]] = [[] for _ in slots]
-    for slot, released in enumerate(releases):
-        for block in released:
-            heapq.heappush(waiting, block)
-        given[heapq.heappop(waiting)[1]].append(slot)
-    return [np.array(g) for g in given]
-
-
-@dataclass(frozen=True)
-class Phase:
-    """A stretch of the schedule with the same sources: where it starts, and each source's first block and slots."""
-
-    start: int
-    first_block: dict[int, int]
-    slots: dict[int, np.ndarray]
-    period: int
-
-
-def plan_phases(blocks: np.ndarray, weights: np.ndarray, period: int = PERIOD_SLOTS) -> list[Phase]:
-    """Schedule all blocks: whenever a source runs out, the others go on in the same proportions."""
-    done, start, phases = np.zeros(len(blocks), np.int64), 0, []
-    while (active := np.flatnonzero(done < blocks)).size:
-        length = max(period, 4 * len(active))
-        given = schedule_period(quotas(weights[active], length))
-        phases.append(Phase(start, {int(s): int(done[s]) for s in active}, {int(s): g for s, g in zip(active, given, strict=True)}, length))
-        last = blocks[active] - done[active] - 1
-        ends = [n // len(g) * length + int(g[n % len(g)]) + 1 for n, g in zip(last.tolist(), given, strict=True)]
-        end = min(ends)
-        done[active] += [end // length * len(g) + int(np.searchsorted(g, end % length)) for g in given]
-        start += end
-    return phases
+#: So many slots are given at a time.
+SLOTS_AT_ONCE = 1 << 18
+#: Times closer than this to a whole slot count as whole.
+ROUNDING = 1e-6
+
+
+def schedule(blocks: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+    """For each source, the slots that its blocks get; sources without a positive weight come last."""
+    weights = np.where(weights > 0, weights, 1e-9 * np.min(weights[weights > 0], initial=1))
+    ends = blocks / weights
+    order = np.argsort(ends)
+    # Each source flows from 0 to its end; `times` are the slots filled by all sources up to each end.
+    later = np.append(np.cumsum(weights[order][::-1])[::-1][1:], 0)[: len(blocks)]
+    flow, times = np.append(0, ends[order]), np.append(0, np.cumsum(blocks[order]) + ends[order] * later)
+
+    total = int(blocks.sum())
+    owner = np.zeros(total, np.int32)
+    released = np.zeros(len(blocks), np.int64)
+    waiting: list[int] = []
+    for start in range(0, total, SLOTS_AT_ONCE):
+        stop = min(start + SLOTS_AT_ONCE, total)
+        reached = np.minimum(np.ceil(weights * np.interp(stop, times, flow) - ROUNDING).astype(np.int64), blocks)
+        count = reached - released
+        source = np.repeat(np.arange(len(blocks)), count)
+        block = np.arange(len(source)) + np.repeat(reached - np.cumsum(count), count)
+        release = np.floor(np.interp(block / weights[source], flow, times) + ROUNDING)
+        due = np.ceil(np.interp((block + 1) / weights[source], flow, times) - ROUNDING).astype(np.int64)
+        by_release = np.argsort(release, kind="stable")
+        releases, entries = release[by_release].tolist(), (due * len(blocks) + source)[by_release].tolist()
+        at, given = 0, []
+        for slot in range(start, stop):
+            while at < len(entries) and (releases[at] <= slot or not waiting):
+                heapq.heappush(waiting, entries[at])
+                at += 1
+            given.append(heapq.heappop(waiting) % len(blocks))
+        for entry in entries[at:]:
+            heapq.heappush(waiting, entry)
+        owner[start:stop] = given
+        released = reached
+    return np.split(np.argsort(owner, kind="stable"), np.cumsum(blocks))[:-1]
 
 
 def _sized_runs(rows: DataFrame) -> DataFrame:
@@ -93,19 +82,17 @@ def _mixed(docs: DataFrame, weights: dict[str, float] | None, source_col: str, t
     totals = runs.groupBy("__key").agg(F.first("source").alias("source"), F.sum("bytes").alias("bytes")).orderBy("source").collect()
     blocks = np.array([-(-r.bytes // block_bytes) for r in totals], np.int64)
     target = np.array([(weights or {}).get(r.source, r.bytes**0.5) for r in totals], float)
-    phases = plan_phases(blocks, target)
+    slots = _slot(dict(zip((r["__key"] for r in totals), schedule(blocks, target), strict=True)))
 
     inside = Window.partitionBy("__key", "__file", "__run").orderBy("__row")
     begin = F.col("before") + F.sum("__size").over(inside) - F.col("__size")
     placed = join_hot_keys(rows.drop("__path", "__source"), runs.select("__key", "__file", "__run", "before"), ["__key", "__file", "__run"]).withColumn("__begin", begin)
     placed = placed.withColumn("block", F.floor(F.col("__begin") / block_bytes))
-    slots = _slot(phases, [r["__key"] for r in totals])
     return placed.select("__doc", "block", slots(F.col("__key"), F.col("block")).alias("slot"), F.pmod("__begin", F.lit(block_bytes)).alias("offset"))
 
 
-def _slot(phases: list[Phase], keys: list[int]):
+def _slot(slots: dict[int, np.ndarray]):
     """A function of a source's key and a block number that gives the block's slot."""
-    by_key = {key: [(p.first_block[i], p.start, p.period, p.slots[i]) for p in phases if i in p.slots] for i, key in enumerate(keys)}
 
     @F.pandas_udf("bigint")
     def slot(key, block):
@@ -115,13 +102,7 @@ def _slot(phases: list[Phase], keys: list[int]):
         keys_here, number = np.unique(key.to_numpy(), return_inverse=True)
         for i, k in enumerate(keys_here.tolist()):
             at = np.flatnonzero(number == i)
-            wanted = block.to_numpy()[at]
-            phase = np.searchsorted([first for first, *_ in by_key[k]], wanted, "right") - 1
-            for p in np.unique(phase):
-                first, start, period, slots = by_key[k][p]
-                mine = phase == p
-                n = wanted[mine] - first
-                out[at[mine]] = start + n // len(slots) * period + slots[n % len(slots)]
+            out[at] = slots[k][block.to_numpy()[at]]
         return pd.Series(out)
 
     return slot
@@ -133,10 +114,11 @@ def mix_sources(
 ) -> DataFrame:
     """The columns ``keep`` of every row with its ``block``, ``slot`` and ``offset`` in the mixed order.
 
-    Sorting by ``slot`` and ``offset`` mixes the sources: until the first source runs
-    out, each has had its share of blocks to within one block after every slot.  A
-    row belongs to the block in which it begins.  Sources are a configuration-sized
-    set: their totals and the schedule pass through the driver.  ``weights`` name
+    Sorting by ``slot`` and ``offset`` mixes the sources: after every slot, each has had
+    its share of blocks to within one block.  When a source runs out, the others share
+    its slots in proportion to their weights.  A row belongs to the block in which it
+    begins.  Sources are a configuration-sized set: their totals and the schedule, one
+    number for each block, pass through the driver.  ``weights`` name
     the target share of each source; a source without one, and every source if
     there are none, weighs the square root of its size.  A null source is a source
     of its own; a null text has one byte.

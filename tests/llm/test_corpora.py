@@ -85,22 +85,52 @@ def test_matching_statistics_against_brute_force():
         assert length == max((n for n in range(1, min(i + 1, 30) + 1) if tuple(text[i + 1 - n : i + 1]) in runs), default=0)
 
 
-def test_mixing_stays_within_one_block():
-    weights = np.array([0.5, 0.3, 0.15, 0.05])
-    slots = mixing.quotas(weights, 400)
-    given = mixing.schedule_period(slots)
-    for t in range(1, 401):
-        assert all(abs(np.searchsorted(g, t) - t * n / 400) < 1 for g, n in zip(given, slots, strict=True))
-    blocks = np.array([40, 300, 7, 0])
-    phases = mixing.plan_phases(blocks, weights, 400)
-    by_source = [[(p.first_block[s], p) for p in phases if s in p.slots] for s in range(4)]
-    taken = []
-    for s, n in enumerate(blocks):
-        for b in range(n):
-            first, p = [x for x in by_source[s] if x[0] <= b][-1]
-            k = b - first
-            taken.append(p.start + k // len(p.slots[s]) * p.period + int(p.slots[s][k % len(p.slots[s])]))
-    assert sorted(taken) == list(range(blocks.sum()))
+def shares(blocks, weights):
+    """Blocks that each source should have had after every slot, if all flow at the speed of their weights."""
+    had = np.zeros(len(blocks))
+    yield had.copy()
+    for _ in range(int(blocks.sum())):
+        left = 1.0
+        while left > 1e-9:
+            speed = np.where(had < blocks - 1e-7, weights, 0)
+            speed = speed / speed.sum()
+            step = min(left, np.min((blocks - had)[speed > 0] / speed[speed > 0]))
+            had += step * speed
+            left -= step
+        yield had.copy()
+
+
+@pytest.mark.parametrize("sources", [4, 20, 500])
+def test_mixing_stays_within_one_block(sources, monkeypatch):
+    """One source has a third of all bytes; the schedule is made in many pieces."""
+    monkeypatch.setattr(mixing, "SLOTS_AT_ONCE", 1000)
+    if sources == 4:
+        blocks, weights = np.array([40, 300, 7, 0]), np.array([0.5, 0.3, 0.15, 0.05])
+    else:
+        blocks = np.random.default_rng(sources).integers(1, 24_000 // sources, sources)
+        blocks[7] = blocks.sum() // 2
+        weights = blocks**0.5
+    slots = mixing.schedule(blocks, weights)
+    assert [len(s) for s in slots] == blocks.tolist()
+    assert sorted(np.concatenate(slots).tolist()) == list(range(blocks.sum()))
+    owner = np.zeros(blocks.sum(), int)
+    for source, mine in enumerate(slots):
+        assert (np.diff(mine) > 0).all()
+        owner[mine] = source
+    given = np.zeros(sources)
+    for slot, share in enumerate(shares(blocks, weights)):
+        assert np.abs(given - share).max() < 1 + 1e-6
+        if slot < len(owner):
+            given[owner[slot]] += 1
+
+
+def test_mixing_follows_the_given_weights():
+    """A target of a third stays a third beside hundreds of sources; a source of weight 0 comes last."""
+    blocks, weights = np.full(501, 1000), np.append(np.full(500, 2 / 3 / 499), 0)
+    weights[0] = 1 / 3
+    slots = mixing.schedule(blocks, weights)
+    assert np.abs(np.searchsorted(slots[0], np.arange(3000)) - np.arange(3000) / 3).max() < 1 + 1e-6
+    assert slots[500].min() >= 500 * 1000 - 1
 
 
 def test_mixing_keeps_every_row_and_column(docs, no_docs):
