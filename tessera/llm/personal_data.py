@@ -16,7 +16,20 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]){11,30}(?![0-9A-Za-z])")
+IBAN = re.compile(r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?= ?[0-9A-Z])")
+#: Characters of an account number in each country that has fixed them.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+        26: "IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+#: What follows the first four characters, by the length of the whole number; None where no length is fixed.
+IBAN_REST = {n: re.compile(rf"(?: ?[0-9A-Z]){{{n - 4 if n else '11,30'}}}(?![0-9A-Za-z])") for n in {None, *IBAN_LENGTHS.values()}}
 SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
 CONTEXT_CHARS = 60
@@ -54,11 +67,6 @@ def _is_phone(text: str) -> bool:
     return 9 <= len(_digits(text)) <= 15
 
 
-def _is_iban(text: str) -> bool:
-    account = text.replace(" ", "")
-    return len(account) <= 34 and mod_97(account)
-
-
 def emails(text: str) -> Iterator[tuple[int, int]]:
     """Addresses from left to right; each @ sign is extended both ways, so that texts without one cost nothing."""
     at, free = text.find("@"), 0
@@ -73,6 +81,16 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def account_numbers(text: str) -> Iterator[tuple[int, int]]:
+    """Valid international account numbers, each as long as its country has them, whatever words or numbers follow."""
+    free = 0
+    for head in IBAN.finditer(text):
+        rest = IBAN_REST[IBAN_LENGTHS.get(head[0][:2])].match(text, head.end()) if head.start() >= free else None
+        if rest and mod_97((head[0] + rest[0]).replace(" ", "")):
+            free = rest.end()
+            yield head.start(), free
+
+
 def _matches(pattern: re.Pattern, valid: Callable[[str], bool]) -> Callable[[str], Iterator[tuple[int, int]]]:
     return lambda text: (m.span() for m in pattern.finditer(text) if valid(m[0]))
 
@@ -92,7 +110,7 @@ KINDS = (
     Kind("ip", _matches(IP, _is_ip), 0.6, ("ip", "address", "host", "server")),
     Kind("card", _matches(CARD, _is_card), 0.7, ("card", "credit", "visa", "payment")),
     Kind("phone", _matches(PHONE, _is_phone), 0.7, ("phone", "call", "tel", "mobile", "fax")),
-    Kind("iban", _matches(IBAN, _is_iban), 0.8, ("iban", "account", "bank", "konto")),
+    Kind("iban", account_numbers, 0.8, ("iban", "account", "bank", "konto")),
     Kind("ssn", _matches(SSN, bool), 0.4, ("ssn", "social security", "tax")),
 )
 

@@ -252,6 +252,21 @@ def test_personal_data_spans():
     assert personal_data.personal_spans("7" * 200_000) == []
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", ["DE89 3704 0044 0532 0130 00"]),
+        ("DE89370400440532013000 EUR 50", ["DE89370400440532013000"]),
+        ("REF AB12 DE89370400440532013000 GB82 WEST 1234 5698 7654 32 NO93 8601 1117 947 OK", ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"]),
+        ("DE89 3704 0044 0532 0130 01 BIC, DE89370400440532013000EUR, DE89 3704", []),
+        ("ZZ33 1234 5678 9012 345", ["ZZ33 1234 5678 9012 345"]),
+    ],
+)
+def test_account_numbers_before_other_words(text, expected):
+    """Made-up and published sample numbers; no country ZZ has fixed a length."""
+    assert [text[s["start"] : s["end"]] for s in personal_data.personal_spans(text) if s["kind"] == "iban"] == expected
+
+
 def test_personal_data_report(docs, no_docs):
     rows = personal_data.personal_data_report(docs).collect()
     assert len(rows) == docs.count() and {r.base_sha256 for r in rows} == {hashlib.sha256(b"").hexdigest()}
