@@ -56,10 +56,11 @@ def contained_items(docs: DataFrame, items: DataFrame, item_col: str = "item_id"
     """One row for each row of ``docs`` and each item it contains.
 
     An item is contained when the document holds at least ``threshold`` of its
-    distinct five-word shingles.  Returns the columns ``keep`` of the document,
-    the item's id, ``n_shingles`` of the item and ``containment``.  Items and
-    documents without words match nothing; null ids are carried along, and
-    repeated rows each give their own matches.
+    distinct five-word shingles.  An item of fewer than five words is one shingle by
+    itself, so only texts of exactly its words contain it.  Returns the columns
+    ``keep`` of the document, the item's id, ``n_shingles`` of the item and
+    ``containment``.  Items and documents without words match nothing; null ids are
+    carried along, and repeated rows each give their own matches.
     """
     items = items.select(F.col(item_col).alias("__item"), shingles(F.col(item_text)).alias("shingles")).where(F.size("shingles") > 0)
     size = F.size("shingles")

@@ -151,6 +151,12 @@ def test_contained_items(docs, texts, spark, no_docs):
     assert decontamination.contained_items(no_docs, frame).count() == decontamination.contained_items(docs, frame.limit(0)).count() == 0
 
 
+def test_items_under_five_words_match_only_equal_texts(spark):
+    docs = spark.createDataFrame([(1, "One, two three FOUR"), (2, "one two three four five six"), (3, "one two three")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "one two three four"), (2, "two three four five six")], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.contained_items(docs, items).collect()) == [(1, 1), (2, 2)]
+
+
 def test_shards_are_contiguous_and_balanced(spark, docs, texts, no_docs):
     many = spark.createDataFrame([(i, "é" * (i % 50)) for i in range(3000)], "doc_id long, text string").repartition(5)
     rows = sharding.shard_places(many, 7).collect()
