@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tessera.workspace import cut_lineage
 
@@ -21,3 +22,11 @@ def from_files(docs: DataFrame) -> DataFrame:
         return cut_lineage(docs, "ordered")
 
 
+def numbered_files(docs: DataFrame) -> DataFrame:
+    """For each file that ``docs`` is read from, ``file``, the hash of its path, and ``number``, its place in path order.
+
+    The small table is written, so that Spark knows its size when it joins it.
+    """
+    paths = docs.select(F.col(FILE).alias("path")).distinct()
+    number = F.row_number().over(Window.orderBy("path")).cast("long")
+    return cut_lineage(paths.select(F.xxhash64("path").alias("file"), number.alias("number")), "files")

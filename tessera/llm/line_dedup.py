@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.llm.bit_tables import bit_table, may_hold
-from tessera.llm.file_order import FILE, ROW, from_files
+from tessera.llm.file_order import FILE, ROW, from_files, numbered_files
 from tessera.llm.groups import neighbours, whole_groups
 from tessera.llm.words import distinct, hash_words, mix, slices, text_bytes
 from tessera.operators.joins import join_hot_keys
@@ -127,10 +127,12 @@ def _read_lines(texts: pa.Array) -> pa.Array:
 
 
 def _read_documents(batches):
-    """The lines of a few megabytes of documents at a time."""
+    """The lines of a few megabytes of documents at a time, each from one file: a task may read its files in any order."""
     for batch in batches:
-        for first, last in slices(batch["text"]):
-            part = batch.slice(first, last - first)
+        files = batch["file"].to_numpy()
+        edges = [0, *(np.flatnonzero(files[1:] != files[:-1]) + 1).tolist(), len(files)]
+        of_files = [batch.slice(start, end - start) for start, end in zip(edges[:-1], edges[1:], strict=True)]
+        for part in (rows.slice(first, last - first) for rows in of_files for first, last in slices(rows["text"])):
             lines = _read_lines(part["text"])
             yield pa.RecordBatch.from_arrays([*part.columns[:3], *lines.flatten()], names=["id", "file", "row", "nodes", "sets"])
 
@@ -298,15 +300,19 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """The lines of every document that repeat an earlier line of the table.
 
     A line repeats another when the Jaccard similarity of their sets of words is at
-    least ``threshold``.  Lines are compared in the order in which they stand in the table;
-    a line goes if any line before it is similar, whether that one stays or not.
-    Lines without words stay.  One row per input row: the id, ``file`` and ``row`` (its
-    place), ``n_lines``, ``n_removed`` and ``removed`` (line numbers from 0).  A null or
-    empty text has no lines.
+    least ``threshold``.  Lines are compared in the order in which they stand in the table,
+    whose files follow each other by path; a line goes if any line before it is similar,
+    whether that one stays or not.  Lines without words stay.  One row per input row: the
+    id, ``file`` (its number in that order) and ``row``, ``n_lines``, ``n_removed`` and
+    ``removed`` (line numbers from 0).  A null or empty text has no lines.
     """
-    docs = from_files(docs).select(F.col(id_col).alias("id"), F.xxhash64(FILE).alias("file"), F.col(ROW).alias("row"), F.col(text_col).alias("text"))
+    docs = from_files(docs)
+    files = numbered_files(docs)
+    docs = docs.select(F.col(id_col).alias("id"), F.xxhash64(FILE).alias("file"), F.col(ROW).alias("row"), F.col(text_col).alias("text"))
     read = StructType([*docs.schema.fields[:3], *StructType.fromDDL("nodes array<bigint>, sets array<struct<line: bigint, tokens: binary>>").fields])
-    lines = cut_lineage(docs.mapInArrow(_read_documents, read), "lines")
+    # Joined after the reading, which needs the rows of a file in their order.
+    numbered = docs.mapInArrow(_read_documents, read).join(files, "file").select("id", F.col("number").alias("file"), "row", "nodes", "sets")
+    lines = cut_lineage(numbered, "lines")
 
     def at(line: str) -> Column:
         return F.shiftleft("row", LINE_BITS).bitwiseOR(F.col(line)).alias("at")
@@ -327,7 +333,8 @@ def without_repeated_lines(docs: DataFrame, text_col: str = "text") -> DataFrame
     """``docs`` with the repeated lines taken out of the texts, all rows and columns kept."""
     docs = from_files(docs)
     removed = repeated_lines(docs.select(F.lit(0).alias("id"), F.col(text_col).alias("text")), "id").where("n_removed > 0")
-    removed = removed.select(F.col("file").alias("__file"), F.col("row").alias("__row"), F.col("removed").alias("__removed"))
+    files = numbered_files(docs).select(F.col("file").alias("__file"), F.col("number").alias("file"))
+    removed = removed.join(files, "file").select("__file", F.col("row").alias("__row"), F.col("removed").alias("__removed"))
     kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("__removed", i)), "\n")
     joined = docs.join(removed, (F.xxhash64(FILE) == F.col("__file")) & (F.col(ROW) == F.col("__row")), "left")
     return joined.withColumn(text_col, F.when(F.col("__removed").isNull(), F.col(text_col)).otherwise(kept)).drop("__file", "__row", "__removed")

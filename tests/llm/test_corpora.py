@@ -195,10 +195,24 @@ def test_similar_vectors_against_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i, _ in odd)
 
 
-def test_repeated_lines_against_all_pairs(spark, no_docs):
+def in_files(frame, files):
+    """``frame`` such that it is written to so many files, in the order of ``doc_id``."""
+    return frame.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
+
+
+@pytest.fixture
+def one_task(spark):
+    """One task reads all files of a table, the largest first."""
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)
+    yield
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_repeated_lines_against_all_pairs(spark, no_docs, one_task, files):
     line = "the quick brown fox jumps over one lazy dog today"
     texts = [f"{line}\n\n...\nshort one", None, f"{line} again\nshort one\nother words here", "", f"{line}\n{line}", "short one"]
-    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    frame = in_files(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), files)
     seen, expected = [], {}
     for i, text in enumerate(texts):
         expected[i] = []
@@ -213,7 +227,8 @@ def test_repeated_lines_against_all_pairs(spark, no_docs):
     assert line_dedup.repeated_lines(no_docs).count() == 0
 
 
-def test_repeated_lines_whose_closest_candidate_is_not_similar(spark):
+@pytest.mark.parametrize("files", [1, 9])
+def test_repeated_lines_whose_closest_candidate_is_not_similar(spark, files):
     """Made-up lines at and around the threshold, in which many candidates fail the exact comparison."""
     random.seed(12)
     base = [f"w{i}" for i in range(40)]
@@ -221,7 +236,7 @@ def test_repeated_lines_whose_closest_candidate_is_not_similar(spark):
     for _ in range(300):
         kept = random.sample(base, random.randrange(32, 41))
         lines.append(" ".join([*kept, *(f"v{random.randrange(12)}" for _ in range(random.randrange(8)))]))
-    frame = spark.createDataFrame([(i, "\n".join(lines[i * 3 : i * 3 + 3])) for i in range(100)], "doc_id long, text string").coalesce(1)
+    frame = in_files(spark.createDataFrame([(i, "\n".join(lines[i * 3 : i * 3 + 3])) for i in range(100)], "doc_id long, text string"), files)
     sets = [set(line.split()) for line in lines]
     expected = [any(len(a & b) >= 0.9 * len(a | b) for b in sets[:i]) for i, a in enumerate(sets)]
     got = {r.doc_id: r.removed for r in line_dedup.repeated_lines(frame, threshold=0.9).collect()}
