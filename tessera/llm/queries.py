@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm import decontamination, embeddings, licenses, line_dedup, mixing, near_duplicates, personal_data, sharding, token_counts, toxicity
+from tessera.llm import (
+    decontamination, embeddings, licenses, line_dedup, mixing, near_duplicates, personal_data, sharding, token_alignment, token_counts, toxicity, whitening,
+)
 from tessera.sources.tables import read_table
 
 
@@ -59,3 +61,15 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of all documents that repeat an earlier line."""
     return line_dedup.repeated_lines(read_table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_removed", "removed")
+
+
+def token_alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary in ``$TOKENIZER_DIR`` align in all documents."""
+    folder = os.environ["TOKENIZER_DIR"]
+    paths = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align_tokens(read_table(spark, data_dir, "documents"), *paths)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest whitened components of all embeddings."""
+    return whitening.whitened_components(read_table(spark, data_dir, "embeddings"))
