@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.llm import (
-    decontamination, embeddings, licenses, line_dedup, mixing, near_duplicates, personal_data, sharding, token_alignment, token_counts, toxicity, whitening,
+    decontamination, embeddings, html_extraction, licenses, line_dedup, mixing, near_duplicates, personal_data, sharding, token_alignment, token_counts, toxicity,
+    whitening,
 )
 from tessera.sources.tables import read_table
 
@@ -73,3 +74,8 @@ def token_alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strongest whitened components of all embeddings."""
     return whitening.whitened_components(read_table(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of all web pages."""
+    return html_extraction.extract_main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
