@@ -31,6 +31,10 @@ from tessera.workspace import cut_lineage
 CHUNK_BYTES = 1 << 24
 #: Rows are written in batches of about so much text.
 BATCH_BYTES = 1 << 22
+#: Ends of tokens are first compared so many at a time.
+FIRST_STRETCH = 8
+#: Texts of so many characters may hold runs of spaces that the faster call cannot handle.
+LONG_TEXT = 1 << 18
 #: How byte-level vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ALIGNED_SQL = """id bigint, chunk bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string,
@@ -83,6 +87,8 @@ def load_byte_level(path: str) -> Vocabulary:
     encoding = Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> np.ndarray:
+        if len(text) < LONG_TEXT:
+            return np.array(encoding.encode_ordinary(" " + text), np.int64)
         try:
             return encoding.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64)
         except ValueError:  # A run of millions of spaces is too long for its pattern; the other library is slower.
@@ -117,22 +123,23 @@ def load_vocabulary(path: str) -> Vocabulary:
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions in ``a`` and ``b`` of all values that both have.
 
-    Both ascend strictly and end with the same value.
+    Both hold positive 32-bit numbers, ascend strictly and end with the same value.
     """
-    packed_a, packed_b = a.astype(np.int64).tobytes(), b.astype(np.int64).tobytes()
+    packed_a, packed_b = a.astype("<u4").tobytes(), b.astype("<u4").tobytes()
     list_a, list_b = a.tolist(), b.tolist()
     starts_a, starts_b, lengths = [], [], []
     i = j = 0
     while i < len(list_a):
         starts_a.append(i)
         starts_b.append(j)
-        # Double the stretch while it is equal at this shift, then halve it down to the first difference.
-        size = 1
-        while size and i + size <= len(list_a) and packed_a[8 * i : 8 * (i + size)] == packed_b[8 * j : 8 * (j + size)]:
-            i, j, size = i + size, j + size, 2 * size
-        while size := size // 2:
-            if i + size <= len(list_a) and packed_a[8 * i : 8 * (i + size)] == packed_b[8 * j : 8 * (j + size)]:
-                i, j = i + size, j + size
+        size = FIRST_STRETCH
+        while (left := packed_a[4 * i : 4 * (i + size)]) == (right := packed_b[4 * j : 4 * (j + size)]) and left:
+            i, j, size = i + len(left) // 4, j + len(left) // 4, 2 * size
+        if left:
+            # The lowest bit that differs lies in the first unequal value.
+            differing = int.from_bytes(left, "little") ^ int.from_bytes(right, "little")
+            equal = ((differing & -differing).bit_length() - 1) // 32
+            i, j = i + equal, j + equal
         lengths.append(i - starts_a[-1])
         while i < len(list_a) and list_a[i] != list_b[j]:
             if list_a[i] < list_b[j]:
@@ -144,22 +151,30 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.array(starts_a, np.int64), length) + steps, np.repeat(np.array(starts_b, np.int64), length) + steps
 
 
+@lru_cache(maxsize=6)
+def _written_ids(count: int, mark: str) -> np.ndarray:
+    table = np.empty(count, object)
+    table[:] = [f"{i}{mark}" for i in range(count)]
+    return table
+
+
 def write_groups(ids_a: np.ndarray, ids_b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> str:
     """All groups as text, such as ``5,6|7;8|9,10``: ids of both sides in order."""
     parts = np.empty(len(ids_a) + len(ids_b), object)
     sizes_a, sizes_b = np.diff(ends_a, prepend=-1), np.diff(ends_b, prepend=-1)
     at_a = np.arange(len(ids_a)) + np.repeat(ends_b + 1 - sizes_b, sizes_a)
     at_b = np.arange(len(ids_b)) + np.repeat(ends_a + 1, sizes_b)
-    parts[at_a] = list(map(str, ids_a.tolist()))
-    parts[at_b] = list(map(str, ids_b.tolist()))
-    marks = np.full(len(parts), ",", object)
-    marks[at_a[ends_a]] = "|"
-    marks[at_b[ends_b]] = ";"
-    marks[-1] = ""
-    return "".join((parts + marks).tolist())
+    # Tables are rounded up in size, so that few of them exist.
+    count = 1 << int(max(ids_a.max(), ids_b.max())).bit_length()
+    for at, ids, ends, mark in ((at_a, ids_a, ends_a, "|"), (at_b, ids_b, ends_b, ";")):
+        parts[at] = _written_ids(count, ",")[ids]
+        parts[at[ends]] = _written_ids(count, mark)[ids[ends]]
+    return "".join(parts.tolist())[:-1]
 
 
 def _distinct_counts(values: np.ndarray, times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    if times is None:
+        return np.unique(values, return_counts=True)
     names, number = np.unique(values, return_inverse=True)
     return names, np.bincount(number, times, len(names)).astype(np.int64)
 
