@@ -18,6 +18,7 @@ from tessera.functions.payloads import encode_cell, with_decoded
 from tessera.functions.rules import DEFAULT_RULE, next_alive
 from tessera.operators import changelog as cl
 from tessera.operators.guards import alert_on_rows, spread
+from tessera.operators.history import states_at_positions, version_history
 from tessera.operators.neighborhood import contributions
 from tessera.sources.log import LOG_COLUMNS, next_offset, stamp_envelope
 from tessera.sources.sinks import write_quarantine, write_table
@@ -302,6 +303,43 @@ def resume_from_committed_offsets(spark: SparkSession, data_dir: str,
     return written
 
 
+def net_changes_since_commit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each reader group has missed: the net change of every cell since the group's committed positions.
+
+    A cell that was written many times is one change, and one that came and went is none.
+    Undecodable records are quarantined and change nothing.
+    """
+    decoded = _decoded_split(spark, _log_to_decode(spark, data_dir, WORLD_TOPIC), "catch-up-quarantine")
+    cell = F.when(~F.col("tombstone") & F.col("alive"), F.struct("generation", "neighbor_count", "x", "y"))
+    log = decoded.where(F.col("reason").isNull()).select("record_key", "log_partition", "log_offset", cell.alias("state"))
+    offsets = read_table(spark, data_dir, "consumer_offsets")
+    committed = F.when(F.col("topic") == F.lit(WORLD_TOPIC), F.col("committed_offset"))
+    positions = offsets.select(F.col("group_id").alias("reader"), "log_partition", committed.alias("committed")).groupBy("reader", "log_partition").agg(
+        F.max("committed").alias("committed"))
+    seen = states_at_positions(log, positions)
+    old, new = F.col("old"), F.col("new")
+    same = (old["generation"] == new["generation"]) & (old["neighbor_count"] == new["neighbor_count"])
+    change = (F.when(old.isNull() & new.isNotNull(), "insert").when(old.isNotNull() & new.isNull(), "delete")
+              .when(old.isNotNull() & ~same, "update"))
+    return seen.select(
+        F.col("reader").alias("group_id"), "record_key", change.alias("change"), F.coalesce(new["x"], old["x"]).alias("x"),
+        F.coalesce(new["y"], old["y"]).alias("y"), new["generation"].alias("generation"), new["neighbor_count"].alias("neighbor_count"),
+    ).where(F.col("change").isNotNull())
+
+
+def cell_version_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History table of the world: which cells were active in which generation, and from when until when.
+
+    Undecodable records are quarantined and change nothing.
+    """
+    decoded = _decoded_split(spark, _log_to_decode(spark, data_dir, WORLD_TOPIC), "history-quarantine")
+    log = decoded.where(F.col("reason").isNull()).select(
+        "record_key", "log_partition", "log_offset", "log_time", F.when(~F.col("tombstone") & F.col("alive"), F.col("generation")).alias("state"), "x", "y")
+    history = version_history(log, content=("x", "y"))
+    return _written(spark, history.select(
+        "record_key", "version", "x", "y", F.col("state").alias("generation"), "valid_from", "valid_to"), "cell-history")
+
+
 # ---------------------------------------------------------------------------
 # Materialising the world
 
