@@ -17,7 +17,7 @@ from tessera.operators import cells as C
 from tessera.operators import neighborhood as N
 from tessera.operators.iteration import iterate_filter, write_generations
 from tessera.plans import grid_sql
-from tessera.sources.log import read_log, stamp_envelope, write_log
+from tessera.sources.log import publish_table, read_log
 from tessera.sources.sinks import read_snapshots, write_quarantine, write_snapshots
 from tessera.sources.tables import read_table
 from tessera.workspace import job_dir
@@ -159,18 +159,18 @@ def write_generation_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshots(spark, path)
 
 
-def publish_initial_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the starting grid as keyed JSON cell records to a log location.
+def publish_initial_grid_job(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Publish the starting grid as keyed JSON cell records to the log in ``log_dir``, by default a new one.
 
     The write fails as a whole on any task error.  The result is the
-    published log read back, with the coordinates decoded from each payload.
+    log read back, with the coordinates decoded from each payload.
     """
     coords = _coords(spark, data_dir)
     records = coords.select(
         record_key_bytes("x", "y").alias("record_key"),
         encode_cell("x", "y", F.lit(0), F.lit(True), None).alias("payload"))
-    path = job_dir(spark, "published-grid")
-    write_log(stamp_envelope(records, INITIAL_TOPIC, base_offset=0), path, mode="errorifexists")
+    path = log_dir or job_dir(spark, "published-grid")
+    publish_table(records, path, INITIAL_TOPIC)
     published = with_decoded(read_log(spark, path))
     return published.select("record_key", "payload", "x", "y")
 

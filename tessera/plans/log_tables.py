@@ -20,7 +20,8 @@ from tessera.operators import changelog as cl
 from tessera.operators.guards import alert_on_rows, spread
 from tessera.operators.history import states_at_positions, version_history
 from tessera.operators.neighborhood import contributions
-from tessera.sources.log import LOG_COLUMNS, next_offset, stamp_envelope
+from tessera.sources.committed import committed_appends, publish_once, read_committed
+from tessera.sources.log import LOG_COLUMNS, next_offset
 from tessera.sources.sinks import write_quarantine, write_table
 from tessera.sources.tables import read_table
 from tessera.workspace import job_dir
@@ -384,15 +385,21 @@ def merge_changes_into_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, grid, "merged-grid")
 
 
-def changelog_refine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def changelog_refine_job(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """One generation-aware density pass over the world, written back to the log as changes.
 
+    The changes are appended to the log in ``log_dir``, by default a new one, and a later call
+    with the same log refines the world as these changes left it.
+
     Every world cell of generation g sends generation g + 1 contributions to
     its 3 x 3 block; only the newest generation counts per coordinate.  An
     active result is an upsert, anything else a tombstone.
     """
-    log = _log(spark, data_dir)
-    decoded = _decoded_split(spark, _log_to_decode(spark, data_dir, WORLD_TOPIC), "refine-quarantine")
+    log_dir = log_dir or job_dir(spark, "refine-log")
+    log, changed = _log_to_decode(spark, data_dir, WORLD_TOPIC), read_committed(spark, log_dir)
+    if changed is not None:
+        log = log.unionByName(changed.select(*log.columns))
+    decoded = _decoded_split(spark, log, "refine-quarantine")
     choosable = decoded.where(F.col("reason").isNull()).select(
         "topic", "record_key", "log_partition", "log_offset", "log_time", "tombstone",
         "x", "y", "generation", "alive")
@@ -403,17 +410,14 @@ def changelog_refine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     upsert = next_alive("alive", "neighbor_count", DEFAULT_RULE)
     changes = reduced.select(record_key_bytes("x", "y").alias("record_key"), "x", "y", "generation",
                              upsert.alias("upsert"))
-    root = job_dir(spark, "refine-changes")
-    write_table(changes, f"{root}/changes")
-    written = spark.read.parquet(f"{root}/changes")
-    base = next_offset(log)
+    written = _written(spark, changes, "refine-changes")
     records = written.select("record_key", encode_cell(
         "x", "y", "generation", F.lit(True), F.lit(0), present=F.col("upsert")).alias("payload"))
-    stamp_envelope(records, WORLD_TOPIC, base).write.mode("append").parquet(f"{root}/log")
+    passes = len(committed_appends(spark, log_dir))
+    publish_once(records, log_dir, f"pass-{passes + 1}", WORLD_TOPIC, "record_key", first_offset=next_offset(_log(spark, data_dir)))
     return written
 
 
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views) stating each result.
 

@@ -9,6 +9,11 @@ processing-time trigger in production.
 Without ``state_dir`` a job starts anew in a folder of its own.  With it, the
 job keeps its checkpoint and output there, and a later call with the same
 folder, also from another application, reads on where the last one stopped.
+
+Jobs that emit a running result also take ``trigger``, for example
+``{"processingTime": "10 seconds"}``.  Such a query goes on running after the call, which
+returns what was emitted once everything stored so far had been read; stop it through
+``spark.streams``.
 """
 
 from __future__ import annotations
@@ -26,8 +31,9 @@ from tessera.sources.tables import read_table, read_table_stream
 from tessera.streaming import log_streams as ls
 from tessera.streaming.refine import refine_passes
 from tessera.streaming.running import running_counts, running_density
-from tessera.streaming.runner import BATCH, batch_writer, latest_batch, read_batches, run_until_drained
-from tessera.streaming.windowed import classify_windows, window_changelog, windowed_reduce
+from tessera.streaming.runner import BATCH, batch_writer, latest_batch, read_batches, run_until_drained, wait_until_drained
+from tessera.streaming.sinks import emit_results, write_changelog
+from tessera.streaming.windowed import classify_windows, windowed_reduce
 from tessera.workspace import job_dir, path_exists
 
 INITIAL_TOPIC = "grid-initial"
@@ -35,6 +41,8 @@ ENVELOPE = ["topic", "log_partition", "log_offset", "record_key"]
 # Allowed lateness of the windowed streams.
 WINDOW_LATENESS = "5 seconds"
 WINDOW = "10 seconds"
+# Read what is there, then stop.
+AVAILABLE_NOW = {"availableNow": True}
 
 
 def _file_sink(df: DataFrame, root: str, mode: str = "append") -> DataFrame:
@@ -115,33 +123,29 @@ def stream_latest_by_key(spark: SparkSession, data_dir: str, state_dir: str | No
 # Running counts
 
 
-def running_neighbor_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def running_neighbor_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Unwindowed neighbour counts per generation over every published cell, as a complete table."""
     root = state_dir or job_dir(spark, "running-counts")
     cells = _decoded_cells(read_table_stream(spark, data_dir, "cell_log"))
-    counts = running_counts(cells)
-    run_until_drained(counts.writeStream.outputMode("complete").foreachBatch(batch_writer(f"{root}/out")),
-                      f"{root}/checkpoint")
+    wait_until_drained(emit_results(running_counts(cells), f"{root}/out", f"{root}/checkpoint", "complete", trigger or AVAILABLE_NOW), endless=bool(trigger))
     return latest_batch(spark, f"{root}/out").select("x", "y", "generation", "alive", "neighbor_count")
 
 
-def stream_running_density_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_running_density_job(spark: SparkSession, data_dir: str, state_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Streaming density over the published grid: the next generation of every generation seen.
 
-    Emits the complete result on each trigger (``runner.start`` with a 10 s
-    processing-time trigger in production); undecodable payloads are
+    Emits the complete result on each trigger; undecodable payloads are
     quarantined by a side query.
     """
     root = state_dir or job_dir(spark, "running-density")
     log = read_table_stream(spark, data_dir, "cell_log")
     _quarantine_stream(log.where(F.col("topic") == F.lit(INITIAL_TOPIC)), root)
     result = running_density(_decoded_cells(log), DEFAULT_RULE)
-    writer = result.writeStream.outputMode("complete").foreachBatch(batch_writer(f"{root}/out"))
-    run_until_drained(writer, f"{root}/checkpoint")
+    wait_until_drained(emit_results(result, f"{root}/out", f"{root}/checkpoint", "complete", trigger or AVAILABLE_NOW), endless=bool(trigger))
     return latest_batch(spark, f"{root}/out").select("x", "y", "generation", "alive")
 
 
-def emit_streaming_results(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def emit_streaming_results(spark: SparkSession, data_dir: str, state_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Running counts emitted change by change (update mode) and applied to a keyed result.
 
     The change table holds only the counts that moved in each micro-batch;
@@ -150,8 +154,7 @@ def emit_streaming_results(spark: SparkSession, data_dir: str, state_dir: str |
     """
     root = state_dir or job_dir(spark, "emitted-counts")
     counts = running_counts(_decoded_cells(read_table_stream(spark, data_dir, "cell_log")))
-    run_until_drained(counts.writeStream.outputMode("update").foreachBatch(batch_writer(f"{root}/changes")),
-                      f"{root}/checkpoint")
+    wait_until_drained(emit_results(counts, f"{root}/changes", f"{root}/checkpoint", "update", trigger or AVAILABLE_NOW), endless=bool(trigger))
     changes = read_batches(spark, f"{root}/changes")
     current = cl.latest_record(changes, keys=("generation", "x", "y"), order=(BATCH,))
     return current.select("x", "y", "generation", "alive", "neighbor_count")
@@ -192,7 +195,7 @@ def windowed_changelog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_dir(spark, "windowed-changelog")
     write_table(classified.select("window_start", "x", "y", "generation", "upsert"), f"{root}/windows")
     written = spark.read.parquet(f"{root}/windows")
-    write_table(window_changelog(written), f"{root}/log")
+    write_changelog(written, f"{root}/log")
     return written
 
 

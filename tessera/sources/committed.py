@@ -1,6 +1,6 @@
 """A log whose readers see only committed appends.
 
-Every append writes its records into a folder of its own and then adds one empty file
+Every append writes its records into a folder of its own and then adds one file
 to the list of commits, whose name holds the append's id and that folder.  Readers take
 the folders that the list names and no others, so half-written records are never read,
 on storage without atomic renames too.  An append whose id is already in the list is
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.sources.log import next_offset, stamp_envelope
 
-_COMMITS = "_commits"
+_COMMITS = "commits"
 _BETWEEN = "="
 
 
@@ -47,23 +47,37 @@ def append_once(records: DataFrame, log_dir: str, append_id: str) -> bool:
     attempt = f"append-{uuid.uuid4().hex}"
     records.write.parquet(f"{log_dir}/{attempt}")
     commit, files = _file_system(spark, f"{log_dir}/{_COMMITS}/{append_id}{_BETWEEN}{attempt}")
-    files.create(commit, False).close()
+    out = files.create(commit, False)
+    out.write(append_id.encode())
+    out.close()
     return True
 
 
+def read_append(spark: SparkSession, log_dir: str, append_id: str) -> DataFrame:
+    """The records of one committed append."""
+    return spark.read.parquet(f"{log_dir}/{committed_appends(spark, log_dir)[append_id]}")
+
+
+def read_commits(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The list of commits as a stream: the id of each append, as ``value``, once it is committed."""
+    return spark.readStream.text(f"{log_dir}/{_COMMITS}")
+
+
 def read_committed(spark: SparkSession, log_dir: str) -> DataFrame | None:
     """All committed records of the log; None when it has none."""
     folders = committed_appends(spark, log_dir).values()
     return spark.read.parquet(*(f"{log_dir}/{folder}" for folder in folders)) if folders else None
 
 
-def publish_once(records: DataFrame, log_dir: str, append_id: str, topic: str, order: str) -> bool:
+def publish_once(records: DataFrame, log_dir: str, append_id: str, topic: str, order: str, first_offset: int = 0) -> bool:
     """Append keyed records (record_key, payload) in the log's envelope, those of a key in the order of ``order``.
 
-    Offsets go on after the last committed one.  One writer at a time may publish to a topic.
+    Offsets go on after the last committed one, and are ``first_offset`` at least.  One
+    writer at a time may publish to a topic.
     """
     spark = records.sparkSession
     log = read_committed(spark, log_dir)
     # Within a task positions rise, and all records of a key are in one task.
     sorted_records = records.repartition("record_key").sortWithinPartitions(order)
-    return append_once(stamp_envelope(sorted_records, topic, next_offset(log) if log is not None else 0), log_dir, append_id)
+    offset = max(first_offset, next_offset(log) if log is not None else 0)
+    return append_once(stamp_envelope(sorted_records, topic, offset), log_dir, append_id)

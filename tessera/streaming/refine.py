@@ -1,39 +1,34 @@
 """A bounded, restartable multi-pass job that feeds each generation back into its log.
 
-The log folder is partitioned by generation.  One streaming query reads it;
-each run uses ``availableNow``, so it sees exactly the generations that were
-published before it started.  Its ``foreachBatch`` step computes the next
-generation from the batch with a density pass and publishes it as one write
-into ``generation=<g+1>``, which the next run then reads.
+Each generation is one append to a log with a list of commits.  One streaming query reads
+that list; each run uses ``availableNow``, so it sees exactly the generations that were
+committed before it started.  Its ``foreachBatch`` step computes the next generation
+with a density pass and appends it, which the next run then reads.
 
 Restarts are safe at any moment:
 
-* the streaming checkpoint records which files were consumed, so a finished
-  pass is never recomputed;
-* a batch replayed after a failure overwrites its own generation folder, so
-  a generation is never published twice or left half-written for a reader
-  that waits for the folder's ``_SUCCESS`` marker;
-* generations already published are detected before a run starts.
+* a generation counts once it is in the list of commits, so a half-written one is never read;
+* the streaming checkpoint records which commits were read, so a finished pass is not
+  computed again;
+* a batch that is replayed after a failure finds its generation committed and adds nothing.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.functions.keys import record_key_bytes
 from tessera.functions.payloads import encode_cell, with_decoded
 from tessera.functions.rules import DEFAULT_PASSES, DEFAULT_RULE, DensityRule
 from tessera.operators.neighborhood import density_pass
+from tessera.sources.committed import append_once, committed_appends, read_append, read_commits
 from tessera.streaming.runner import run_until_drained
-from tessera.workspace import path_exists
 
-PUBLISHED_SCHEMA = T.StructType([
-    T.StructField("record_key", T.BinaryType()),
-    T.StructField("payload", T.BinaryType()),
-    T.StructField("generation", T.LongType()),
-])
+def _append_id(generation: int) -> str:
+    return f"generation-{generation}"
 
 
 def encode_generation(cells: DataFrame) -> DataFrame:
@@ -43,13 +38,8 @@ def encode_generation(cells: DataFrame) -> DataFrame:
 
 
 def publish_generation(cells: DataFrame, log_dir: str, generation: int) -> None:
-    """Write one whole generation into its own folder, replacing any earlier attempt."""
-    encode_generation(cells.withColumn("generation", F.lit(generation).cast("long"))).write.mode(
-        "overwrite").parquet(f"{log_dir}/generation={generation}")
-
-
-def published(spark: SparkSession, log_dir: str, generation: int) -> bool:
-    return path_exists(spark, f"{log_dir}/generation={generation}/_SUCCESS")
+    """Append one whole generation, which may be empty, unless it was committed before."""
+    append_once(encode_generation(cells.withColumn("generation", F.lit(generation).cast("long"))), log_dir, _append_id(generation))
 
 
 def refine_passes(spark: SparkSession, start: DataFrame, log_dir: str, checkpoint: str,
@@ -60,42 +50,27 @@ def refine_passes(spark: SparkSession, start: DataFrame, log_dir: str, checkpoin
     (x, y, generation, alive).  Calling it again with the same folders
     resumes where an earlier call stopped.
     """
-    if not published(spark, log_dir, 0):
-        publish_generation(start.select("x", "y"), log_dir, 0)
+    publish_generation(start.select("x", "y"), log_dir, 0)
 
     def last_published() -> int:
-        return max(g for g in range(passes + 1) if published(spark, log_dir, g))
+        commits = committed_appends(spark, log_dir)
+        return max(g for g in range(passes + 1) if _append_id(g) in commits)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        cells = with_decoded(batch).where(F.col("reason").isNull() & F.col("payload").isNotNull())
-        generations = [r["generation"] for r in batch.select("generation").distinct().collect()]
-        if not generations:
-            # A generation without cells is followed by one without cells.
-            generations = [last_published()]
-        for g in sorted(generations):
-            if g >= passes:
-                continue
-            current = cells.where(F.col("generation") == F.lit(g)).select("x", "y")
-            publish_generation(density_pass(current, rule, generation=g + 1).select("x", "y"), log_dir, g + 1)
-
-    # The first run after a stop may only repeat the batch that was not committed.
+        for generation in sorted(int(r.value.removeprefix(_append_id(0)[:-1])) for r in batch.collect()):
+            if generation < passes:
+                cells = with_decoded(read_append(spark, log_dir, _append_id(generation))).select("x", "y")
+                publish_generation(density_pass(cells, rule, generation=generation + 1).select("x", "y"), log_dir, generation + 1)
+
+    # The first run after a stop may only repeat the batch that was not finished.
     before, idle = last_published(), 0
     while before < passes:
-        stream = (spark.readStream.schema(PUBLISHED_SCHEMA)
-                  .option("pathGlobFilter", "*.parquet")
-                  .parquet(log_dir))
-        run_until_drained(stream.writeStream.foreachBatch(step), checkpoint)
+        run_until_drained(read_commits(spark, log_dir).writeStream.foreachBatch(step), checkpoint)
         now = last_published()
         idle = idle + 1 if now == before else 0
         if idle > 1:
             raise RuntimeError(f"generation {now + 1} was not published: {log_dir} has no unread records of generation {now}")
         before = now
-    out = with_decoded(spark.read.schema(PUBLISHED_SCHEMA).parquet(log_dir))
-    return out.where(F.col("generation").between(1, passes)).select(
-        "x", "y", F.col("generation").cast("long").alias("generation"), F.lit(True).alias("alive"))
-
-
-def refine_stream(spark: SparkSession, start: DataFrame, log_dir: str, checkpoint: str,
-                  passes: int = DEFAULT_PASSES, rule: DensityRule = DEFAULT_RULE) -> DataFrame:
-    """Feed each generation back into the log for the next pass; see ``refine_passes``."""
-    return refine_passes(spark, start, log_dir, checkpoint, passes, rule)
+    generations = [read_append(spark, log_dir, _append_id(g)) for g in range(1, passes + 1)]
+    out = with_decoded(reduce(DataFrame.unionByName, generations or [read_append(spark, log_dir, _append_id(0)).limit(0)]))
+    return out.select("x", "y", "generation", F.lit(True).alias("alive"))

@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BATCH = "batch_id"
 
@@ -33,8 +33,18 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None
 
 def run_until_drained(writer: DataStreamWriter, checkpoint: str, query_name: str | None = None) -> None:
     """Run a query over everything available now and wait for it to stop; raise its error."""
-    query = start(writer, checkpoint, {"availableNow": True}, query_name)
-    query.awaitTermination()
+    wait_until_drained(start(writer, checkpoint, {"availableNow": True}, query_name))
+
+
+def wait_until_drained(query: StreamingQuery, endless: bool = False) -> None:
+    """Wait until a started query has handled everything available now; raise its error.
+
+    An ``endless`` query, one on a processing-time trigger, goes on running until the caller stops it.
+    """
+    if endless:
+        query.processAllAvailable()
+    else:
+        query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")

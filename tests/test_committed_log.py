@@ -34,7 +34,7 @@ def test_two_attempts_at_one_append_count_once(spark, tmp_path):
     log = str(tmp_path / "log")
     append_once(spark.range(3), log, "first")
     spark.range(3).write.parquet(f"{log}/append-zz")
-    open(f"{log}/_commits/first=append-zz", "w").close()
+    open(f"{log}/commits/first=append-zz", "w").close()
     assert read_committed(spark, log).count() == 3 and committed_appends(spark, log)["first"] != "append-zz"
 
 
