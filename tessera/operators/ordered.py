@@ -48,6 +48,22 @@ def running_max_before(df: DataFrame, group: Sequence[str], order: str, value: s
             .drop("_in_chunk", "_before_chunk", CHUNK))
 
 
+def running_sums(df: DataFrame, group: Sequence[str], order: str, values: Sequence[str],
+                 chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+    """Replace each of ``values`` by its sum over the rows of the group up to this one.
+
+    ``order`` must be unique within a group.
+    """
+    group = list(group)
+    chunked = _with_chunk(df, order, chunk_size)
+    within = Window.partitionBy(*group, CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*group).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = chunked.groupBy(*group, CHUNK).agg(*(F.sum(v).alias(v) for v in values))
+    carry = carry.select(*group, CHUNK, F.struct(*(F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(v) for v in values)).alias("_carry"))
+    joined = chunked.withColumns({v: F.sum(v).over(within) for v in values}).join(carry, on=[*group, CHUNK])
+    return joined.withColumns({v: F.col(v) + F.col("_carry")[v] for v in values}).drop("_carry", CHUNK)
+
+
 def previous_row(df: DataFrame, group: Sequence[str], order: str, values: Sequence[str],
                  prefix: str = "prev_", chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
     """Add ``prev_<v>`` for each of ``values`` from the preceding row of the group, and

@@ -26,15 +26,19 @@ from tessera.functions.payloads import encode_cell, with_decoded
 from tessera.functions.rules import DEFAULT_PASSES, DEFAULT_RULE
 from tessera.operators import cells as C
 from tessera.operators import changelog as cl
+from tessera.sources.committed import publish_once
 from tessera.sources.sinks import write_quarantine, write_table
 from tessera.sources.tables import read_table, read_table_stream
 from tessera.streaming import log_streams as ls
+from tessera.streaming.change_table import read_current, write_changes
+from tessera.streaming.live_density import KEYS, density_changes, density_states, last_states
 from tessera.streaming.refine import refine_passes
 from tessera.streaming.running import running_counts, running_density
 from tessera.streaming.runner import BATCH, batch_writer, latest_batch, read_batches, run_until_drained, wait_until_drained
+from tessera.streaming.seen_offsets import new_records, remember
 from tessera.streaming.sinks import emit_results, write_changelog
-from tessera.streaming.windowed import classify_windows, windowed_reduce
-from tessera.workspace import job_dir, path_exists
+from tessera.streaming.windowed import classify_windows, window_changelog, windowed_reduce
+from tessera.workspace import cut_lineage, job_dir, path_exists
 
 INITIAL_TOPIC = "grid-initial"
 ENVELOPE = ["topic", "log_partition", "log_offset", "record_key"]
@@ -79,43 +83,50 @@ def read_log_stream(spark: SparkSession, data_dir: str, state_dir: str | None =
 
 def stream_dedupe_log(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Streaming removal of records delivered again at the same log position."""
+    root = state_dir or job_dir(spark, "log-dedupe-stream")
     log = read_table_stream(spark, data_dir, "cell_log")
-    unique = ls.dedupe_stream(log)
-    return _file_sink(unique, state_dir or job_dir(spark, "log-dedupe-stream"))
+    writer = batch_writer(f"{root}/out")
+
+    def keep_new(batch: DataFrame, batch_id: int) -> None:
+        writer(new_records(batch, batch_id, f"{root}/seen"), batch_id)
+        remember(spark.read.parquet(f"{root}/out/{BATCH}={batch_id}"), batch_id, f"{root}/seen")
+
+    run_until_drained(log.writeStream.foreachBatch(keep_new), f"{root}/checkpoint")
+    return read_batches(spark, f"{root}/out").select(*log.columns)
 
 
 def stream_decode_log(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Streaming decode into typed cells, undecodable records to a quarantine, each position once."""
     root = state_dir or job_dir(spark, "log-decode-stream")
     log = read_table_stream(spark, data_dir, "cell_log")
-    decoded = with_decoded(ls.dedupe_stream(log))
     out_writer, bad_writer = batch_writer(f"{root}/out"), batch_writer(f"{root}/quarantine")
     columns = ["topic", "log_partition", "log_offset", "x", "y", "generation", "alive", "neighbor_count"]
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        out_writer(batch.where(F.col("payload").isNotNull() & F.col("reason").isNull()).select(*columns), batch_id)
-        bad_writer(batch.where(F.col("reason").isNotNull()).select(*ENVELOPE, "payload", "reason"), batch_id)
-        batch.unpersist()
+        decoded = with_decoded(new_records(batch, batch_id, f"{root}/seen")).persist()
+        out_writer(decoded.where(F.col("payload").isNotNull() & F.col("reason").isNull()).select(*columns), batch_id)
+        bad_writer(decoded.where(F.col("reason").isNotNull()).select(*ENVELOPE, "payload", "reason"), batch_id)
+        remember(decoded, batch_id, f"{root}/seen")
+        decoded.unpersist()
 
-    run_until_drained(decoded.writeStream.foreachBatch(split), f"{root}/checkpoint")
+    run_until_drained(log.writeStream.foreachBatch(split), f"{root}/checkpoint")
     return read_batches(spark, f"{root}/out").drop(BATCH)
 
 
 def stream_latest_by_key(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Latest value per log key, maintained continuously; tombstones reach the sink as deletes.
 
-    The sink is a change table of the keys updated in each micro-batch; the
-    current table applies them in batch order and drops deleted keys.
+    The sink is a table of snapshots and later changes, so a read does not go
+    through all changes ever written.
     """
     root = state_dir or job_dir(spark, "latest-by-key-stream")
     log = read_table_stream(spark, data_dir, "cell_log")
-    latest = ls.latest_by_key_stream(log)
-    run_until_drained(latest.writeStream.outputMode("update").foreachBatch(batch_writer(f"{root}/changes")),
-                      f"{root}/checkpoint")
-    changes = read_batches(spark, f"{root}/changes")
-    current = cl.latest_record(changes, order=(BATCH,))
-    return current.where(F.col("payload").isNotNull()).select(
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        write_changes(batch, f"{root}/table", batch_id, cl.LOG_KEY)
+
+    run_until_drained(ls.latest_by_key_stream(log).writeStream.outputMode("update").foreachBatch(apply), f"{root}/checkpoint")
+    return read_current(spark, f"{root}/table", cl.LOG_KEY, "payload").select(
         "topic", "record_key", "log_partition", "log_offset", "payload")
 
 
@@ -199,6 +210,28 @@ def windowed_changelog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def live_density_changes_job(spark: SparkSession, data_dir: str, state_dir: str | None = None, log_dir: str | None = None) -> DataFrame:
+    """Publish each cell as soon as its neighbours make it active, and take it back when a later one proves that wrong.
+
+    One row for each contribution that changes something.  The changes also go to the log in
+    ``log_dir`` as upserts and tombstones keyed by coordinate, each exactly once.
+    """
+    root = state_dir or job_dir(spark, "live-density")
+    log_dir = log_dir or f"{root}/log"
+    writer = batch_writer(f"{root}/changes")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        known = read_current(spark, f"{root}/state", KEYS, before=batch_id)
+        states = cut_lineage(density_states(batch, known, DEFAULT_RULE), "density-states")
+        writer(density_changes(states), batch_id)
+        changes = spark.read.parquet(f"{root}/changes/{BATCH}={batch_id}").withColumn("upsert", F.col("change") != "delete")
+        publish_once(window_changelog(changes, "arrival_id"), log_dir, f"batch-{batch_id}", "grid-world", "arrival_id")
+        write_changes(last_states(states), f"{root}/state", batch_id, KEYS)
+
+    run_until_drained(read_table_stream(spark, data_dir, "cell_counts").writeStream.foreachBatch(publish), f"{root}/checkpoint")
+    return read_batches(spark, f"{root}/changes").drop(BATCH)
+
+
 # ---------------------------------------------------------------------------
 # Publishing and feedback
 

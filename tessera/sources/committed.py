@@ -14,27 +14,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.sources.log import next_offset, stamp_envelope
+from tessera.workspace import file_system, names_in
 
 _COMMITS = "commits"
 _BETWEEN = "="
 
 
-def _file_system(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def committed_appends(spark: SparkSession, log_dir: str) -> dict[str, str]:
     """Folder of each committed append by its id.  The list is as long as the number of appends.
 
     Should two attempts at one append both have been committed, the first name counts for every reader.
     """
-    folder, files = _file_system(spark, f"{log_dir}/{_COMMITS}")
-    if not files.exists(folder):
-        return {}
-    names = sorted((status.getPath().getName() for status in files.listStatus(folder)), reverse=True)
-    return dict(name.split(_BETWEEN, 1) for name in names if _BETWEEN in name)
+    names = reversed(names_in(spark, f"{log_dir}/{_COMMITS}"))
+    return dict(name.split(_BETWEEN, 1) for name in names if _BETWEEN in name and not name.startswith("."))
 
 
 def append_once(records: DataFrame, log_dir: str, append_id: str) -> bool:
@@ -46,7 +38,7 @@ def append_once(records: DataFrame, log_dir: str, append_id: str) -> bool:
         return False
     attempt = f"append-{uuid.uuid4().hex}"
     records.write.parquet(f"{log_dir}/{attempt}")
-    commit, files = _file_system(spark, f"{log_dir}/{_COMMITS}/{append_id}{_BETWEEN}{attempt}")
+    commit, files = file_system(spark, f"{log_dir}/{_COMMITS}/{append_id}{_BETWEEN}{attempt}")
     out = files.create(commit, False)
     out.write(append_id.encode())
     out.close()

@@ -45,12 +45,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def file_system(spark: SparkSession, path: str):
+    """``path`` as Hadoop knows it, and its file system (local, HDFS or an object store)."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    """Whether ``path`` exists on its file system."""
+    hadoop_path, files = file_system(spark, path)
+    return bool(files.exists(hadoop_path))
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    folder, files = file_system(spark, path)
+    return sorted(status.getPath().getName() for status in files.listStatus(folder)) if files.exists(folder) else []
 
 
 def job_dir(spark: SparkSession, label: str) -> str:
@@ -68,9 +78,8 @@ def write_cut(df: DataFrame, label: str = "cut") -> tuple[DataFrame, str]:
 
 def remove_cut(spark: SparkSession, path: str) -> None:
     """Delete a folder written by ``write_cut`` in this run once nothing reads it any more."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    hadoop_path, files = file_system(spark, path)
+    files.delete(hadoop_path, True)
 
 
 def cut_lineage(df: DataFrame, label: str = "cut") -> DataFrame:
