@@ -12,7 +12,8 @@ A payload is checked in this order and the first failure is its reason:
                    integer, or ``alive`` present, not null and not a boolean
 
 A null payload is a tombstone: it has no reason and no values.  Absent or
-null optional fields take the cell defaults (-1, false, 0).
+null optional fields take the cell defaults (-1, false, 0).  Of a repeated field
+the last one counts.
 """
 
 from __future__ import annotations
@@ -74,11 +75,25 @@ def decode_struct(payload: ColumnOrName = "payload") -> Column:
         single = ((F.try_variant_get(w, "$[1]", "string") == F.lit(_SENTINEL))
                   & F.variant_get(w, "$[2]", "variant").isNull())
         first = F.when(F.coalesce(single, F.lit(False)), F.variant_get(w, "$[0]", "variant"))
-        return _once(first, lambda v: _cell_struct(p, text, v))
+        return _once(F.coalesce(first, F.when(w.isNull(), _with_repeated_fields(p, text))), lambda v: _cell_struct(p, text, v))
 
     return _once(parsed, from_wrapped)
 
 
+# The cell fields of an object and the mark after it, each with its own JSON type.
+_LOOSE_FIELDS = "array<struct<x:variant,y:variant,generation:variant,alive:variant,neighborCount:variant,end:string>>"
+
+
+def _with_repeated_fields(p: Column, text: Column) -> Column:
+    """The cell fields of an object that names a field more than once; the last one counts.
+
+    The variant parser refuses such objects unless the session allows them.
+    """
+    marked = F.concat(F.lit("["), text, F.lit(f'\n,{{"end":"{_SENTINEL}"}}]'))
+    return _once(F.when(p.isNotNull() & F.is_valid_utf8(text), F.from_json(marked, _LOOSE_FIELDS)), lambda values: F.when(
+        (F.size(values) == 2) & (F.get(values, F.lit(1))["end"] == F.lit(_SENTINEL)), F.to_variant_object(F.get(values, F.lit(0)))))
+
+
 # The five cell fields as a struct, for extracting all values with one cast.
 _CELL_FIELDS = "struct<x:bigint,y:bigint,generation:bigint,alive:boolean,neighborCount:bigint>"
 _FIELD_NAMES = ("x", "y", "generation", "alive", "neighborCount")

@@ -71,14 +71,18 @@ EDGE_PAYLOADS = [
     b'\xac\xed\x00\x05sr', b'\xff\xfe', b'{"x":1,"y":2,"generation":"3"}', b'{"x":1,"y":2,"alive":1}',
     b'{"x":1,"y":2,"neighborCount":2.5}', b'{"x":1,"y":2,"generation":null,"alive":null,"neighborCount":null}',
     b'{"x":1,"y":2,"note":"caf\xc3\xa9 \xe2\x98\x83"}', b'{"x":true,"y":2}', b'{"x":1e2,"y":2}', b'',
+    b'{"x":1,"y":2,"y":3}', b'{"x":1,"x":null,"y":3}', b'{"x":1.0,"y":2,"y":3}', b'{"x":1,"y":"a","y":3,"alive":1,"alive":true}', b'{"x":1,"y":2,"y":3} trailing',
+    b'{"x":1,"y":2,"y":3},{"x":4}', b'{"x":1,"y":2,"note":{"a":1,"a":2}}', b'{"x":1,"y":2,"y":3', b'{"y":2,"y":3}',
 ]
 
 
 def test_edge_payloads_validate_like_python_json(spark):
     df = spark.createDataFrame([(p,) for p in EDGE_PAYLOADS], "payload binary")
-    got = [(bytes(r.payload) if r.payload is not None else None, r.reason) for r in with_decoded(df).collect()]
-    for payload, reason in got:
-        assert reason == reason_of(payload), payload
+    for r in with_decoded(df).collect():
+        payload = bytes(r.payload) if r.payload is not None else None
+        assert r.reason == reason_of(payload), payload
+        if payload is not None and r.reason is None:
+            assert (r.x, r.y, r.generation, r.alive, r.neighbor_count) == decode(payload)
 
 
 def test_log_payloads_validate_and_decode_like_python_json(spark, folder, log_rows):
