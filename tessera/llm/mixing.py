@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.file_order import FILE, ROW, from_files
+from tessera.llm.file_order import FILE, ROW, from_files, in_order
 from tessera.operators.joins import join_hot_keys
 from tessera.workspace import cut_lineage
 
@@ -63,10 +63,17 @@ def schedule(blocks: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
     return np.split(np.argsort(owner, kind="stable"), np.cumsum(blocks))[:-1]
 
 
+def target_shares(sizes: dict[str | None, int], weights: dict[str, float]) -> np.ndarray:
+    """The share of each source: that in ``weights``, or its part of what these leave over, by the root of its size."""
+    roots = {source: size**0.5 for source, size in sizes.items() if source not in weights}
+    left = max(0.0, 1 - sum(weights.values()))
+    return np.array([weights[source] if source in weights else left * roots[source] / sum(roots.values()) for source in sizes], float)
+
+
 def _sized_runs(rows: DataFrame) -> DataFrame:
     """For each source and run of rows, the bytes of the source before it."""
     runs = rows.groupBy("__key", "__file", "__run").agg(F.sum("__size").alias("bytes"), F.first("__path").alias("path"), F.first("__source").alias("source"))
-    before = Window.partitionBy("__key").orderBy("path", "__run").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("__key").orderBy(in_order(F.col("path")), "__run").rowsBetween(Window.unboundedPreceding, -1)
     return runs.withColumn("before", F.coalesce(F.sum("bytes").over(before), F.lit(0)))
 
 
@@ -81,7 +88,7 @@ def _mixed(docs: DataFrame, weights: dict[str, float] | None, source_col: str, t
     runs = cut_lineage(_sized_runs(rows.drop("__doc")), "source_runs")
     totals = runs.groupBy("__key").agg(F.first("source").alias("source"), F.sum("bytes").alias("bytes")).orderBy("source").collect()
     blocks = np.array([-(-r.bytes // block_bytes) for r in totals], np.int64)
-    target = np.array([(weights or {}).get(r.source, r.bytes**0.5) for r in totals], float)
+    target = target_shares({r.source: r.bytes for r in totals}, weights or {})
     slots = _slot(dict(zip((r["__key"] for r in totals), schedule(blocks, target), strict=True)))
 
     inside = Window.partitionBy("__key", "__file", "__run").orderBy("__row")
@@ -119,8 +126,8 @@ def mix_sources(
     its slots in proportion to their weights.  A row belongs to the block in which it
     begins.  Sources are a configuration-sized set: their totals and the schedule, one
     number for each block, pass through the driver.  ``weights`` name
-    the target share of each source; a source without one, and every source if
-    there are none, weighs the square root of its size.  A null source is a source
+    the target shares of sources, from 0 to 1; the others split what is left over in
+    proportion to the square roots of their sizes, and come last if nothing is.  A null source is a source
     of its own; a null text has one byte.
     """
     return _mixed(docs, weights, source_col, text_col, keep, block_bytes).select("__doc.*", "block", "slot", "offset")
