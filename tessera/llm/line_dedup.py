@@ -7,13 +7,14 @@ word and a small bitmap of each line then rule out most pairs.  A line goes as
 soon as one earlier line is similar, so each line is first verified against its
 closest earlier candidate alone, and only lines that this leaves open are compared
 with others.  The work therefore grows with the lines, not with the pairs among them.
+Lines of equal sets are settled first: only the first one takes part in the join.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,7 +23,7 @@ from tessera.llm.file_order import FILE, ROW, from_files, numbered_files
 from tessera.llm.groups import neighbours, whole_groups
 from tessera.llm.words import distinct, hash_words, mix, slices, text_bytes
 from tessera.operators.joins import join_hot_keys
-from tessera.workspace import cut_lineage
+from tessera.workspace import cut_lineage, remove_cut, write_cut
 
 THRESHOLD = 0.8
 #: Word frequencies are kept in a table of fixed size; words that share an entry count as equally frequent.
@@ -245,7 +246,23 @@ def _key_of(file: str, at: str) -> Column:
     return key(file, at)
 
 
-def _ends(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+class _Tables:
+    """Tables that are deleted once the lines to remove are known."""
+
+    def __init__(self):
+        self.paths: list[str] = []
+
+    def write(self, df: DataFrame, label: str) -> DataFrame:
+        table, path = write_cut(df, label)
+        self.paths.append(path)
+        return table
+
+    def remove(self, spark: SparkSession) -> None:
+        for path in self.paths:
+            remove_cut(spark, path)
+
+
+def _ends(pairs: DataFrame, sets: DataFrame, tables: _Tables) -> DataFrame:
     """The sets of all lines in ``pairs``, and few others."""
     ends = bit_table(pairs.select(_key_of(*PLACE)).union(pairs.select(_key_of(*NEAR))))
 
@@ -253,7 +270,7 @@ def _ends(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array(may_hold(ends, _place_key(batch["file"].to_numpy(), batch["at"].to_numpy()))))
 
-    return cut_lineage(sets.mapInArrow(chosen, sets.schema), "paired_lines")
+    return tables.write(sets.mapInArrow(chosen, sets.schema), "paired_lines")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -268,32 +285,48 @@ def _compared(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return both.withColumn("similar", similar("left", "right")).drop("left", "right")
 
 
+def _without_places(sets: DataFrame, places: DataFrame) -> DataFrame:
+    """``sets`` but for those at ``places``.  Most other sets pass a bit table, and only the rest is joined."""
+    listed = bit_table(places.select(_key_of(*PLACE)))
+
+    def split(held: bool):
+        def chosen(batches):
+            for batch in batches:
+                yield batch.filter(pa.array(may_hold(listed, _place_key(batch["file"].to_numpy(), batch["at"].to_numpy())) == held))
+
+        return sets.mapInArrow(chosen, sets.schema)
+
+    return split(False).union(split(True).join(places, PLACE, "left_anti"))
+
+
 def _lines_with_earlier_match(sets: DataFrame, threshold: float) -> DataFrame:
-    """Places of the lines whose set is similar to that of an earlier line."""
+    """Places of the lines whose set is similar to that of an earlier line; all sets differ."""
+    tables = _Tables()
     rarity = _rarity(word_frequencies(sets))
 
-    def entries(*tables: np.ndarray) -> DataFrame:
-        return sets.mapInArrow(lambda b: _entries(b, rarity, threshold, *tables), "cell bigint, shape bigint, file bigint, at bigint, bits bigint, more_bits bigint")
+    def entries(*bits: np.ndarray) -> DataFrame:
+        return sets.mapInArrow(lambda b: _entries(b, rarity, threshold, *bits), "cell bigint, shape bigint, file bigint, at bigint, bits bigint, more_bits bigint")
 
     def candidates(met: DataFrame, most: float) -> DataFrame:
         met = met.repartition("cell").sortWithinPartitions("cell", "shape")
         pairs = met.mapInArrow(lambda b: _candidates(b, threshold, most), "file bigint, at bigint, near_file bigint, near_at bigint, distance bigint, more boolean")
-        return cut_lineage(pairs.groupBy(*PLACE, *NEAR).agg(F.min("distance").alias("distance"), F.bool_or("more").alias("more")), "line_pairs")
+        return tables.write(pairs.groupBy(*PLACE, *NEAR).agg(F.min("distance").alias("distance"), F.bool_or("more").alias("more")), "line_pairs")
 
     pairs = candidates(entries(), KEPT_CANDIDATES)
-    paired = _ends(pairs, sets)
+    paired = _ends(pairs, sets, tables)
     closest = pairs.groupBy(*PLACE).agg(F.min(F.struct("distance", *NEAR)).alias("best"), F.bool_or("more").alias("more"))
-    checked = cut_lineage(_compared(closest.select(*PLACE, "best.near_file", "best.near_at", "more"), paired, threshold).select(*PLACE, "similar", "more"), "closest_lines")
+    checked = tables.write(_compared(closest.select(*PLACE, "best.near_file", "best.near_at", "more"), paired, threshold).select(*PLACE, "similar", "more"), "closest_lines")
     others = pairs.join(checked.where("not similar").select(*PLACE), PLACE)
     found = cut_lineage(checked.where("similar").select(*PLACE).union(_compared(others, paired, threshold).where("similar").select(*PLACE)).distinct(), "found_lines")
 
     left_open = checked.where("more and not similar").join(found, PLACE, "left_anti")
-    if left_open.isEmpty():
-        return found
-    asked = bit_table(left_open.select(_key_of(*PLACE)))
-    cells = bit_table(entries(asked).select("cell"))
-    rest = candidates(entries(asked, cells), np.inf)
-    return found.union(_compared(rest, _ends(rest, sets), threshold).where("similar").select(*PLACE)).distinct()
+    if not left_open.isEmpty():
+        asked = bit_table(left_open.select(_key_of(*PLACE)))
+        cells = bit_table(entries(asked).select("cell"))
+        rest = candidates(entries(asked, cells), np.inf)
+        found = cut_lineage(found.union(_compared(rest, _ends(rest, sets, tables), threshold).where("similar").select(*PLACE)).distinct(), "found_lines")
+    tables.remove(found.sparkSession)
+    return found
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
@@ -312,21 +345,25 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     read = StructType([*docs.schema.fields[:3], *StructType.fromDDL("nodes array<bigint>, sets array<struct<line: bigint, tokens: binary>>").fields])
     # Joined after the reading, which needs the rows of a file in their order.
     numbered = docs.mapInArrow(_read_documents, read).join(files, "file").select("id", F.col("number").alias("file"), "row", "nodes", "sets")
-    lines = cut_lineage(numbered, "lines")
+    tables = _Tables()
+    lines = tables.write(numbered, "lines")
 
     def at(line: str) -> Column:
         return F.shiftleft("row", LINE_BITS).bitwiseOR(F.col(line)).alias("at")
 
-    sets = lines.select("file", "row", F.inline("sets")).select("file", at("line"), "tokens")
-    similar = _lines_with_earlier_match(sets, threshold)
     each = lines.select("file", "row", F.posexplode("nodes").alias("line", "node")).where("node is not null").select("file", at("line"), "node")
     first = each.groupBy("node").agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    equal = join_hot_keys(each, first, ["node"]).where(F.struct(*PLACE) != F.col("first")).select(*PLACE)
+    equal = cut_lineage(join_hot_keys(each, first, ["node"]).where(F.struct(*PLACE) != F.col("first")).select(*PLACE), "equal_lines")
+    sets = lines.select("file", "row", F.inline("sets")).select("file", at("line"), "tokens")
+    counted = cut_lineage(lines.select(F.col("id").alias(id_col), "file", "row", F.size("nodes").alias("n_lines")), "line_counts")
+    distinct_sets, of_sets = write_cut(_without_places(sets, equal), "distinct_lines")
+    tables.remove(docs.sparkSession)
+    similar = _lines_with_earlier_match(distinct_sets, threshold)
+    remove_cut(docs.sparkSession, of_sets)
     goes = similar.union(equal).select("file", F.shiftright("at", LINE_BITS).alias("row"), F.col("at").bitwiseAND((1 << LINE_BITS) - 1).cast("int").alias("line"))
     removed = goes.groupBy("file", "row").agg(F.array_sort(F.collect_set("line")).alias("removed"))
-    whole = lines.select(F.col("id").alias(id_col), "file", "row", F.size("nodes").alias("n_lines"))
     removed_lines = F.coalesce("removed", F.array().cast("array<int>"))
-    return whole.join(removed, ["file", "row"], "left").select(id_col, "file", "row", "n_lines", F.size(removed_lines).alias("n_removed"), removed_lines.alias("removed"))
+    return counted.join(removed, ["file", "row"], "left").select(id_col, "file", "row", "n_lines", F.size(removed_lines).alias("n_removed"), removed_lines.alias("removed"))
 
 
 def without_repeated_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
