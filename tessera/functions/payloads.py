@@ -141,11 +141,6 @@ def with_decoded(df: DataFrame, payload: ColumnOrName = "payload") -> DataFrame:
         *keep, *[F.col(f"{_DECODED}.{c}").alias(c) for c in DECODED_COLUMNS])
 
 
-def is_valid(reason: ColumnOrName = "reason", payload: ColumnOrName = "payload") -> Column:
-    """A non-null payload that decoded cleanly."""
-    return col(payload).isNotNull() & col(reason).isNull()
-
-
 def encode_cell(x: ColumnOrName = "x", y: ColumnOrName = "y", generation: ColumnOrName = "generation",
                 alive: ColumnOrName = "alive", neighbor_count: ColumnOrName | None = "neighbor_count",
                 present: Column | None = None) -> Column:

@@ -60,13 +60,6 @@ def next_alive(alive: ColumnOrName, n: ColumnOrName, rule: DensityRule = DEFAULT
     return F.when(alive, _in_set(n, rule.survive)).otherwise(_in_set(n, rule.birth))
 
 
-def next_alive_from_lists(alive: ColumnOrName, n: ColumnOrName,
-                          birth: ColumnOrName, survive: ColumnOrName) -> Column:
-    """The same rule with the count sets held in array columns (one rule per row)."""
-    alive, n = col(alive), col(n)
-    return F.when(alive, F.array_contains(col(survive), n)).otherwise(F.array_contains(col(birth), n))
-
-
 def rule_rejection(birth: ColumnOrName, survive: ColumnOrName, passes: ColumnOrName) -> Column:
     """Why a stored rule cannot be used, or null when it is valid.
 
