@@ -10,9 +10,12 @@ its flow at every moment, however long the schedule is.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.file_order import FILE, ROW, from_files, in_order
@@ -21,46 +24,80 @@ from tessera.workspace import cut_lineage
 
 BLOCK_BYTES = 1 << 16
 RUN_ROWS = 4096
-#: So many slots are given at a time.
-SLOTS_AT_ONCE = 1 << 18
+#: A task schedules so many slots at a time.
+PERIOD_SLOTS = 1 << 18
 #: Times closer than this to a whole slot count as whole.
 ROUNDING = 1e-6
 
 
-def schedule(blocks: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
-    """For each source, the slots that its blocks get; sources without a positive weight come last."""
+class Flow(NamedTuple):
+    """All sources flowing at once: ``times`` are the slots filled when a source of weight 1 has flowed for ``reach`` blocks."""
+
+    blocks: np.ndarray
+    weights: np.ndarray
+    reach: np.ndarray
+    times: np.ndarray
+
+
+def flow_of(blocks: np.ndarray, weights: np.ndarray) -> Flow:
+    """The flow of sources with so many blocks each; sources without a positive weight come last."""
     weights = np.where(weights > 0, weights, 1e-9 * np.min(weights[weights > 0], initial=1))
     ends = blocks / weights
     order = np.argsort(ends)
-    # Each source flows from 0 to its end; `times` are the slots filled by all sources up to each end.
     later = np.append(np.cumsum(weights[order][::-1])[::-1][1:], 0)[: len(blocks)]
-    flow, times = np.append(0, ends[order]), np.append(0, np.cumsum(blocks[order]) + ends[order] * later)
-
-    total = int(blocks.sum())
-    owner = np.zeros(total, np.int32)
-    released = np.zeros(len(blocks), np.int64)
+    return Flow(blocks, weights, np.append(0, ends[order]), np.append(0, np.cumsum(blocks[order]) + ends[order] * later))
+
+
+def slot_sources(flow: Flow, had: np.ndarray, start: int, stop: int) -> np.ndarray:
+    """The source that gets each slot from ``start`` to ``stop``, if each source has had ``had`` blocks before."""
+    blocks, weights, reach, times = flow
+    reached = np.minimum(np.ceil(weights * np.interp(stop, times, reach) - ROUNDING).astype(np.int64), blocks)
+    count = np.maximum(reached - had, 0)
+    source = np.repeat(np.arange(len(blocks)), count)
+    block = np.arange(len(source)) + np.repeat(had + count - np.cumsum(count), count)
+    release = np.floor(np.interp(block / weights[source], reach, times) + ROUNDING)
+    due = np.ceil(np.interp((block + 1) / weights[source], reach, times) - ROUNDING).astype(np.int64)
+    by_release = np.argsort(release, kind="stable")
+    releases, entries = release[by_release].tolist(), (due * len(blocks) + source)[by_release].tolist()
     waiting: list[int] = []
-    for start in range(0, total, SLOTS_AT_ONCE):
-        stop = min(start + SLOTS_AT_ONCE, total)
-        reached = np.minimum(np.ceil(weights * np.interp(stop, times, flow) - ROUNDING).astype(np.int64), blocks)
-        count = reached - released
-        source = np.repeat(np.arange(len(blocks)), count)
-        block = np.arange(len(source)) + np.repeat(reached - np.cumsum(count), count)
-        release = np.floor(np.interp(block / weights[source], flow, times) + ROUNDING)
-        due = np.ceil(np.interp((block + 1) / weights[source], flow, times) - ROUNDING).astype(np.int64)
-        by_release = np.argsort(release, kind="stable")
-        releases, entries = release[by_release].tolist(), (due * len(blocks) + source)[by_release].tolist()
-        at, given = 0, []
-        for slot in range(start, stop):
-            while at < len(entries) and (releases[at] <= slot or not waiting):
-                heapq.heappush(waiting, entries[at])
-                at += 1
-            given.append(heapq.heappop(waiting) % len(blocks))
-        for entry in entries[at:]:
-            heapq.heappush(waiting, entry)
-        owner[start:stop] = given
-        released = reached
-    return np.split(np.argsort(owner, kind="stable"), np.cumsum(blocks))[:-1]
+    at, given = 0, []
+    for slot in range(start, stop):
+        while at < len(entries) and (releases[at] <= slot or not waiting):
+            heapq.heappush(waiting, entries[at])
+            at += 1
+        given.append(heapq.heappop(waiting) % len(blocks))
+    return np.array(given, np.int64)
+
+
+def periods(flow: Flow, slots: int = PERIOD_SLOTS) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Start and end of each period of slots, and the blocks that each source has had before it."""
+    total, had = int(flow.blocks.sum()), np.zeros(len(flow.blocks), np.int64)
+    for start in range(0, total, slots):
+        stop = min(start + slots, total)
+        yield start, stop, had
+        had = had + np.bincount(slot_sources(flow, had, start, stop), minlength=len(had))
+
+
+def period_blocks(flow: Flow, start: int, stop: int, had: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Source, number and slot of each block that gets a slot from ``start`` to ``stop``."""
+    source = slot_sources(flow, had, start, stop)
+    slot = np.argsort(source, kind="stable")
+    source = source[slot]
+    return source, had[source] + np.arange(len(source)) - np.searchsorted(source, source), start + slot
+
+
+def _schedule(spark: SparkSession, keys: list[int], flow: Flow) -> DataFrame:
+    """The slot of every block of every source; tasks schedule one period after another from what was given before it."""
+    names = np.array(keys, np.int64)
+
+    def blocks(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                source, block, slot = period_blocks(flow, row["start"], row["stop"], np.array(row["had"], np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(names[source]), pa.array(block), pa.array(slot)], names=["__key", "block", "slot"])
+
+    starts = spark.createDataFrame([(start, stop, had.tolist()) for start, stop, had in periods(flow)], "start bigint, stop bigint, had array<bigint>")
+    return cut_lineage(starts.mapInArrow(blocks, "__key bigint, block bigint, slot bigint"), "schedule")
 
 
 def target_shares(sizes: dict[str | None, int], weights: dict[str, float]) -> np.ndarray:
@@ -89,30 +126,19 @@ def _mixed(docs: DataFrame, weights: dict[str, float] | None, source_col: str, t
     totals = runs.groupBy("__key").agg(F.first("source").alias("source"), F.sum("bytes").alias("bytes")).orderBy("source").collect()
     blocks = np.array([-(-r.bytes // block_bytes) for r in totals], np.int64)
     target = target_shares({r.source: r.bytes for r in totals}, weights or {})
-    slots = _slot(dict(zip((r["__key"] for r in totals), schedule(blocks, target), strict=True)))
-
-    inside = Window.partitionBy("__key", "__file", "__run").orderBy("__row")
-    begin = F.col("before") + F.sum("__size").over(inside) - F.col("__size")
-    placed = join_hot_keys(rows.drop("__path", "__source"), runs.select("__key", "__file", "__run", "before"), ["__key", "__file", "__run"]).withColumn("__begin", begin)
-    placed = placed.withColumn("block", F.floor(F.col("__begin") / block_bytes))
-    return placed.select("__doc", "block", slots(F.col("__key"), F.col("block")).alias("slot"), F.pmod("__begin", F.lit(block_bytes)).alias("offset"))
+    slots = _schedule(docs.sparkSession, [r["__key"] for r in totals], flow_of(blocks, target))
 
+    # Each run of rows takes the slots of the blocks that it reaches into, so the rows themselves move only once.
+    run = ["__key", "__file", "__run"]
+    first, last = (F.floor(c / block_bytes) for c in (F.col("before"), F.col("before") + F.col("bytes") - 1))
+    reached = runs.select(*run, "before", F.explode(F.sequence(first, last)).alias("block")).join(slots, ["__key", "block"])
+    reached = reached.groupBy(*run, "before").agg(F.array_sort(F.collect_list("slot")).alias("__slots"))
 
-def _slot(slots: dict[int, np.ndarray]):
-    """A function of a source's key and a block number that gives the block's slot."""
-
-    @F.pandas_udf("bigint")
-    def slot(key, block):
-        import pandas as pd
-
-        out = np.zeros(len(key), np.int64)
-        keys_here, number = np.unique(key.to_numpy(), return_inverse=True)
-        for i, k in enumerate(keys_here.tolist()):
-            at = np.flatnonzero(number == i)
-            out[at] = slots[k][block.to_numpy()[at]]
-        return pd.Series(out)
-
-    return slot
+    begin = F.col("before") + F.sum("__size").over(Window.partitionBy(*run).orderBy("__row")) - F.col("__size")
+    placed = join_hot_keys(rows.drop("__path", "__source"), reached, run).withColumn("__begin", begin)
+    placed = placed.withColumn("block", F.floor(F.col("__begin") / block_bytes))
+    slot = F.get("__slots", (F.col("block") - F.floor(F.col("before") / block_bytes)).cast("int"))
+    return placed.select("__doc", "block", slot.alias("slot"), F.pmod("__begin", F.lit(block_bytes)).alias("offset"))
 
 
 def mix_sources(
@@ -124,9 +150,8 @@ def mix_sources(
     Sorting by ``slot`` and ``offset`` mixes the sources: after every slot, each has had
     its share of blocks to within one block.  When a source runs out, the others share
     its slots in proportion to their weights.  A row belongs to the block in which it
-    begins.  Sources are a configuration-sized set: their totals and the schedule, one
-    number for each block, pass through the driver.  ``weights`` name
-    the target shares of sources, from 0 to 1; the others split what is left over in
+    begins.  Sources are a configuration-sized set: their totals pass through the driver,
+    and what each has had before every period of slots.  ``weights`` name the target shares of sources, from 0 to 1; the others split what is left over in
     proportion to the square roots of their sizes, and come last if nothing is.  A null source is a source
     of its own; a null text has one byte.
     """

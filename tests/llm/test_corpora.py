@@ -100,17 +100,26 @@ def shares(blocks, weights):
         yield had.copy()
 
 
+def scheduled(blocks, weights, period):
+    """The slots of each source's blocks, each period scheduled on its own."""
+    flow = mixing.flow_of(blocks, weights)
+    slots = [np.full(n, -1) for n in blocks]
+    for start, stop, had in mixing.periods(flow, period):
+        for source, block, slot in zip(*mixing.period_blocks(flow, start, stop, had), strict=True):
+            slots[source][block] = slot
+    return slots
+
+
 @pytest.mark.parametrize("sources", [4, 20, 500])
-def test_mixing_stays_within_one_block(sources, monkeypatch):
+def test_mixing_stays_within_one_block(sources):
     """One source has a third of all bytes; the schedule is made in many pieces."""
-    monkeypatch.setattr(mixing, "SLOTS_AT_ONCE", 1000)
     if sources == 4:
         blocks, weights = np.array([40, 300, 7, 0]), np.array([0.5, 0.3, 0.15, 0.05])
     else:
         blocks = np.random.default_rng(sources).integers(1, 24_000 // sources, sources)
         blocks[7] = blocks.sum() // 2
         weights = blocks**0.5
-    slots = mixing.schedule(blocks, weights)
+    slots = scheduled(blocks, weights, 1000)
     assert [len(s) for s in slots] == blocks.tolist()
     assert sorted(np.concatenate(slots).tolist()) == list(range(blocks.sum()))
     owner = np.zeros(blocks.sum(), int)
@@ -128,7 +137,7 @@ def test_mixing_follows_the_given_weights():
     """A target of a third stays a third beside hundreds of sources; a source of weight 0 comes last."""
     blocks, weights = np.full(501, 1000), np.append(np.full(500, 2 / 3 / 499), 0)
     weights[0] = 1 / 3
-    slots = mixing.schedule(blocks, weights)
+    slots = scheduled(blocks, weights, 1 << 16)
     assert np.abs(np.searchsorted(slots[0], np.arange(3000)) - np.arange(3000) / 3).max() < 1 + 1e-6
     assert slots[500].min() >= 500 * 1000 - 1
 
