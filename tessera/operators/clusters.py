@@ -8,11 +8,12 @@ cluster is long.  Instead the work is split in two:
    components, labelled by their smallest cell.  Tiles are hash-partitioned
    and sorted, and one vectorised pandas call handles a partition's tiles.
 2. Local components that touch across a tile border form a much smaller
-   graph, and min-label propagation runs on it with DataFrame joins until no
-   label changes.  It needs about as many rounds as a cluster spans tiles.
+   graph, whose connected components are the clusters.
 
 A cluster's label is its smallest cell by (x, y); its size is summed from the
 local components, so no step ever groups all cells of a big cluster together.
+
+Cells can lie in layers, such as the generations of a grid: only cells of one layer touch.
 """
 
 from __future__ import annotations
@@ -25,26 +26,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.grid import checked_add, tile_of
+from tessera.operators.components import components
 from tessera.operators.joins import join_hot_keys
-from tessera.workspace import cut_lineage, remove_cut, write_cut
+from tessera.workspace import cut_lineage
 
-LOCAL_SCHEMA = "x long, y long, lx long, ly long"
+LOCAL_SCHEMA = "layer long, x long, y long, lx long, ly long"
+TILE = ["layer", "tx", "ty"]
 LONG_MAX, LONG_MIN = np.iinfo(np.int64).max, np.iinfo(np.int64).min
 # Tiles of 128 x 128 coordinates: at most 16384 cells per local union-find.
 CLUSTER_TILE_BITS = 7
 # Half of the 8 neighbour offsets; with union-find, checking these suffices.
 HALF_OFFSETS = [(1, -1), (1, 0), (1, 1), (0, 1)]
-ALL_OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)]
 
 
 def local_components(pdf: pd.DataFrame) -> pd.DataFrame:
     """Components of touching cells within each tile, each labelled by its smallest cell.
 
-    ``pdf`` holds whole tiles (columns x, y, tx, ty).  Vectorised: edges come
+    ``pdf`` holds whole tiles (columns layer, x, y, tx, ty).  Vectorised: edges come
     from merging the cells with their shifted copies inside the same tile,
     and labels settle by min-label propagation with pointer jumping.
     """
-    cells = pdf[["x", "y", "tx", "ty"]].sort_values(["x", "y"]).reset_index(drop=True)
+    cells = pdf[["x", "y", *TILE]].sort_values(["x", "y"]).reset_index(drop=True)
     n = len(cells)
     xs, ys = cells["x"].to_numpy(dtype=np.int64), cells["y"].to_numpy(dtype=np.int64)
     if n and (xs.max() == LONG_MAX or xs.min() == LONG_MIN or ys.max() == LONG_MAX or ys.min() == LONG_MIN):
@@ -53,7 +55,7 @@ def local_components(pdf: pd.DataFrame) -> pd.DataFrame:
     src, dst = [], []
     for dx, dy in HALF_OFFSETS:
         shifted = indexed.assign(x=xs + dx, y=ys + dy)
-        pairs = shifted.merge(indexed, on=["x", "y", "tx", "ty"], suffixes=("_a", "_b"))
+        pairs = shifted.merge(indexed, on=["x", "y", *TILE], suffixes=("_a", "_b"))
         src.append(pairs["i_a"].to_numpy())
         dst.append(pairs["i_b"].to_numpy())
     src, dst = np.concatenate(src), np.concatenate(dst)
@@ -68,7 +70,7 @@ def local_components(pdf: pd.DataFrame) -> pd.DataFrame:
             break
         labels = updated
     # Rows are sorted by (x, y), so the smallest index of a component is its smallest cell.
-    return pd.DataFrame({"x": xs, "y": ys, "lx": xs[labels], "ly": ys[labels]})
+    return pd.DataFrame({"layer": cells["layer"], "x": xs, "y": ys, "lx": xs[labels], "ly": ys[labels]})
 
 
 def components_of_sorted_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,8 +86,7 @@ def components_of_sorted_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.D
             pdf = pd.concat([carry, pdf], ignore_index=True)
         if pdf.empty:
             continue
-        last = (pdf["tx"].iloc[-1], pdf["ty"].iloc[-1])
-        in_last = (pdf["tx"] == last[0]) & (pdf["ty"] == last[1])
+        in_last = (pdf[TILE] == pdf[TILE].iloc[-1]).all(axis=1)
         carry = pdf[in_last]
         if (~in_last).any():
             yield local_components(pdf[~in_last])
@@ -93,70 +94,66 @@ def components_of_sorted_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.D
         yield local_components(carry)
 
 
-def cell_clusters(cells: DataFrame, tile_bits: int = CLUSTER_TILE_BITS) -> DataFrame:
-    """Label each distinct cell (x, y) with its cluster's smallest cell and the cluster size.
+def layered_clusters(cells: DataFrame, layer: str, tile_bits: int = CLUSTER_TILE_BITS) -> DataFrame:
+    """Label each distinct cell (``layer``, x, y) with its cluster's smallest cell and the cluster size.
 
-    Columns: x, y, cluster_x, cluster_y, cluster_size.
+    Columns: the layer, x, y, cluster_x, cluster_y, cluster_size.
     """
-    g = cells.select("x", "y").withColumns({"tx": tile_of("x", tile_bits), "ty": tile_of("y", tile_bits)})
-    local = (g.repartition("tx", "ty").sortWithinPartitions("tx", "ty")
-             .mapInPandas(components_of_sorted_tiles, LOCAL_SCHEMA))
+    g = cells.select(F.col(layer).cast("long").alias("layer"), "x", "y", tile_of("x", tile_bits).alias("tx"), tile_of("y", tile_bits).alias("ty"))
+    local = g.repartition(*TILE).sortWithinPartitions(*TILE).mapInPandas(components_of_sorted_tiles, LOCAL_SCHEMA)
     local = cut_lineage(local, "cluster-local")
+    part = F.struct("layer", F.col("lx").alias("x"), F.col("ly").alias("y"))
 
-    # Edges between local components that touch across a tile border.  Only
-    # cells on the first or last row or column of their tile can touch
+    # Only cells on the first or last row or column of their tile can touch
     # another tile, so only those are fanned out and joined.
     side = 1 << tile_bits
     on_border = (F.pmod("x", F.lit(side)).isin(0, side - 1) | F.pmod("y", F.lit(side)).isin(0, side - 1))
-    border = local.where(on_border)
+    border = local.where(on_border).select("layer", "x", "y", part.alias("part"))
     offsets = F.array(*[F.struct(F.lit(dx).cast("long").alias("dx"), F.lit(dy).cast("long").alias("dy"))
-                        for dx, dy in ALL_OFFSETS])
-    fan = border.select("x", "y", "lx", "ly", F.inline(offsets))
-    fan = fan.select(checked_add("x", "dx").alias("nx"), checked_add("y", "dy").alias("ny"),
-                     F.col("lx").alias("ax"), F.col("ly").alias("ay"), "x", "y")
+                        for dx, dy in HALF_OFFSETS])
+    fan = border.select("*", F.inline(offsets)).select(
+        "layer", checked_add("x", "dx").alias("nx"), checked_add("y", "dy").alias("ny"), F.col("part").alias("node"), "x", "y")
     crossing = fan.where((tile_of("nx", tile_bits) != tile_of("x", tile_bits))
                          | (tile_of("ny", tile_bits) != tile_of("y", tile_bits)))
-    other = border.select(F.col("x").alias("nx"), F.col("y").alias("ny"),
-                          F.col("lx").alias("bx"), F.col("ly").alias("by"))
-    edges = crossing.join(other, ["nx", "ny"]).select("ax", "ay", "bx", "by").distinct()
-    edges = cut_lineage(edges, "cluster-edges")
-
-    # Min-label propagation over the component graph, with pointer jumping:
-    # each round a node takes the smallest label among its neighbours and the
-    # label currently held by its own label, so chains shorten geometrically.
-    nodes = cut_lineage(local.groupBy("lx", "ly").agg(F.count(F.lit(1)).alias("cells")))
-    labels = nodes.select(F.col("lx").alias("ax"), F.col("ly").alias("ay"),
-                          F.struct(F.col("lx").alias("x"), F.col("ly").alias("y")).alias("label"))
-    spark = cells.sparkSession
-    round_cut = None
-    while True:
-        incoming = (edges.join(labels, ["ax", "ay"])
-                    .groupBy(F.col("bx").alias("ax"), F.col("by").alias("ay"))
-                    .agg(F.min("label").alias("offer")))
-        jump = labels.select(F.col("ax").alias("jx"), F.col("ay").alias("jy"), F.col("label").alias("jump"))
-        updated = (labels.join(incoming, ["ax", "ay"], "left")
-                   .withColumns({"jx": F.col("label.x"), "jy": F.col("label.y")})
-                   .join(jump, ["jx", "jy"], "left")
-                   .select("ax", "ay", "label",
-                           F.least("label", F.coalesce("offer", "label"), F.coalesce("jump", "label"))
-                           .alias("new_label")))
-        updated = updated.select("ax", "ay", F.col("new_label").alias("label"),
-                                 (F.col("new_label") < F.col("label")).alias("changed"))
-        # One small table per round, written so that every round's plan stays flat.
-        updated, path = write_cut(updated, "cluster-labels")
-        if round_cut:
-            # The previous round's labels were read only to compute this round's.
-            remove_cut(spark, round_cut)
-        round_cut = path
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.select("ax", "ay", "label")
-        if changed == 0:
-            break
+    other = border.select("layer", F.col("x").alias("nx"), F.col("y").alias("ny"), F.col("part").alias("peer"))
+    roots = components(crossing.join(other, ["layer", "nx", "ny"]).select("node", "peer"))
+
+    parts = local.groupBy("layer", "lx", "ly").agg(F.count(F.lit(1)).alias("cells")).withColumn("node", part)
+    parts = parts.join(roots, "node", "left").select("layer", "lx", "ly", "cells", F.coalesce("root", "node").alias("label"))
+    sizes = parts.groupBy("label").agg(F.sum("cells").alias("cluster_size"))
+    parts = join_hot_keys(parts, sizes, ["label"]).select("layer", "lx", "ly", "label", "cluster_size")
+    return join_hot_keys(local, parts, ["layer", "lx", "ly"]).select(
+        F.col("layer").alias(layer), "x", "y", F.col("label.x").alias("cluster_x"), F.col("label.y").alias("cluster_y"), "cluster_size")
+
+
+def cell_clusters(cells: DataFrame, tile_bits: int = CLUSTER_TILE_BITS) -> DataFrame:
+    """Label each distinct cell (x, y) with its cluster's smallest cell and the cluster size.
+
+    Columns: x, y, cluster_x, cluster_y, cluster_size.
+    """
+    return layered_clusters(cells.select(F.lit(0).alias("layer"), "x", "y"), "layer", tile_bits).drop("layer")
+
 
-    roots = (labels.join(nodes.select(F.col("lx").alias("ax"), F.col("ly").alias("ay"), "cells"), ["ax", "ay"])
-             .select(F.col("ax").alias("lx"), F.col("ay").alias("ly"), "label", "cells"))
-    sizes = roots.groupBy("label").agg(F.sum("cells").alias("cluster_size"))
-    node_info = join_hot_keys(roots, sizes, ["label"]).select("lx", "ly", "label", "cluster_size")
-    return local.join(node_info, ["lx", "ly"]).select(
-        "x", "y", F.col("label.x").alias("cluster_x"), F.col("label.y").alias("cluster_y"),
-        F.col("cluster_size").cast("long").alias("cluster_size"))
+def cluster_tracks(cells: DataFrame) -> DataFrame:
+    """Follow the clusters of a grid through its generations.
+
+    ``cells`` holds distinct (generation, x, y).  Clusters of neighbouring generations are
+    linked if they share a coordinate, and a track is all clusters that links connect.
+    One row per cluster: generation, x and y (its smallest cell), cells, the numbers of
+    ``predecessors`` and ``successors``, and ``track_generation``, ``track_x`` and
+    ``track_y``, the track's first cluster.
+    """
+    labelled = cut_lineage(layered_clusters(cells, "generation"), "clusters")
+    cluster = F.struct("generation", F.col("cluster_x").alias("x"), F.col("cluster_y").alias("y"))
+    members = labelled.select("generation", "x", "y", cluster.alias("node"))
+    after = members.select((F.col("generation") - 1).alias("generation"), "x", "y", F.col("node").alias("peer"))
+    links = cut_lineage(members.join(after, ["generation", "x", "y"]).select("node", "peer").distinct(), "cluster-links")
+
+    clusters = labelled.where("x = cluster_x and y = cluster_y").select(cluster.alias("node"), F.col("cluster_size").alias("cells"))
+    successors = links.groupBy("node").agg(F.count("*").alias("successors"))
+    predecessors = links.groupBy(F.col("peer").alias("node")).agg(F.count("*").alias("predecessors"))
+    tracked = clusters.join(predecessors, "node", "left").join(successors, "node", "left").join(components(links), "node", "left")
+    first = F.coalesce("root", "node")
+    return tracked.select(
+        "node.generation", "node.x", "node.y", "cells", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("predecessors", "successors")),
+        first["generation"].alias("track_generation"), first["x"].alias("track_x"), first["y"].alias("track_y"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.payloads import with_decoded
 from tessera.operators.changelog import latest_by_key, merge_cells, reduce_newest
+from tessera.operators.clusters import cluster_tracks
 from tessera.sources.committed import publish_once, read_committed
 from tessera.sources.tables import read_table
 from tessera.streaming.windowed import classify_windows, late_corrections, window_changelog
@@ -42,6 +43,11 @@ def windowed_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce_windows(_counts(spark, data_dir), WINDOW)
 
 
+def cluster_tracks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of touching cells followed from generation to generation: new, continued, merged, split or gone."""
+    return cluster_tracks(_counts(spark, data_dir).where("alive").select("generation", "x", "y").distinct())
+
+
 def window_generation_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows where a coordinate got several generations, and the rows the newest-generation
     rule discards there."""

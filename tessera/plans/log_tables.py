@@ -17,17 +17,21 @@ from tessera.functions.keys import parse_record_key, record_key_bytes
 from tessera.functions.payloads import encode_cell, with_decoded
 from tessera.functions.rules import DEFAULT_RULE, next_alive
 from tessera.operators import changelog as cl
+from tessera.operators.grid_versions import daily_changes, table_at, version_report
 from tessera.operators.guards import alert_on_rows, spread
 from tessera.operators.history import states_at_positions, version_history
 from tessera.operators.neighborhood import contributions
-from tessera.sources.committed import committed_appends, publish_once, read_committed
+from tessera.operators.repartitioning import carried_positions, repartition_log
+from tessera.sources.committed import append_once, committed_appends, publish_once, read_append, read_committed
 from tessera.sources.log import LOG_COLUMNS, next_offset
 from tessera.sources.sinks import write_quarantine, write_table
 from tessera.sources.tables import read_table
-from tessera.workspace import job_dir
+from tessera.workspace import cut_lineage, job_dir
 
 WORLD_TOPIC = "grid-world"
 INITIAL_TOPIC = "grid-initial"
+#: Name of the append that holds the changes of all daily versions.
+VERSIONS = "versions"
 ENVELOPE = ["topic", "log_partition", "log_offset", "record_key"]
 
 
@@ -341,6 +345,40 @@ def cell_version_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_key", "version", "x", "y", F.col("state").alias("generation"), "valid_from", "valid_to"), "cell-history")
 
 
+def daily_grid_versions_job(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Keep the world as a table with one version per UTC day of its log, and report what each day changed.
+
+    The changes of all versions are committed to ``table_dir`` at once, so readers never see half
+    a version; ``world_at_version`` reads one.  Undecodable records are quarantined.
+    """
+    table_dir = table_dir or job_dir(spark, "grid-versions")
+    decoded = _decoded_split(spark, _log_to_decode(spark, data_dir, WORLD_TOPIC), "versions-quarantine").where(F.col("reason").isNull())
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("log_time") / 86400).cast("int"))
+    state = F.when(~F.col("tombstone") & F.col("alive"), F.struct("x", "y", "generation", "neighbor_count"))
+    log = decoded.select("record_key", "log_offset", "log_partition", day.alias("day"), state.alias("state"))
+    # One row per day: small enough to number in one task and to send to every other.
+    days = cut_lineage(log.select("day").distinct().withColumn("version", F.row_number().over(Window.orderBy("day")).cast("long")), "days")
+    append_once(daily_changes(log, ["generation", "neighbor_count"]).join(F.broadcast(days), "day"), table_dir, VERSIONS)
+    return version_report(days, read_append(spark, table_dir, VERSIONS))
+
+
+def world_at_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
+    """The cells of one version that ``daily_grid_versions_job`` wrote: record_key, x, y, generation, neighbor_count."""
+    return table_at(read_append(spark, table_dir, VERSIONS), version).select("record_key", "state.*")
+
+
+def change_partition_count_job(spark: SparkSession, data_dir: str, partitions: int = 48, log_dir: str | None = None) -> DataFrame:
+    """Move the log to another number of partitions and carry over the position of each reader group.
+
+    Writes the log to ``log_dir`` and, once that is complete, the positions beside it, which are returned.
+    """
+    log_dir = log_dir or job_dir(spark, "moved-log")
+    write_table(repartition_log(cl.dedupe_positions(_log(spark, data_dir)), partitions), f"{log_dir}/log", mode="error")
+    committed = read_table(spark, data_dir, "consumer_offsets").select("group_id", "topic", "log_partition", "committed_offset").distinct()
+    write_table(carried_positions(spark.read.parquet(f"{log_dir}/log"), committed), f"{log_dir}/positions", mode="error")
+    return spark.read.parquet(f"{log_dir}/positions")
+
+
 # ---------------------------------------------------------------------------
 # Materialising the world
 
