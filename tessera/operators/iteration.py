@@ -6,7 +6,7 @@ pass is one shuffle (see ``neighborhood``), and the grid is checkpointed to
 the shared checkpoint folder every few passes so that the plan stays short and
 a lost executor only recomputes the passes since the last cut.  A checkpoint
 forgets how its rows were partitioned, so the grid is re-tiled after each cut:
-that moves one row per cell, not the nine-fold fan-out of a pass.
+that moves one row per strip of up to 64 coordinates, not the fan-out of a pass.
 """
 
 from __future__ import annotations
@@ -15,12 +15,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tessera.functions.grid import DEFAULT_TILE_BITS
-from tessera.functions.rules import DEFAULT_PASSES, DEFAULT_RULE, DensityRule
-from tessera.operators.neighborhood import TX, TY, Decide, retile, rule_decider, tile_grid, tiled_counts, tiled_pass
+from tessera.functions.rules import DEFAULT_PASSES, DEFAULT_RULE
+from tessera.operators.neighborhood import (
+    BITS, TX, TY, Rule, count_coordinates, grid_cells, retile, strip_counts, tile_grid, tiled_pass, with_bits, with_next)
 from tessera.sources.sinks import read_generation, write_generation
 from tessera.workspace import cut_lineage, remove_cut, write_cut
 
@@ -28,12 +29,12 @@ from tessera.workspace import cut_lineage, remove_cut, write_cut
 DEFAULT_CHECKPOINT_EVERY = 3
 
 
-def _finish(grid: DataFrame, by: Sequence[str], generation: int) -> DataFrame:
-    return grid.select(*by, "x", "y", F.lit(generation).cast("long").alias("generation"),
+def _finish(cells: DataFrame, by: Sequence[str], generation: int) -> DataFrame:
+    return cells.select(*by, "x", "y", F.lit(generation).cast("long").alias("generation"),
                        F.lit(True).alias("alive"))
 
 
-def iterate_filter(cells: DataFrame, passes: int = DEFAULT_PASSES, rule: DensityRule | Decide = DEFAULT_RULE,
+def iterate_filter(cells: DataFrame, passes: int = DEFAULT_PASSES, rule: Rule = DEFAULT_RULE,
                    by: Sequence[str] = (), start_generation: int = 0,
                    tile_bits: int = DEFAULT_TILE_BITS,
                    checkpoint_every: int | None = DEFAULT_CHECKPOINT_EVERY, history: bool = False) -> DataFrame:
@@ -62,29 +63,34 @@ def iterate_filter(cells: DataFrame, passes: int = DEFAULT_PASSES, rule: Density
                 # Only the newest cut is read from here on.
                 remove_cut(spark, last_cut)
             last_cut = path
-    return _finish(grid, by, start_generation + passes)
+    return _finish(grid_cells(grid, by, tile_bits), by, start_generation + passes)
 
 
 @dataclass
 class History:
     """Materialised transitions of a multi-pass run.
 
-    ``transitions[g]`` holds, for every coordinate in or next to generation
-    ``g``, ``alive`` (a cell of g), ``neighbor_count`` and ``next`` (a cell of
-    g + 1), with ``generation`` = g.  ``final`` is the last grid.
+    ``counted[g]`` holds the strips in or next to generation ``g`` with their
+    cells, their neighbour counts and ``next``, the cells of g + 1.  ``final``
+    is the last grid, also as strips.
     """
 
-    transitions: list[DataFrame]
+    counted: list[DataFrame]
     final: DataFrame
     by: list[str]
     passes: int
+    tile_bits: int = DEFAULT_TILE_BITS
+
+    @property
+    def transitions(self) -> list[DataFrame]:
+        """For every coordinate in or next to generation ``g``: ``alive`` (a cell of g),
+        ``neighbor_count`` and ``next`` (a cell of g + 1), with ``generation`` = g."""
+        return [count_coordinates(c, self.by, self.tile_bits, ["next"]).withColumn("generation", F.lit(g).cast("long"))
+                for g, c in enumerate(self.counted)]
 
     def generation(self, g: int) -> DataFrame:
-        """Cells of generation ``g`` as (by, x, y), still tile-partitioned."""
-        if g == self.passes:
-            return self.final
-        t = self.transitions[g]
-        return t.where(F.col("alive")).select(*self.by, TX, TY, "x", "y")
+        """Cells of generation ``g`` as (by, x, y)."""
+        return grid_cells(self.final if g == self.passes else self.counted[g], self.by, self.tile_bits)
 
     def cells(self) -> DataFrame:
         """Every generation as rows (by, x, y, generation, alive)."""
@@ -93,34 +99,28 @@ class History:
 
     def all_transitions(self) -> DataFrame:
         cols = [*self.by, "generation", "x", "y", "alive", "neighbor_count", "next"]
-        if not self.transitions:
-            return self.final.select(*self.by, F.lit(0).cast("long").alias("generation"), "x", "y",
-                                     F.lit(True).alias("alive"), F.lit(0).cast("long").alias("neighbor_count"),
-                                     F.lit(False).alias("next")).where(F.lit(False))
+        if not self.counted:
+            return self.generation(0).select(*self.by, F.lit(0).cast("long").alias("generation"), "x", "y",
+                                             F.lit(True).alias("alive"), F.lit(0).cast("long").alias("neighbor_count"),
+                                             F.lit(False).alias("next")).where(F.lit(False))
         return reduce(DataFrame.unionByName, [t.select(*cols) for t in self.transitions])
 
 
-def run_history(cells: DataFrame, passes: int = DEFAULT_PASSES, rule: DensityRule | Decide = DEFAULT_RULE,
+def run_history(cells: DataFrame, passes: int = DEFAULT_PASSES, rule: Rule = DEFAULT_RULE,
                 by: Sequence[str] = (), tile_bits: int = DEFAULT_TILE_BITS) -> History:
     """Run ``passes`` passes and checkpoint every transition table."""
     by = list(by)
-    decide = rule_decider(rule)
     grid = tile_grid(cells, by, tile_bits)
-    transitions = []
-    for g in range(passes):
-        counts = tiled_counts(grid, by, tile_bits)
-        counts = counts.withColumns({
-            "next": decide(F.col("alive"), F.col("neighbor_count")),
-            "generation": F.lit(g).cast("long"),
-        })
-        counts = cut_lineage(counts)
-        transitions.append(counts)
-        grid = retile(counts.where(F.col("next")).select(*by, TX, TY, "x", "y"), by)
-    return History(transitions, grid, by, passes)
+    counted = []
+    for _ in range(passes):
+        counts = cut_lineage(with_next(strip_counts(grid, by, tile_bits), rule, "next"))
+        counted.append(counts)
+        grid = retile(with_bits(counts, [*by, TX, TY, "y"], "next"), by)
+    return History(counted, grid, by, passes, tile_bits)
 
 
 def write_generations(cells: DataFrame, path: str, passes: int = DEFAULT_PASSES,
-                      rule: DensityRule | Decide = DEFAULT_RULE, tile_bits: int = DEFAULT_TILE_BITS) -> None:
+                      rule: Rule = DEFAULT_RULE, tile_bits: int = DEFAULT_TILE_BITS) -> None:
     """Write generations 0..``passes`` of ``cells`` (distinct x, y) as a snapshot table.
 
     Each generation is written into its own partition of the table and read
@@ -133,10 +133,14 @@ def write_generations(cells: DataFrame, path: str, passes: int = DEFAULT_PASSES,
     for g in range(1, passes + 1):
         previous = read_generation(spark, path, g - 1)
         grid = tile_grid(previous, (), tile_bits)
-        write_generation(_finish(tiled_pass(grid, rule, (), tile_bits), (), g), path, g)
+        write_generation(_finish(grid_cells(tiled_pass(grid, rule, (), tile_bits), (), tile_bits), (), g), path, g)
+
+
+def _population(bits: Column) -> Column:
+    return F.coalesce(F.sum(F.bit_count(bits)), F.lit(0))
 
 
-def iterate_until_stable(cells: DataFrame, max_passes: int = 50, rule: DensityRule | Decide = DEFAULT_RULE,
+def iterate_until_stable(cells: DataFrame, max_passes: int = 50, rule: Rule = DEFAULT_RULE,
                          tile_bits: int = DEFAULT_TILE_BITS) -> DataFrame:
     """Repeat the pass until the grid is unchanged, repeats with period two, or ``max_passes``.
 
@@ -144,26 +148,24 @@ def iterate_until_stable(cells: DataFrame, max_passes: int = 50, rule: DensityRu
     ``stopped_by`` is ``fixed``, ``period2`` or ``limit``, in that priority.
     Each pass is one job: it writes the next grid to the shared checkpoint
     folder and, through an observation on the same job, counts the cells
-    that changed and the new population.  Two grids are compared row by row
+    that changed and the new population.  Two grids are compared strip by strip
     only when their sizes match.
     """
-    decide = rule_decider(rule)
     spark = cells.sparkSession
     written, path = write_cut(tile_grid(cells, (), tile_bits), "stable-grid")
     grid = retile(written)
     paths = [path]
     previous = None
     previous_size = None
-    size = grid.count()
+    size = written.agg(_population(F.col(BITS))).head()[0]
     n = 0
     stopped_by = "limit"
     while n < max_passes:
-        counts = tiled_counts(grid, (), tile_bits).withColumn(
-            "next", decide(F.col("alive"), F.col("neighbor_count")))
+        counts = with_next(strip_counts(grid, (), tile_bits), rule)
         stats = Observation(f"pass-{n + 1}")
-        observed = counts.observe(stats, F.count_if(F.col("alive") != F.col("next")).alias("changed"),
-                                  F.count_if(F.col("next")).alias("size"))
-        written, path = write_cut(observed.where(F.col("next")).select(TX, TY, "x", "y"), "stable-grid")
+        observed = counts.observe(stats, _population(F.col(BITS).bitwiseXOR(F.col("_next"))).alias("changed"),
+                                  _population(F.col("_next")).alias("size"))
+        written, path = write_cut(with_bits(observed, [TX, TY, "y"], "_next"), "stable-grid")
         new_grid = retile(written)
         paths.append(path)
         if len(paths) > 3:
@@ -174,11 +176,11 @@ def iterate_until_stable(cells: DataFrame, max_passes: int = 50, rule: DensityRu
         if changed == 0:
             stopped_by = "fixed"
         elif previous is not None and new_size == previous_size and \
-                new_grid.join(previous, [TX, TY, "x", "y"], "left_anti").limit(1).count() == 0:
+                new_grid.join(previous, [TX, TY, "y", BITS], "left_anti").limit(1).count() == 0:
             stopped_by = "period2"
         previous, previous_size = grid, size
         grid, size = new_grid, new_size
         if stopped_by != "limit":
             break
-    return grid.select("x", "y", F.lit(n).cast("long").alias("generation"),
-                       F.lit(stopped_by).alias("stopped_by"))
+    return grid_cells(grid, (), tile_bits).select("x", "y", F.lit(n).cast("long").alias("generation"),
+                                                  F.lit(stopped_by).alias("stopped_by"))

@@ -17,7 +17,7 @@ from tessera.operators.joins import join_hot_keys
 from tessera.plans import grid_sql
 from tessera.plans.grid_jobs import starting_grid
 from tessera.sources.tables import read_table
-from tessera.workspace import cut_lineage
+from tessera.workspace import remove_cut, write_cut
 
 def validated_rules(rules: DataFrame) -> DataFrame:
     """One row per stored rule: rule_id, valid, reason (first failed check), passes_used."""
@@ -35,7 +35,8 @@ def validate_density_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated_rules(read_table(spark, data_dir, "density_rules"))
 
 
-RULE = ["rule_id", "births", "survivals", "passes"]
+# What strips carry while they evolve: the two count sets and the last pass of any rule that has them.
+SETS = ["births", "survivals", "last"]
 
 
 def _bits(counts: str) -> Column:
@@ -74,25 +75,30 @@ def rule_sweep_passes(spark: SparkSession, data_dir: str,
                       checkpoint_every: int = DEFAULT_CHECKPOINT_EVERY) -> DataFrame:
     """Each valid stored rule run for its own number of passes; each final grid.
 
-    All rules evolve together in one grid whose rows carry their rule; a rule
-    leaves the evolving grid once it has run its passes.
+    All rules evolve together in one grid whose strips carry their count sets;
+    rules with the same sets share their strips and differ only in when they
+    stop.  A cut of the grid that no result reads is deleted once a newer one
+    exists.
     """
     rules = usable_rules(read_table(spark, data_dir, "density_rules"))
     coords = starting_grid(spark, data_dir).select("x", "y")
+    evolving = rules.groupBy("births", "survivals").agg(F.max("passes").alias("last"))
     # Every rule starts from the whole grid.
-    grid = N.tile_grid(coords.crossJoin(rules), RULE)
+    grid = N.retile(N.tile_grid(coords).crossJoin(evolving), SETS)
     ends = {r.passes for r in rules.select("passes").distinct().collect()}
-    out = grid.select("rule_id", "x", "y", F.lit(0).cast("long").alias("generation")).where(F.lit(False))
-    since_cut = 0
+    out = rules.select("rule_id", *[F.lit(0).cast("long").alias(c) for c in ("x", "y", "generation")]).where(F.lit(False))
+    since_cut, unread = 0, None
     for k in range(max(ends, default=-1) + 1):
         if k in ends or (checkpoint_every and since_cut >= checkpoint_every):
-            grid = N.retile(cut_lineage(grid), RULE)
-            since_cut = 0
-        if k in ends:
-            out = out.unionByName(grid.where(F.col("passes") == k).select(
-                "rule_id", "x", "y", F.lit(k).cast("long").alias("generation")))
+            written, path = write_cut(grid, "rule-sweep")
+            if unread:
+                remove_cut(spark, unread)
+            grid, since_cut, unread = N.retile(written, SETS), 0, None if k in ends else path
+            if k in ends:
+                stopped = join_hot_keys(written, rules.where(F.col("passes") == k), ["births", "survivals"])
+                out = out.unionByName(N.grid_cells(stopped, ["rule_id"]).withColumn("generation", F.lit(k).cast("long")))
         if k < max(ends):
-            grid = N.tiled_pass(grid.where(F.col("passes") > k), _next_alive, RULE)
+            grid = N.tiled_pass(grid.where(F.col("last") > k), ("births", "survivals"), SETS)
             since_cut += 1
     return out
 

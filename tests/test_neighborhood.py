@@ -176,3 +176,25 @@ def test_retiled_checkpoint_shuffles_cells_not_the_fan_out(spark):
     plan = N.tiled_pass(tiled)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 2
     assert "hashpartitioning(_tile_x" in plan and ", x#" not in plan.split("Exchange hashpartitioning")[2].split(")")[0]
+
+
+def test_wide_strips_agree_with_plain_counts_across_borders(spark):
+    cells = {(x, y) for x in range(-70, 135) for y in range(-3, 4) if (x * x + 3 * y) % 7 < 3}
+    counts = [sorted(map(tuple, N.neighbor_counts(grid(spark, cells), tile_bits=bits).collect())) for bits in (None, 0, 3, 6, 8)]
+    assert all(c == counts[0] for c in counts)
+
+
+def test_a_pass_moves_strips_of_cells_not_coordinates(spark):
+    block = N.tile_grid(spark.range(64 * 64).selectExpr("id % 64 AS x", "id div 64 AS y"))
+    assert block.count() == 64
+    counted = N.strip_counts(block)
+    assert counted.count() == 66 + 2 * 66  # the rows of the block and one above and below, and the strips beside them
+
+
+def test_rules_given_as_functions_or_columns_agree(spark):
+    rule = DensityRule(birth=(3, 6), survive=(2, 3, 8))
+    cells = N.tile_grid(grid(spark, TOAD | GLIDER | {(x, y) for x in range(10, 14) for y in range(3)}))
+    expected = as_set(N.grid_cells(N.tiled_pass(cells, rule)))
+    assert as_set(N.grid_cells(N.tiled_pass(cells, N.rule_decider(rule)))) == expected
+    sets = cells.withColumns({"born": F.lit(1 << 3 | 1 << 6).cast("long"), "kept": F.lit(1 << 2 | 1 << 3 | 1 << 8).cast("long")})
+    assert as_set(N.grid_cells(N.tiled_pass(sets, ("born", "kept"), ["born", "kept"]), ["born", "kept"])) == expected
