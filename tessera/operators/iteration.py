@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from tessera.functions.grid import DEFAULT_TILE_BITS
 from tessera.functions.rules import DEFAULT_PASSES, DEFAULT_RULE
 from tessera.operators.neighborhood import (
-    BITS, TX, TY, Rule, count_coordinates, grid_cells, retile, strip_counts, tile_grid, tiled_pass, with_bits, with_next)
+    BITS, TX, TY, Rule, count_coordinates, grid_cells, partitions_for, retile, strip_counts, tile_grid, tiled_pass, with_bits,
+    with_next)
 from tessera.sources.sinks import read_generation, write_generation
 from tessera.workspace import cut_lineage, remove_cut, write_cut
 
@@ -53,12 +54,13 @@ def iterate_filter(cells: DataFrame, passes: int = DEFAULT_PASSES, rule: Rule =
         return cells_by_generation.withColumn("generation", F.col("generation") + F.lit(start_generation))
     grid = tile_grid(cells, by, tile_bits)
     spark = cells.sparkSession
-    last_cut = None
+    last_cut = partitions = None
     for k in range(1, passes + 1):
-        grid = tiled_pass(grid, rule, by, tile_bits)
+        grid = tiled_pass(grid, rule, by, tile_bits, partitions)
         if checkpoint_every and k % checkpoint_every == 0 and k < passes:
             written, path = write_cut(grid, "iterate-grid")
-            grid = retile(written, by)
+            partitions = partitions_for(written)
+            grid = retile(written, by, partitions)
             if last_cut:
                 # Only the newest cut is read from here on.
                 remove_cut(spark, last_cut)
@@ -111,11 +113,12 @@ def run_history(cells: DataFrame, passes: int = DEFAULT_PASSES, rule: Rule = DEF
     """Run ``passes`` passes and checkpoint every transition table."""
     by = list(by)
     grid = tile_grid(cells, by, tile_bits)
-    counted = []
+    counted, partitions = [], None
     for _ in range(passes):
-        counts = cut_lineage(with_next(strip_counts(grid, by, tile_bits), rule, "next"))
+        counts = cut_lineage(with_next(strip_counts(grid, by, tile_bits, partitions), rule, "next"))
         counted.append(counts)
-        grid = retile(with_bits(counts, [*by, TX, TY, "y"], "next"), by)
+        partitions = partitions_for(counts)
+        grid = retile(with_bits(counts, [*by, TX, TY, "y"], "next"), by, partitions)
     return History(counted, grid, by, passes, tile_bits)
 
 
@@ -132,8 +135,9 @@ def write_generations(cells: DataFrame, path: str, passes: int = DEFAULT_PASSES,
     write_generation(_finish(cells.select("x", "y"), (), 0), path, 0)
     for g in range(1, passes + 1):
         previous = read_generation(spark, path, g - 1)
-        grid = tile_grid(previous, (), tile_bits)
-        write_generation(_finish(grid_cells(tiled_pass(grid, rule, (), tile_bits), (), tile_bits), (), g), path, g)
+        partitions = partitions_for(previous)
+        grid = tiled_pass(tile_grid(previous, (), tile_bits, partitions), rule, (), tile_bits, partitions)
+        write_generation(_finish(grid_cells(grid, (), tile_bits), (), g), path, g)
 
 
 def _population(bits: Column) -> Column:

@@ -50,6 +50,8 @@ BITS = "_bits"
 STRIP_BITS = 6
 # Binary digits of the neighbour counts, lowest first, each for all coordinates of a strip.
 DIGITS = ["_ones", "_twos", "_fours", "_eights"]
+# Rows of a stored grid that are worth a task of their own, and the most that one task should get.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 10_000, 250_000
 
 
 def _offsets() -> Column:
@@ -145,13 +147,31 @@ def _unpacked(strips: DataFrame, present: Sequence[str], tile_bits: int) -> Data
     return rows.where(f"{_bit(f'({" | ".join(present)})', '_i')} = 1").selectExpr("*", f"shiftleft({TX}, {width}) + _i AS x")
 
 
-def tile_grid(cells: DataFrame, by: Sequence[str] = (), tile_bits: int = DEFAULT_TILE_BITS) -> DataFrame:
+def partitions_for(stored: DataFrame) -> int:
+    """Partitions for passes over a stored grid, so that a task's memory does not grow with it."""
+    rows = stored.count()
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, rows // MIN_TASK_ROWS), -(-rows // MAX_TASK_ROWS))
+
+
+def _by_tile(rows: DataFrame, by: Sequence[str], partitions: int | None) -> DataFrame:
+    """Hash-partition rows by tile (and ``by``), by default into ``spark.sql.shuffle.partitions`` partitions.
+
+    The number is given so that adaptive execution does not merge them: strips
+    compress well, and a task of the size it aims for would hold many times
+    that in its aggregates while other cores have nothing to do.
+    """
+    partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *by, TX, TY)
+
+
+def tile_grid(cells: DataFrame, by: Sequence[str] = (), tile_bits: int = DEFAULT_TILE_BITS,
+              partitions: int | None = None) -> DataFrame:
     """Strips of the cells, hash-partitioned by tile (and ``by``), ready for tiled passes."""
     width = _strip_bits(tile_bits)
-    tiled = (cells.select(*by, tile_of("x", width).alias(TX), tile_of("y", tile_bits).alias(TY), "y",
-                          F.expr(f"shiftleft(1L, cast(x & {(1 << width) - 1} AS int))").alias(BITS))
-             .repartition(*by, TX, TY))
-    return tiled.groupBy(*by, TX, TY, "y").agg(F.bit_or(BITS).alias(BITS))
+    tiled = cells.select(*by, tile_of("x", width).alias(TX), tile_of("y", tile_bits).alias(TY), "y",
+                         F.expr(f"shiftleft(1L, cast(x & {(1 << width) - 1} AS int))").alias(BITS))
+    return _by_tile(tiled, by, partitions).groupBy(*by, TX, TY, "y").agg(F.bit_or(BITS).alias(BITS))
 
 
 def grid_cells(grid: DataFrame, by: Sequence[str] = (), tile_bits: int = DEFAULT_TILE_BITS) -> DataFrame:
@@ -159,14 +179,14 @@ def grid_cells(grid: DataFrame, by: Sequence[str] = (), tile_bits: int = DEFAULT
     return _unpacked(grid, [BITS], tile_bits).select(*by, "x", "y")
 
 
-def retile(grid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def retile(grid: DataFrame, by: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
     """Re-establish the tile partitioning of a grid whose plan no longer knows it.
 
     A reliable checkpoint or a table read back loses the partitioning, and
     the pass would then shuffle its fan-out; re-partitioning the strips
     themselves costs one row per strip instead.
     """
-    return grid.repartition(*by, TX, TY)
+    return _by_tile(grid, by, partitions)
 
 
 def _sum3(a: str, b: str, c: str, low: str, high: str) -> list[str]:
@@ -174,7 +194,8 @@ def _sum3(a: str, b: str, c: str, low: str, high: str) -> list[str]:
     return [f"{a} ^ {b} ^ {c} AS {low}", f"({a} & {b}) | ({c} & ({a} ^ {b})) AS {high}"]
 
 
-def strip_counts(grid: DataFrame, by: Sequence[str] = (), tile_bits: int = DEFAULT_TILE_BITS) -> DataFrame:
+def strip_counts(grid: DataFrame, by: Sequence[str] = (), tile_bits: int = DEFAULT_TILE_BITS,
+                 partitions: int | None = None) -> DataFrame:
     """Neighbour counts of a tile-partitioned grid, as binary digits for all coordinates of a strip.
 
     Columns: *by, tile columns, y, ``BITS`` (the cells) and ``DIGITS``; partitioned
@@ -197,9 +218,8 @@ def strip_counts(grid: DataFrame, by: Sequence[str] = (), tile_bits: int = DEFAU
     merged = [F.bit_or(c).alias(c) for c in (*rows, "_beside")]
     # Merge inside the source tile; the grid is already partitioned by it, so no exchange.
     local = fan.groupBy(*by, TX, TY, "_to_x", "y").agg(*merged)
-    moved = (local.select(*by, F.col("_to_x").alias(TX), tile_of("y", tile_bits).alias(TY), "y", *rows, "_beside")
-             .repartition(*by, TX, TY))
-    near = moved.groupBy(*key).agg(*merged)
+    moved = local.select(*by, F.col("_to_x").alias(TX), tile_of("y", tile_bits).alias(TY), "y", *rows, "_beside")
+    near = _by_tile(moved, by, partitions).groupBy(*key).agg(*merged)
 
     # Each row moved by one coordinate either way, with the outer bits of the strips beside it.
     near = near.selectExpr(*key, *rows, *[moved for i, row in enumerate(rows) for moved in (
@@ -327,9 +347,9 @@ def filter_density(counts: DataFrame, rule: DensityRule = DEFAULT_RULE) -> DataF
 
 
 def tiled_pass(grid: DataFrame, rule: Rule = DEFAULT_RULE, by: Sequence[str] = (),
-               tile_bits: int = DEFAULT_TILE_BITS) -> DataFrame:
+               tile_bits: int = DEFAULT_TILE_BITS, partitions: int | None = None) -> DataFrame:
     """One density pass of a tile-partitioned grid; the result keeps the tile partitioning."""
-    counts = with_next(strip_counts(grid, by, tile_bits), rule)
+    counts = with_next(strip_counts(grid, by, tile_bits, partitions), rule)
     return with_bits(counts, [*by, TX, TY, "y"], "_next")
 
 

@@ -87,18 +87,19 @@ def rule_sweep_passes(spark: SparkSession, data_dir: str,
     grid = N.retile(N.tile_grid(coords).crossJoin(evolving), SETS)
     ends = {r.passes for r in rules.select("passes").distinct().collect()}
     out = rules.select("rule_id", *[F.lit(0).cast("long").alias(c) for c in ("x", "y", "generation")]).where(F.lit(False))
-    since_cut, unread = 0, None
+    since_cut, unread, partitions = 0, None, None
     for k in range(max(ends, default=-1) + 1):
         if k in ends or (checkpoint_every and since_cut >= checkpoint_every):
             written, path = write_cut(grid, "rule-sweep")
             if unread:
                 remove_cut(spark, unread)
-            grid, since_cut, unread = N.retile(written, SETS), 0, None if k in ends else path
+            partitions = N.partitions_for(written)
+            grid, since_cut, unread = N.retile(written, SETS, partitions), 0, None if k in ends else path
             if k in ends:
                 stopped = join_hot_keys(written, rules.where(F.col("passes") == k), ["births", "survivals"])
                 out = out.unionByName(N.grid_cells(stopped, ["rule_id"]).withColumn("generation", F.lit(k).cast("long")))
         if k < max(ends):
-            grid = N.tiled_pass(grid.where(F.col("last") > k), ("births", "survivals"), SETS)
+            grid = N.tiled_pass(grid.where(F.col("last") > k), ("births", "survivals"), SETS, partitions=partitions)
             since_cut += 1
     return out
 

@@ -198,3 +198,14 @@ def test_rules_given_as_functions_or_columns_agree(spark):
     assert as_set(N.grid_cells(N.tiled_pass(cells, N.rule_decider(rule)))) == expected
     sets = cells.withColumns({"born": F.lit(1 << 3 | 1 << 6).cast("long"), "kept": F.lit(1 << 2 | 1 << 3 | 1 << 8).cast("long")})
     assert as_set(N.grid_cells(N.tiled_pass(sets, ("born", "kept"), ["born", "kept"]), ["born", "kept"])) == expected
+
+
+def test_a_pass_over_small_strips_still_uses_every_partition(spark):
+    cells = spark.range(20_000).selectExpr("id * 64 AS x", "id % 7 AS y")
+    tasks = N.strip_counts(N.tile_grid(cells)).select(F.spark_partition_id()).distinct().count()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_partitions_of_a_stored_grid_follow_its_rows(spark):
+    assert N.partitions_for(spark.range(0)) == 1
+    assert N.partitions_for(spark.range(100 * N.MAX_TASK_ROWS + 1)) == 101
