@@ -157,7 +157,8 @@ def iterate_until_stable(cells: DataFrame, max_passes: int = 50, rule: Rule = DE
     """
     spark = cells.sparkSession
     written, path = write_cut(tile_grid(cells, (), tile_bits), "stable-grid")
-    grid = retile(written)
+    partitions = partitions_for(written)
+    grid = retile(written, (), partitions)
     paths = [path]
     previous = None
     previous_size = None
@@ -165,12 +166,13 @@ def iterate_until_stable(cells: DataFrame, max_passes: int = 50, rule: Rule = DE
     n = 0
     stopped_by = "limit"
     while n < max_passes:
-        counts = with_next(strip_counts(grid, (), tile_bits), rule)
+        counts = with_next(strip_counts(grid, (), tile_bits, partitions), rule)
         stats = Observation(f"pass-{n + 1}")
         observed = counts.observe(stats, _population(F.col(BITS).bitwiseXOR(F.col("_next"))).alias("changed"),
                                   _population(F.col("_next")).alias("size"))
         written, path = write_cut(with_bits(observed, [TX, TY, "y"], "_next"), "stable-grid")
-        new_grid = retile(written)
+        partitions = partitions_for(written)
+        new_grid = retile(written, (), partitions)
         paths.append(path)
         if len(paths) > 3:
             # The current and the two previous grids are still compared; older ones are not.
