@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.grid import DEFAULT_TILE_BITS, checked_add, tile_of
 from tessera.functions.rules import DEFAULT_RULE, MAX_NEIGHBORS, DensityRule, next_alive
+from tessera.operators.cells import distinct_coordinates
 
 Decide = Callable[[Column, Column], Column]
 # A rule for all rows, a function of state and count, or the names of two columns that hold
@@ -377,5 +378,4 @@ def neighborhood_filter(cells: DataFrame, rule: DensityRule = DEFAULT_RULE, gene
     """Add and drop cells by local density: active input cells (``alive`` true, when the
     column exists) become distinct coordinates and go through one ``density_pass``."""
     active = cells.where(F.col("alive")) if "alive" in cells.columns else cells
-    coords = active.select("x", "y").where(F.col("x").isNotNull() & F.col("y").isNotNull()).distinct()
-    return density_pass(coords, rule, generation=generation, tile_bits=tile_bits)
+    return density_pass(distinct_coordinates(active), rule, generation=generation, tile_bits=tile_bits)

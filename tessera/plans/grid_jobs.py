@@ -147,7 +147,7 @@ def conformed_grid_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _initial(spark, data_dir)
     write_quarantine(C.invalid_cells(raw), job_dir(spark, "history-quarantine"))
     active = C.keep_active(C.conform_cells(raw))
-    return _write_history(spark, active.select("x", "y").distinct(), "conformed-grid-history")
+    return _write_history(spark, C.distinct_coordinates(active), "conformed-grid-history")
 
 
 def write_generation_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -209,3 +209,11 @@ def test_a_pass_over_small_strips_still_uses_every_partition(spark):
 def test_partitions_of_a_stored_grid_follow_its_rows(spark):
     assert N.partitions_for(spark.range(0)) == 1
     assert N.partitions_for(spark.range(100 * N.MAX_TASK_ROWS + 1)) == 101
+
+
+def test_distinct_cells_are_not_merged_into_few_tasks(spark):
+    raw = spark.range(40_000).selectExpr("if(id % 2 = 0, 7, id) AS x", "if(id % 2 = 0, 7, id % 5) AS y")
+    cells = C.to_cells(raw)
+    assert cells.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert as_set(cells) == {(7, 7)} | {(i, i % 5) for i in range(1, 40_000, 2)}
+    assert cells.count() == 20_001
