@@ -21,31 +21,33 @@ def has_coordinates(x: ColumnOrName = "x", y: ColumnOrName = "y"):
     return col(x).isNotNull() & col(y).isNotNull()
 
 
-def distinct_coordinates(df: DataFrame) -> DataFrame:
+def distinct_coordinates(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """The distinct ``(x, y)`` of the rows that have both, as longs.
 
     A coordinate repeated in a large share of the rows is collapsed before the
     shuffle, in batches, so that a task never keeps all it has read.  The shuffle
-    has the ``spark.sql.shuffle.partitions`` that are set: coordinates compress
-    well, and adaptive execution would merge millions of them into one task.
+    has ``partitions``, by default the ``spark.sql.shuffle.partitions`` that are set:
+    coordinates compress well, and adaptive execution would merge millions of them
+    into one task.  A task keeps its distinct coordinates in memory, so ``partitions``
+    should follow the number of rows (see ``neighborhood.partitions_for``).
     """
     def once_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.Table.from_batches([batch]).group_by(["x", "y"], use_threads=False).aggregate([]).to_batches()
 
     coords = df.select(F.col("x").cast("long").alias("x"), F.col("y").cast("long").alias("y")).where(has_coordinates())
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return coords.mapInArrow(once_per_batch, "x long, y long").repartition(partitions, "x", "y").distinct()
 
 
 def to_cells(df: DataFrame, x: ColumnOrName = "x", y: ColumnOrName = "y",
-             generation: int = 0) -> DataFrame:
+             generation: int = 0, partitions: int | None = None) -> DataFrame:
     """Distinct active cells at ``generation`` from any table with two integer coordinates.
 
     Rows with a null coordinate are left out; repeated coordinates give one
-    cell.
+    cell.  ``partitions`` is that of ``distinct_coordinates``.
     """
-    coords = distinct_coordinates(df.select(col(x).alias("x"), col(y).alias("y")))
+    coords = distinct_coordinates(df.select(col(x).alias("x"), col(y).alias("y")), partitions)
     return coords.select("x", "y", F.lit(generation).cast("long").alias("generation"),
                          F.lit(True).alias("alive"))
 

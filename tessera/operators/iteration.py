@@ -38,23 +38,25 @@ def _finish(cells: DataFrame, by: Sequence[str], generation: int) -> DataFrame:
 def iterate_filter(cells: DataFrame, passes: int = DEFAULT_PASSES, rule: Rule = DEFAULT_RULE,
                    by: Sequence[str] = (), start_generation: int = 0,
                    tile_bits: int = DEFAULT_TILE_BITS,
-                   checkpoint_every: int | None = DEFAULT_CHECKPOINT_EVERY, history: bool = False) -> DataFrame:
+                   checkpoint_every: int | None = DEFAULT_CHECKPOINT_EVERY, history: bool = False,
+                   partitions: int | None = None) -> DataFrame:
     """Apply the density pass ``passes`` times (no convergence test); return the final grid.
 
     ``cells`` holds distinct active coordinates (per ``by`` group).  The
     result is stamped with generation ``start_generation + passes``.  With
     ``history=True`` every generation from the input on is returned, each
-    materialised once in the shared checkpoint folder.
+    materialised once in the shared checkpoint folder.  ``partitions`` are those of
+    the passes before the first cut; later ones follow the rows of the cut.
     """
     if passes < 0:
         raise ValueError("passes must not be negative")
     by = list(by)
     if history:
-        cells_by_generation = run_history(cells, passes, rule, by, tile_bits).cells()
+        cells_by_generation = run_history(cells, passes, rule, by, tile_bits, partitions).cells()
         return cells_by_generation.withColumn("generation", F.col("generation") + F.lit(start_generation))
-    grid = tile_grid(cells, by, tile_bits)
+    grid = tile_grid(cells, by, tile_bits, partitions)
     spark = cells.sparkSession
-    last_cut = partitions = None
+    last_cut = None
     for k in range(1, passes + 1):
         grid = tiled_pass(grid, rule, by, tile_bits, partitions)
         if checkpoint_every and k % checkpoint_every == 0 and k < passes:
@@ -109,11 +111,11 @@ class History:
 
 
 def run_history(cells: DataFrame, passes: int = DEFAULT_PASSES, rule: Rule = DEFAULT_RULE,
-                by: Sequence[str] = (), tile_bits: int = DEFAULT_TILE_BITS) -> History:
-    """Run ``passes`` passes and checkpoint every transition table."""
+                by: Sequence[str] = (), tile_bits: int = DEFAULT_TILE_BITS, partitions: int | None = None) -> History:
+    """Run ``passes`` passes, the first in ``partitions``, and checkpoint every transition table."""
     by = list(by)
-    grid = tile_grid(cells, by, tile_bits)
-    counted, partitions = [], None
+    grid = tile_grid(cells, by, tile_bits, partitions)
+    counted = []
     for _ in range(passes):
         counts = cut_lineage(with_next(strip_counts(grid, by, tile_bits, partitions), rule, "next"))
         counted.append(counts)
@@ -145,7 +147,7 @@ def _population(bits: Column) -> Column:
 
 
 def iterate_until_stable(cells: DataFrame, max_passes: int = 50, rule: Rule = DEFAULT_RULE,
-                         tile_bits: int = DEFAULT_TILE_BITS) -> DataFrame:
+                         tile_bits: int = DEFAULT_TILE_BITS, partitions: int | None = None) -> DataFrame:
     """Repeat the pass until the grid is unchanged, repeats with period two, or ``max_passes``.
 
     Returns (x, y, generation, stopped_by) for the grid where it stopped;
@@ -153,10 +155,10 @@ def iterate_until_stable(cells: DataFrame, max_passes: int = 50, rule: Rule = DE
     Each pass is one job: it writes the next grid to the shared checkpoint
     folder and, through an observation on the same job, counts the cells
     that changed and the new population.  Two grids are compared strip by strip
-    only when their sizes match.
+    only when their sizes match.  ``partitions`` are those of the first grid.
     """
     spark = cells.sparkSession
-    written, path = write_cut(tile_grid(cells, (), tile_bits), "stable-grid")
+    written, path = write_cut(tile_grid(cells, (), tile_bits, partitions), "stable-grid")
     partitions = partitions_for(written)
     grid = retile(written, (), partitions)
     paths = [path]

@@ -149,7 +149,8 @@ def _unpacked(strips: DataFrame, present: Sequence[str], tile_bits: int) -> Data
 
 
 def partitions_for(stored: DataFrame) -> int:
-    """Partitions for passes over a stored grid, so that a task's memory does not grow with it."""
+    """Partitions for making a stored table distinct and for passes over a grid, so that a task's
+    memory does not grow with the rows.  A stored table is counted without reading its columns."""
     rows = stored.count()
     cores = stored.sparkSession.sparkContext.defaultParallelism
     return max(1, min(cores, rows // MIN_TASK_ROWS), -(-rows // MAX_TASK_ROWS))
@@ -292,17 +293,18 @@ def plain_counts(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def neighbor_counts(cells: DataFrame, by: Sequence[str] = (),
-                    tile_bits: int | None = DEFAULT_TILE_BITS) -> DataFrame:
+                    tile_bits: int | None = DEFAULT_TILE_BITS, partitions: int | None = None) -> DataFrame:
     """For every cell and every empty coordinate next to one, the number of surrounding cells.
 
     ``cells`` must hold distinct coordinates (per ``by`` group).  Columns:
     *by, x, y, alive (the coordinate is a cell), neighbor_count (0 for an
     isolated cell, never null).  ``tile_bits=None`` selects the plain plan.
+    ``partitions`` of the tiled plan bound the memory of a task (see ``partitions_for``).
     """
     by = list(by)
     if tile_bits is None:
         return plain_counts(cells, by)
-    return count_coordinates(strip_counts(tile_grid(cells, by, tile_bits), by, tile_bits), by, tile_bits)
+    return count_coordinates(strip_counts(tile_grid(cells, by, tile_bits, partitions), by, tile_bits, partitions), by, tile_bits)
 
 
 # ---------------------------------------------------------------------------
@@ -355,12 +357,14 @@ def tiled_pass(grid: DataFrame, rule: Rule = DEFAULT_RULE, by: Sequence[str] = (
 
 
 def density_pass(cells: DataFrame, rule: DensityRule = DEFAULT_RULE, generation: int = 1,
-                 by: Sequence[str] = (), tile_bits: int | None = DEFAULT_TILE_BITS) -> DataFrame:
+                 by: Sequence[str] = (), tile_bits: int | None = DEFAULT_TILE_BITS,
+                 partitions: int | None = None) -> DataFrame:
     """Add and drop cells by local density: one table-to-table pass.
 
     ``cells`` holds distinct active coordinates.  Cells whose count is in
     ``rule.survive`` stay and empty coordinates whose count is in
     ``rule.birth`` become cells.  Columns: *by, x, y, generation, alive.
+    ``partitions`` as for ``neighbor_counts``.
     """
     by = list(by)
     if tile_bits is None:
@@ -368,14 +372,14 @@ def density_pass(cells: DataFrame, rule: DensityRule = DEFAULT_RULE, generation:
         counts = plain_counts(cells, by)
         kept = counts.where(decide(F.col("alive"), F.col("neighbor_count")))
     else:
-        kept = grid_cells(tiled_pass(tile_grid(cells, by, tile_bits), rule, by, tile_bits), by, tile_bits)
+        kept = grid_cells(tiled_pass(tile_grid(cells, by, tile_bits, partitions), rule, by, tile_bits, partitions), by, tile_bits)
     return kept.select(*by, "x", "y", F.lit(generation).cast("long").alias("generation"),
                        F.lit(True).alias("alive"))
 
 
 def neighborhood_filter(cells: DataFrame, rule: DensityRule = DEFAULT_RULE, generation: int = 1,
-                        tile_bits: int | None = DEFAULT_TILE_BITS) -> DataFrame:
+                        tile_bits: int | None = DEFAULT_TILE_BITS, partitions: int | None = None) -> DataFrame:
     """Add and drop cells by local density: active input cells (``alive`` true, when the
     column exists) become distinct coordinates and go through one ``density_pass``."""
     active = cells.where(F.col("alive")) if "alive" in cells.columns else cells
-    return density_pass(distinct_coordinates(active), rule, generation=generation, tile_bits=tile_bits)
+    return density_pass(distinct_coordinates(active, partitions), rule, generation=generation, tile_bits=tile_bits, partitions=partitions)

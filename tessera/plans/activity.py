@@ -17,7 +17,7 @@ from tessera.functions.rules import DEFAULT_PASSES, DEFAULT_RULE
 from tessera.operators.changelog import reduce_newest
 from tessera.operators.cells import to_cells
 from tessera.operators.iteration import iterate_filter
-from tessera.operators.neighborhood import density_pass, neighbor_counts
+from tessera.operators.neighborhood import density_pass, neighbor_counts, partitions_for
 from tessera.plans import grid_sql
 from tessera.schemas import EVENTS
 from tessera.sources.tables import read_table
@@ -34,30 +34,39 @@ def _micros(events: DataFrame):
     return epoch_micros("ts", events.schema["ts"].dataType if "ts" in events.columns else EVENTS["ts"].dataType)
 
 
-def events_to_grid(events: DataFrame, slot_us: int = FOUR_HOURS_US) -> DataFrame:
+def events_to_grid(events: DataFrame, slot_us: int = FOUR_HOURS_US, partitions: int | None = None) -> DataFrame:
     """Distinct (user, time slot) cells at generation 0."""
     binned = events.select(F.col("user_id").alias("x"), floor_long(_micros(events), slot_us).alias("y"))
-    return to_cells(binned)
+    return to_cells(binned, partitions=partitions)
+
+
+def _sized_grid(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """The grid of the stored events, and the partitions that passes over it need for their number."""
+    partitions = partitions_for(read_table(spark, data_dir, "events"))
+    return events_to_grid(_events(spark, data_dir), partitions=partitions), partitions
 
 
 def activity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """User-by-4-hour-slot grid of occupied cells."""
-    return events_to_grid(_events(spark, data_dir))
+    return _sized_grid(spark, data_dir)[0]
 
 
 def activity_neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many occupied user-slot cells surround each cell and each empty neighbour."""
-    return neighbor_counts(events_to_grid(_events(spark, data_dir)))
+    cells, partitions = _sized_grid(spark, data_dir)
+    return neighbor_counts(cells, partitions=partitions)
 
 
 def activity_density_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """One density pass over the activity grid: keep dense cells, fill surrounded gaps."""
-    return density_pass(events_to_grid(_events(spark, data_dir)), DEFAULT_RULE, generation=1)
+    cells, partitions = _sized_grid(spark, data_dir)
+    return density_pass(cells, DEFAULT_RULE, generation=1, partitions=partitions)
 
 
 def activity_nine_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine density passes over the activity grid; the final grid at generation 9."""
-    return iterate_filter(events_to_grid(_events(spark, data_dir)), passes=DEFAULT_PASSES)
+    cells, partitions = _sized_grid(spark, data_dir)
+    return iterate_filter(cells, passes=DEFAULT_PASSES, partitions=partitions)
 
 
 def activity_latest_by_user_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tessera.operators import neighborhood as N
 from tessera.operators.clusters import cell_clusters as clusters_of
 from tessera.operators.iteration import History, iterate_until_stable as until_stable, run_history
 from tessera.plans import grid_sql
-from tessera.plans.grid_jobs import starting_grid
+from tessera.plans.grid_jobs import sized_grid, starting_counts, starting_grid
 from tessera.sources.tables import read_table
 
 
@@ -24,12 +24,9 @@ def _coords(spark: SparkSession, data_dir: str) -> DataFrame:
     return starting_grid(spark, data_dir).select("x", "y")
 
 
-def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return N.neighbor_counts(_coords(spark, data_dir))
-
-
 def default_history(spark: SparkSession, data_dir: str) -> History:
-    return run_history(_coords(spark, data_dir), passes=DEFAULT_PASSES, rule=DEFAULT_RULE)
+    cells, partitions = sized_grid(spark, data_dir)
+    return run_history(cells, passes=DEFAULT_PASSES, rule=DEFAULT_RULE, partitions=partitions)
 
 
 # ---------------------------------------------------------------------------
@@ -38,7 +35,7 @@ def default_history(spark: SparkSession, data_dir: str) -> History:
 
 def density_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells and empty neighbours per neighbour count 0..8, zeros included."""
-    per_count = _counts(spark, data_dir).groupBy("neighbor_count").agg(
+    per_count = starting_counts(spark, data_dir).groupBy("neighbor_count").agg(
         F.count_if(F.col("alive")).alias("cells"), F.count_if(~F.col("alive")).alias("empty"))
     all_counts = spark.range(0, 9).select(F.col("id").alias("neighbor_count"))
     return (all_counts.join(per_count, "neighbor_count", "left")
@@ -48,7 +45,7 @@ def density_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isolated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells with no other cell in their 3 x 3 block."""
-    counts = _counts(spark, data_dir)
+    counts = starting_counts(spark, data_dir)
     return counts.where(F.col("alive") & (F.col("neighbor_count") == 0)).select("x", "y")
 
 
@@ -64,7 +61,7 @@ def dense_cells_topk(spark: SparkSession, data_dir: str, k: int = 100) -> DataFr
     The limit runs as a per-task top-k before a single small merge.
     """
     order = [F.col("neighbor_count").desc(), F.col("x").asc(), F.col("y").asc()]
-    top = _counts(spark, data_dir).orderBy(*order).limit(k)
+    top = starting_counts(spark, data_dir).orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "x", "y", "alive", "neighbor_count")
 
@@ -79,7 +76,7 @@ def approx_distinct_coordinates(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_neighbor_count_quantiles(spark: SparkSession, data_dir: str,
                                     quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
     """Approximate quantiles of the neighbour count over the cells of the starting grid."""
-    cells = _counts(spark, data_dir).where(F.col("alive"))
+    cells = starting_counts(spark, data_dir).where(F.col("alive"))
     qs = list(quantiles)
     approx = cells.agg(F.percentile_approx("neighbor_count", qs, 10_000).alias("v"))
     pairs = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("v").alias("value"))
@@ -141,7 +138,8 @@ def fit_transition_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iterate_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default passes until the grid is fixed or repeats with period two, at most 50."""
-    return until_stable(_coords(spark, data_dir), max_passes=50, rule=DEFAULT_RULE)
+    cells, partitions = sized_grid(spark, data_dir)
+    return until_stable(cells, max_passes=50, rule=DEFAULT_RULE, partitions=partitions)
 
 
 def cell_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,9 +29,22 @@ def _initial(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "initial_cells")
 
 
+def sized_grid(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """The starting grid, and the partitions that passes over it need for its number of raw records."""
+    raw = _initial(spark, data_dir)
+    partitions = N.partitions_for(raw)
+    return C.to_cells(raw, partitions=partitions), partitions
+
+
 def starting_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct coordinates of the raw records as active cells at generation 0."""
-    return C.to_cells(_initial(spark, data_dir))
+    return sized_grid(spark, data_dir)[0]
+
+
+def starting_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbour counts of the starting grid."""
+    cells, partitions = sized_grid(spark, data_dir)
+    return N.neighbor_counts(cells, partitions=partitions)
 
 
 def _coords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,35 +109,37 @@ def gather_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbour count of every starting cell and of every empty coordinate next to one."""
-    return N.neighbor_counts(_coords(spark, data_dir))
+    return starting_counts(spark, data_dir)
 
 
 def density_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted coordinates whose count lies within the default rule's bounds."""
-    return N.filter_density(N.neighbor_counts(_coords(spark, data_dir)), DEFAULT_RULE)
+    return N.filter_density(starting_counts(spark, data_dir), DEFAULT_RULE)
 
 
 def classify_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next state of every counted coordinate under the default rule."""
-    counts = N.neighbor_counts(_coords(spark, data_dir))
+    counts = starting_counts(spark, data_dir)
     return N.classify(counts, DEFAULT_RULE, generation=1).select("x", "y", "generation", "alive")
 
 
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default rule as a changelog: upserts for cells active next, tombstones elsewhere."""
-    counts = N.neighbor_counts(_coords(spark, data_dir))
+    counts = starting_counts(spark, data_dir)
     return N.classify_changes(counts, DEFAULT_RULE, generation=1).select(
         "x", "y", "generation", "upsert", "neighbor_count")
 
 
 def density_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """One default density pass of the starting grid."""
-    return N.density_pass(_coords(spark, data_dir), DEFAULT_RULE, generation=1)
+    cells, partitions = sized_grid(spark, data_dir)
+    return N.density_pass(cells, DEFAULT_RULE, generation=1, partitions=partitions)
 
 
 def iterate_density_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine default passes of the starting grid; the final grid at generation 9."""
-    return iterate_filter(_coords(spark, data_dir), passes=DEFAULT_PASSES)
+    cells, partitions = sized_grid(spark, data_dir)
+    return iterate_filter(cells, passes=DEFAULT_PASSES, partitions=partitions)
 
 
 # ---------------------------------------------------------------------------
@@ -147,7 +162,7 @@ def conformed_grid_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _initial(spark, data_dir)
     write_quarantine(C.invalid_cells(raw), job_dir(spark, "history-quarantine"))
     active = C.keep_active(C.conform_cells(raw))
-    return _write_history(spark, C.distinct_coordinates(active), "conformed-grid-history")
+    return _write_history(spark, C.distinct_coordinates(active, N.partitions_for(raw)), "conformed-grid-history")
 
 
 def write_generation_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +194,7 @@ def publish_initial_grid_job(spark: SparkSession, data_dir: str, log_dir: str |
 def generation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One default pass expressed as its real changes: upserts for new cells, tombstones for
     removed ones; unchanged cells give no row."""
-    counts = N.neighbor_counts(_coords(spark, data_dir))
+    counts = starting_counts(spark, data_dir)
     upsert = next_alive("alive", "neighbor_count", DEFAULT_RULE)
     return counts.where(F.col("alive") != upsert).select(
         "x", "y", F.lit(1).cast("long").alias("generation"), upsert.alias("upsert"))

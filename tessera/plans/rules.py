@@ -15,7 +15,7 @@ from tessera.operators import neighborhood as N
 from tessera.operators.iteration import DEFAULT_CHECKPOINT_EVERY
 from tessera.operators.joins import join_hot_keys
 from tessera.plans import grid_sql
-from tessera.plans.grid_jobs import starting_grid
+from tessera.plans.grid_jobs import sized_grid, starting_counts
 from tessera.sources.tables import read_table
 from tessera.workspace import remove_cut, write_cut
 
@@ -63,7 +63,7 @@ def rule_sweep_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     joined to the rules by state and count, of which there are 18 pairs.
     """
     rules = usable_rules(read_table(spark, data_dir, "density_rules"))
-    counts = N.neighbor_counts(starting_grid(spark, data_dir).select("x", "y"))
+    counts = starting_counts(spark, data_dir)
     states = F.expr("explode(array(true, false))").alias("alive")
     cases = rules.select("*", states).select("*", F.explode(F.sequence(F.lit(0), F.lit(8)).cast("array<bigint>")).alias("neighbor_count"))
     active = cases.where(_next_alive(F.col("alive"), F.col("neighbor_count"))).select("alive", "neighbor_count", "rule_id")
@@ -81,10 +81,10 @@ def rule_sweep_passes(spark: SparkSession, data_dir: str,
     exists.
     """
     rules = usable_rules(read_table(spark, data_dir, "density_rules"))
-    coords = starting_grid(spark, data_dir).select("x", "y")
+    cells, partitions = sized_grid(spark, data_dir)
     evolving = rules.groupBy("births", "survivals").agg(F.max("passes").alias("last"))
     # Every rule starts from the whole grid.
-    grid = N.retile(N.tile_grid(coords).crossJoin(evolving), SETS)
+    grid = N.retile(N.tile_grid(cells, partitions=partitions).crossJoin(evolving), SETS)
     ends = {r.passes for r in rules.select("passes").distinct().collect()}
     out = rules.select("rule_id", *[F.lit(0).cast("long").alias(c) for c in ("x", "y", "generation")]).where(F.lit(False))
     since_cut, unread, partitions = 0, None, None

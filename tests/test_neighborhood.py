@@ -10,6 +10,7 @@ from tessera.functions.rules import DEFAULT_RULE, DensityRule
 from tessera.operators import cells as C
 from tessera.operators import neighborhood as N
 from tessera.operators.iteration import iterate_filter, iterate_until_stable, run_history
+from tessera.plans import grid_jobs
 
 BLINKER = {(1, 1), (1, 2), (1, 3)}
 TOAD = {(1, 2), (2, 2), (2, 3), (3, 2), (3, 3), (4, 3)}
@@ -217,3 +218,15 @@ def test_distinct_cells_are_not_merged_into_few_tasks(spark):
     assert cells.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert as_set(cells) == {(7, 7)} | {(i, i % 5) for i in range(1, 40_000, 2)}
     assert cells.count() == 20_001
+
+
+def test_partitions_of_the_starting_grid_follow_its_records(spark, tmp_path, monkeypatch):
+    # Squares of four cells, which a pass keeps, each in a tile of its own.
+    raw = spark.range(4_000).selectExpr("id div 4 * 64 + id % 2 AS x", "id % 4 div 2 AS y", "0L AS generation", "true AS alive",
+                                        "'squares' AS source_file")
+    raw.write.parquet(f"{tmp_path}/initial_cells.parquet")
+    monkeypatch.setattr(N, "MAX_TASK_ROWS", 100)
+    for cells in (grid_jobs.starting_grid(spark, str(tmp_path)), grid_jobs.density_pass(spark, str(tmp_path))):
+        per_task = cells.groupBy(F.spark_partition_id()).count().agg(F.count("*"), F.max("count")).head()
+        assert per_task[0] > 30 and per_task[1] < 400
+        assert as_set(cells) == as_set(raw)
