@@ -101,6 +101,16 @@ class History:
         parts = [_finish(self.generation(g), self.by, g) for g in range(self.passes + 1)]
         return reduce(DataFrame.unionByName, parts)
 
+    def stable(self) -> DataFrame:
+        """Cells (by, x, y) that every generation holds, compared strip by strip."""
+        if not self.counted:
+            return self.generation(0)
+        key = [*self.by, TX, TY, "y"]
+        kept = [c.selectExpr(*key, f"{BITS} & next AS {BITS}").where(f"{BITS} <> 0") for c in self.counted]
+        strips = retile(reduce(DataFrame.unionByName, kept), self.by, partitions_for(self.counted[0]))
+        held = strips.groupBy(*key).agg(F.bit_and(BITS).alias(BITS), F.count(F.lit(1)).alias("_passes"))
+        return grid_cells(held.where(F.col("_passes") == self.passes), self.by, self.tile_bits)
+
     def all_transitions(self) -> DataFrame:
         cols = [*self.by, "generation", "x", "y", "alive", "neighbor_count", "next"]
         if not self.counted:

@@ -114,10 +114,7 @@ def pass_population_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates holding a cell in every generation 0..9 of the default history."""
-    history = default_history(spark, data_dir)
-    kept = history.all_transitions().where(F.col("alive") & F.col("next"))
-    return (kept.groupBy("x", "y").agg(F.count(F.lit(1)).alias("passes"))
-            .where(F.col("passes") == DEFAULT_PASSES).select("x", "y"))
+    return default_history(spark, data_dir).stable()
 
 
 def bounding_box_by_generation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -230,3 +230,11 @@ def test_partitions_of_the_starting_grid_follow_its_records(spark, tmp_path, mon
         per_task = cells.groupBy(F.spark_partition_id()).count().agg(F.count("*"), F.max("count")).head()
         assert per_task[0] > 30 and per_task[1] < 400
         assert as_set(cells) == as_set(raw)
+
+
+def test_stable_cells_are_held_by_every_generation_of_their_group(spark):
+    square = {(60 + x, y) for x in (3, 4) for y in (0, 1)}
+    cells = grid(spark, BLINKER | square).selectExpr("x < 60 AS blinks", "x", "y")
+    both = run_history(cells, passes=3, by=["blinks"]).stable()
+    assert {(r.blinks, r.x, r.y) for r in both.collect()} == {(True, 1, 2)} | {(False, *c) for c in square}
+    assert as_set(run_history(grid(spark, TOAD), passes=0).stable()) == TOAD
